@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.jobs.accounts import ACCOUNT_SCHEMA
 from riskframe.session import output_path, read_table, table_path
@@ -30,7 +31,11 @@ def ingest_account_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     written to a quarantine with their text and a reason; the typed table is
     written and returned."""
     base = output_path(spark, "ingest_account_exports", table_path(tables_dir, "account_lines"))
-    good, bad = export_lines.parse_lines_strict(_lines(spark, tables_dir), ACCOUNT_SCHEMA)
-    bad.write.mode("overwrite").parquet(f"{base}/quarantine")
-    good.write.mode("overwrite").parquet(f"{base}/accounts")
-    return spark.read.parquet(f"{base}/accounts")
+    parsed = export_lines.parse_lines(_lines(spark, tables_dir), ACCOUNT_SCHEMA)
+    # One pass writes both tables: good lines and quarantined lines land in
+    # separate partitions of the same written table.
+    (parsed.withColumn("status", F.when(F.col("reason").isNull(), "accounts").otherwise("quarantine"))
+     .write.mode("overwrite").partitionBy("status").parquet(base))
+    written = spark.read.parquet(base)
+    good, _ = export_lines.split_parsed(written.where(F.col("status") == "accounts"), ACCOUNT_SCHEMA)
+    return good

@@ -205,16 +205,28 @@ def lag_quantiles(events: DataFrame, probabilities=(0.25, 0.5, 0.75), accuracy:
                                        for i, lab in enumerate(labels)])
 
 
-def clean_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Normalise source and add ``lag_seconds``; split off out-of-window events.
+CLEAN_EVENT_COLUMNS = ["event_id", "ID", "statement_month", "pay_status", "bill_amt", "pay_amt",
+                       "source", "event_ts", "ingest_ts", "lag_seconds"]
 
-    Returns ``(clean, quarantined)``; works on batch and streaming frames.
-    Deduplication is left to the caller.
-    """
-    norm = events.select(
+
+def classify_events(events: DataFrame) -> DataFrame:
+    """Every event with its source normalised, ``lag_seconds`` added, the
+    delivered source kept as ``raw_source`` and ``status`` 'clean' for events
+    inside the six-month window or 'quarantine' otherwise.  Works on batch and
+    streaming frames; deduplication is left to the caller."""
+    status = F.when(in_window(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    return events.select(
         "event_id", "ID", "statement_month", "pay_status", "bill_amt", "pay_amt",
         normalise_source().alias("source"), "event_ts", "ingest_ts",
-        lag_seconds().alias("lag_seconds"))
-    clean = norm.where(in_window())
-    quarantined = events.where(~in_window() | F.col("statement_month").isNull())
+        lag_seconds().alias("lag_seconds"), F.col("source").alias("raw_source"),
+        status.alias("status"))
+
+
+def clean_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(clean, quarantined)`` events: see :func:`classify_events`."""
+    c = classify_events(events)
+    clean = c.where(F.col("status") == "clean").select(*CLEAN_EVENT_COLUMNS)
+    quarantined = c.where(F.col("status") == "quarantine").select(
+        *[F.col("raw_source").alias("source") if x == "source" else F.col(x)
+          for x in events.columns])
     return clean, quarantined

@@ -50,21 +50,30 @@ def is_null_token(field: Column) -> Column:
     return F.lower(field).isin(NULL_TOKENS)
 
 
-def classify_lines(lines: DataFrame, header: list[str]) -> DataFrame:
-    """Add ``_text`` (normalised line), ``_kind`` ('header', 'blank' or 'data')
-    and ``_fields`` (the split fields) to a line table."""
-    text = normalised_line()
+def classify_lines(lines: DataFrame, header: list[str], width: int | None = None) -> DataFrame:
+    """Add ``_text`` (normalised line), ``_kind`` ('header', 'blank' or 'data'),
+    ``_n`` (number of fields) and ``_f0``.. (the first ``width`` fields, NULL
+    when missing) to a line table.
+
+    Fields are materialised as columns in their own projection, so the
+    per-field checks that follow reuse them instead of re-splitting the line.
+    """
+    width = len(header) if width is None else width
     key = ",".join(h.upper() for h in header)
+    text = lines.withColumn("_text", normalised_line())
     kind = (F.when(F.trim(F.col("_text")) == "", F.lit("blank"))
             .when(header_key(F.col("_text")) == F.lit(key), F.lit("header"))
             .otherwise(F.lit("data")))
-    return (lines.withColumn("_text", text)
-            .withColumn("_kind", kind)
-            .withColumn("_fields", split_fields(F.col("_text"))))
+    split = text.select("*", kind.alias("_kind"), split_fields(F.col("_text")).alias("_fields"))
+    return split.select(
+        *[c for c in split.columns if c != "_fields"],
+        F.size("_fields").alias("_n"),
+        *[F.try_element_at(F.col("_fields"), F.lit(i + 1)).alias(f"_f{i}") for i in range(width)],
+    )
 
 
 def _field(i: int) -> Column:
-    return F.try_element_at(F.col("_fields"), F.lit(i + 1))
+    return F.col(f"_f{i}")
 
 
 def lenient_value(i: int, data_type) -> Column:
@@ -101,13 +110,12 @@ def read_lines_lenient(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def parse_lines_strict(lines: DataFrame, schema: StructType, key: str = "ID") -> tuple[DataFrame, DataFrame]:
-    """Split export lines into typed rows and a quarantine.
+def parse_lines(lines: DataFrame, schema: StructType, key: str = "ID") -> DataFrame:
+    """Parse every non-header, non-blank line: ``(file_name, line_no, line,
+    reason, *schema)``, where ``reason`` is NULL for a good line.
 
-    Returns ``(good, quarantined)``.  A line is good when it has exactly as many
-    fields as the schema, every field is valid and ``key`` is non-NULL; good
-    lines give ``(file_name, line_no, *schema)``.  Every other non-header,
-    non-blank line goes to quarantine as ``(file_name, line_no, line, reason)``.
+    A line is good when it has exactly as many fields as the schema, every
+    field is valid and ``key`` is non-NULL.
     """
     names = [f.name for f in schema.fields]
     width = len(names)
@@ -121,20 +129,34 @@ def parse_lines_strict(lines: DataFrame, schema: StructType, key: str = "ID") ->
         checks.append(F.when(~valid, F.lit(f.name)))
         if f.name == key:
             key_value = value
-    n_fields = F.size("_fields")
+    n_fields = F.col("_n")
     bad_columns = F.array_compact(F.array(*checks))
     reason = (F.when(n_fields != width,
                      F.format_string(f"expected {width} fields, found %d", n_fields))
               .when(F.size(bad_columns) > 0,
                     F.concat(F.lit("invalid value in "), F.array_join(bad_columns, ", ")))
               .when(key_value.isNull(), F.lit(f"missing {key}")))
-    typed = c.select("file_name", "line_no", "line", F.struct(*parsed).alias("_p"),
-                     reason.alias("reason"))
-    good = typed.where(F.col("reason").isNull()).select("file_name", "line_no", "_p.*")
-    bad = typed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return c.select("file_name", "line_no", "line", reason.alias("reason"), *parsed)
+
+
+def split_parsed(parsed: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """``(good, quarantined)`` from :func:`parse_lines` output."""
+    good = parsed.where(F.col("reason").isNull()).select(
+        "file_name", "line_no", *[f.name for f in schema.fields])
+    bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return good, bad
 
 
+def parse_lines_strict(lines: DataFrame, schema: StructType, key: str = "ID") -> tuple[DataFrame, DataFrame]:
+    """Split export lines into typed rows and a quarantine.
+
+    Returns ``(good, quarantined)``: good lines give ``(file_name, line_no,
+    *schema)``; every other non-header, non-blank line goes to quarantine as
+    ``(file_name, line_no, line, reason)``.
+    """
+    return split_parsed(parse_lines(lines, schema, key), schema)
+
+
 _TYPE_RANK = ["INT", "BIGINT", "DOUBLE", "STRING"]
 
 
@@ -149,7 +171,7 @@ def infer_line_schema(lines: DataFrame, header: list[str]) -> DataFrame:
     width = len(header)
     c = classify_lines(lines, header)
     data = c.where((F.col("line_no") != 1) & (F.col("_kind") == "data")
-                   & (F.size("_fields") == width))
+                   & (F.col("_n") == width))
     ranks = []
     for i in range(width):
         f = _field(i)

@@ -51,14 +51,16 @@ def clean_statement_events(spark: SparkSession, folder: str, out: str, pattern:
     """
     events = watch(spark, folder, _event_schema(spark, folder, pattern), pattern)
     distinct = _dedupe(events, "event_id", "ingest_ts", dedupe_horizon)
-
-    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
-        clean, quarantined = st.clean_events(batch)
-        return {f"{out}/events": clean, f"{out}/quarantine": quarantined}
-
-    run_until_caught_up(distinct.writeStream.foreachBatch(batch_writer(outputs)), f"{out}/_checkpoint")
-    schema = st.clean_events(spark.createDataFrame([], _event_schema(spark, folder, pattern)))[0].schema
-    return read_appended(spark, f"{out}/events", schema)
+    # Clean and quarantined events of a batch are written in one pass, as two
+    # status partitions of the same folder.
+    classified = st.classify_events(distinct)
+    run_until_caught_up(
+        classified.writeStream.foreachBatch(batch_writer(
+            lambda b: {f"{out}/events": b}, partition_by="status")),
+        f"{out}/_checkpoint")
+    schema = st.classify_events(spark.createDataFrame([], _event_schema(spark, folder, pattern))).schema
+    table = read_appended(spark, f"{out}/events", schema)
+    return table.where(F.col("status") == "clean").select(*st.CLEAN_EVENT_COLUMNS)
 
 
 def statement_history(spark: SparkSession, folder: str, out: str, pattern: str | None = None) -> DataFrame:
@@ -115,8 +117,9 @@ def ingest_exports(spark: SparkSession, folder: str, out: str, account_schema: S
                    pattern: str | None = None) -> DataFrame:
     """Parse export lines as their files land.
 
-    Lines are parsed independently (no state), good rows appended to the
-    account table and bad lines to a quarantine with a reason.  The file
+    Lines are parsed independently (no state) and appended in one table
+    where good rows have a NULL ``reason`` and quarantined lines keep their
+    text and a reason.  The file
     source remembers processed files, so a restart skips them; reading the
     table keeps one row per ``(file_name, line_no)``, so a re-delivered file
     adds nothing.
@@ -125,15 +128,14 @@ def ingest_exports(spark: SparkSession, folder: str, out: str, account_schema: S
                    .add("line", StringType()))
     lines = watch(spark, folder, line_schema, pattern)
 
-    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
-        good, bad = export_lines.parse_lines_strict(batch, account_schema)
-        return {f"{out}/accounts": good, f"{out}/quarantine": bad}
-
-    run_until_caught_up(lines.writeStream.foreachBatch(batch_writer(outputs)), f"{out}/_checkpoint")
-    good_schema = StructType().add("file_name", StringType()).add("line_no", LongType())
-    for f in account_schema.fields:
-        good_schema.add(f.name, f.dataType)
-    return read_appended(spark, f"{out}/accounts", good_schema).dropDuplicates(["file_name", "line_no"])
+    parsed = export_lines.parse_lines(lines, account_schema)
+    run_until_caught_up(
+        parsed.writeStream.foreachBatch(batch_writer(lambda b: {f"{out}/lines": b})),
+        f"{out}/_checkpoint")
+    schema = export_lines.parse_lines(spark.createDataFrame([], line_schema), account_schema).schema
+    table = read_appended(spark, f"{out}/lines", schema).dropDuplicates(["file_name", "line_no"])
+    good, _ = export_lines.split_parsed(table, account_schema)
+    return good
 
 
 def _file_schema(spark: SparkSession, folder: str, pattern: str | None) -> StructType:

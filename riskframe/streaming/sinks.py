@@ -11,17 +11,20 @@ from pyspark.sql.types import LongType, StructType
 BATCH = "batch_id"
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write one micro-batch to ``folder/batch_id=<id>``, replacing it if the
     batch is replayed."""
-    df.write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{folder}/{BATCH}={batch_id}")
 
 
-def batch_writer(outputs: Callable[[DataFrame], dict[str, DataFrame]]):
+def batch_writer(outputs: Callable[[DataFrame], dict[str, DataFrame]], partition_by: str | None = None):
     """A ``foreachBatch`` function writing each named output of a batch."""
     def run(batch: DataFrame, batch_id: int) -> None:
         for folder, frame in outputs(batch).items():
-            write_batch(frame, folder, batch_id)
+            write_batch(frame, folder, batch_id, partition_by)
     return run
 
 
@@ -29,7 +32,7 @@ def read_appended(spark: SparkSession, folder: str, schema: StructType) -> DataF
     """All batches of an append-only table, without the batch column."""
     full = StructType(list(schema.fields)).add(BATCH, LongType())
     try:
-        df = spark.read.schema(full).parquet(folder)
+        df = spark.read.schema(full).option("basePath", folder).parquet(folder)
     except Exception:
         return spark.createDataFrame([], schema)
     return df.select(*[f.name for f in schema.fields])
