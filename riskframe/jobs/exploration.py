@@ -357,3 +357,46 @@ ACCOUNT_PROFILE_SQL = _union([
        FROM card_accounts) UNPIVOT INCLUDE NULLS (value FOR metric IN
          (rows, missing, "distinct", mean, stddev, min, max))"""
     for c in ACCOUNT_COLUMNS])
+
+
+def roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roll-rate matrix: how cleaned repayment status moves from one month to
+    the next, over every pair of consecutive months of every distinct account
+    row.  ``share`` is the row's count over all moves out of ``from_status``.
+
+    The table is reduced to counts per full status path first (map-side), and
+    only that small result is unpivoted into month pairs.
+    """
+    from pyspark.sql import Window
+
+    from riskframe.operators.accounts import versions
+
+    rules = cleaning_rules()
+    df = clean.apply_recodes(versions(_accounts(spark, tables_dir)),
+                             {c: rules[c] for c in PAY_STATUS})
+    paths = df.groupBy(*PAY_STATUS).agg(F.count(F.lit(1)).alias("_n"))
+    # PAY_STATUS runs from the latest month back; each later month follows the one after it.
+    moves = paths.select("_n", F.inline(F.array(*[
+        F.struct(F.col(PAY_STATUS[i + 1]).alias("from_status"), F.col(PAY_STATUS[i]).alias("to_status"))
+        for i in range(len(PAY_STATUS) - 1)
+    ])))
+    counts = (moves.where(F.col("from_status").isNotNull() & F.col("to_status").isNotNull())
+              .groupBy("from_status", "to_status").agg(F.sum("_n").cast("bigint").alias("n")))
+    # One row per status pair: the window runs over a bounded table.
+    out_of = F.sum("n").over(Window.partitionBy("from_status"))
+    return counts.select(F.col("from_status").cast("int"), F.col("to_status").cast("int"), "n",
+                         (F.col("n") / out_of).cast("double").alias("share"))
+
+
+ROLL_RATES_SQL = """
+WITH v AS (SELECT DISTINCT * FROM card_accounts),
+c AS (SELECT """ + ", ".join(f"{_clean_sql(c)} AS {c}" for c in PAY_STATUS) + """ FROM v),
+m AS (""" + "\nUNION ALL\n".join(
+    f"SELECT {PAY_STATUS[i + 1]} AS from_status, {PAY_STATUS[i]} AS to_status FROM c"
+    for i in range(len(PAY_STATUS) - 1)) + """)
+SELECT CAST(from_status AS INTEGER) AS from_status, CAST(to_status AS INTEGER) AS to_status,
+       CAST(count(*) AS BIGINT) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_status) AS share
+FROM m WHERE from_status IS NOT NULL AND to_status IS NOT NULL
+GROUP BY from_status, to_status
+"""

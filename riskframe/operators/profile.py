@@ -309,3 +309,11 @@ def segment_default_rates(df: DataFrame, label: str, cols: Iterable[str]) -> Dat
         "column_name", "value", "n", "n_labelled", "n_default",
         F.try_divide(F.col("n_default").cast("double"), F.col("n_labelled").cast("double")).alias("default_rate"),
     )
+
+
+def preview(df: DataFrame, n: int = 5, order_by: Iterable[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, in a defined order when ``order_by`` is given
+    (ascending, NULL first).  Ordered previews run as a per-partition top-n."""
+    if order_by is None:
+        return df.limit(n)
+    return df.orderBy(*[F.col(resolve(df, c)).asc_nulls_first() for c in order_by]).limit(n)

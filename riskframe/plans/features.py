@@ -134,3 +134,10 @@ def scaled_array(stats: list[tuple[float | None, float | None]], array_col: str
         else:
             out.append((v - F.lit(float(mean))) / F.lit(float(std)))
     return F.array(*out)
+
+
+def assemble_features(df: DataFrame, cols: Sequence[str], output: str = "features",
+                      keep: Sequence[str] = ()) -> DataFrame:
+    """Pack numeric columns, in the order given, into one ``array<double>``
+    column; rows with a NULL in any of them are left out."""
+    return df.where(complete(cols)).select(*keep, feature_array(cols).alias(output))

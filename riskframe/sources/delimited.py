@@ -41,3 +41,9 @@ def roundtrip_csv(df: DataFrame, path: str, schema: StructType) -> DataFrame:
     write_csv(df, path)
     return read_csv(df.sparkSession, path, schema=schema).select(
         *[F.col(f.name) for f in schema.fields])
+
+
+def infer_csv_schema(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Infer a delimited file's column types in one distributed pass and
+    report them as rows ``(position, column_name, data_type, nullable)``."""
+    return schema_rows(spark, read_csv(spark, path, sep=sep).schema)
