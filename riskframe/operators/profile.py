@@ -199,13 +199,19 @@ def approx_distinct_counts(df: DataFrame, cols: Iterable[str] | None = None,
                            rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-NULL values per column.
 
-    One aggregate with mergeable sketches; ``rsd`` is the relative standard
-    deviation of the estimate.
+    The table is unpivoted to ``(column_name, value)`` and sketched per
+    column: every partition keeps one small sketch per column and only the
+    sketches are shuffled.  (One wide aggregate of many sketches is far
+    slower: its buffer is too wide for generated code.)  ``rsd`` is the
+    relative standard deviation of each estimate.
     """
     names = _columns(df, cols)
-    aggs = [F.approx_count_distinct(c, rsd).alias(f"c{i}_n_distinct_approx")
-            for i, c in enumerate(names)]
-    return _transpose(df.agg(*aggs), {c: [("n_distinct_approx", "bigint")] for c in names})
+    long = unpivot_columns(df, [], names, "string")
+    est = long.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("bigint").alias("n_distinct_approx"))
+    return (est.join(_names_frame(df, names), "column_name", "right")
+            .select("column_name",
+                    F.coalesce("n_distinct_approx", F.lit(0)).cast("bigint").alias("n_distinct_approx")))
 
 
 def approx_quantiles(df: DataFrame, cols: Iterable[str] | None = None,

@@ -68,14 +68,23 @@ def with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("vec", array_to_vector("raw"))
 
 
-def stable_layout(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+# Training rows per partition of a laid-out frame.  Iterative fits run one
+# job per iteration, so tiny partitions cost more in scheduling than they save.
+ROWS_PER_PARTITION = 500_000
+
+
+def stable_layout(rows: DataFrame, keep: Sequence[str] = (),
+                  rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Training rows in a repeatable layout: ``(ID, label, raw, vec, *keep)``.
 
     Bootstrap samples and split candidates depend on partitioning and row
     order, so rows are hash-partitioned by ID and sorted inside partitions.
-    Filters on the result (such as cross-validation folds) keep that order.
+    The partition count follows the row count (one count of the input), so a
+    small frame is not split into many tiny tasks on every iteration while a
+    large one spreads over the cluster.  Filters on the result (such as
+    cross-validation folds) keep that order.
     """
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = max(1, -(-rows.count() // rows_per_partition))
     laid = (rows.select("ID", F.col("label").cast("double").alias("label"), "raw", *keep)
             .repartition(n, "ID").sortWithinPartitions("ID"))
     return with_vector(laid)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from riskframe.plans import metrics
 from riskframe.plans.models import fit, score
 
-DEFAULT_PARALLELISM = 4
+DEFAULT_PARALLELISM = 8
 
 
 def grid(**axes: Sequence) -> list[dict]:
@@ -52,19 +52,22 @@ def cross_validate(rows: DataFrame, make: Callable[..., Pipeline], settings: lis
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         models = dict(pool.map(run, tasks))
 
-    spark = rows.sparkSession
-    results = []
-    for i, setting in enumerate(settings):
-        scored = None
+    # All validation scores of all settings are evaluated by one grouped job.
+    scored = None
+    for i in range(len(settings)):
         for k in range(folds):
-            part = score(models[(i, k)], rows.where(F.col(fold_col) == k)).withColumn("fold", F.lit(k))
+            part = (score(models[(i, k)], rows.where(F.col(fold_col) == k))
+                    .withColumn("_setting", F.lit(i)).withColumn("fold", F.lit(k)))
             scored = part if scored is None else scored.unionByName(part)
-        aucs = {r["fold"]: r["auc"] for r in metrics.roc_auc(scored, ["fold"]).collect()}
+    aucs = {(r["_setting"], r["fold"]): r["auc"]
+            for r in metrics.roc_auc(scored, ["_setting", "fold"]).collect()}
+    results = []
+    for i, setting in enumerate(settings):
         for k in range(folds):
             n_valid = sizes.get(k, 0)
             results.append({**setting, "fold": k, "n_fit": total - n_valid,
-                            "n_valid": n_valid, "auc": aucs.get(k)})
-    return spark.createDataFrame(results) if results else None
+                            "n_valid": n_valid, "auc": aucs.get((i, k))})
+    return rows.sparkSession.createDataFrame(results)
 
 
 def summarise(fold_metrics: DataFrame, params: Sequence[str]) -> DataFrame:
