@@ -190,13 +190,17 @@ def train_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recall, accuracy and AUC on test rows of the three models fitted with
     and without class weights 0.85/0.15."""
     with _Frames(spark, tables_dir) as f:
-        scored = None
+        work = {}
         for weighted, estimators, train in ((False, _plain_models(), f.train),
                                             (True, _weighted_models(), f.weighted_train())):
             for name, est in estimators.items():
-                part = models.score(models.fit(est, train), f.test).select(
-                    F.lit(name).alias("model"), F.lit(weighted).alias("weighted"), "label", "score", "prediction")
-                scored = part if scored is None else scored.unionByName(part)
+                work[(name, weighted)] = (est, train)
+        fitted = models.fit_many(work)
+        scored = None
+        for (name, weighted), model in fitted.items():
+            part = models.score(model, f.test).select(
+                F.lit(name).alias("model"), F.lit(weighted).alias("weighted"), "label", "score", "prediction")
+            scored = part if scored is None else scored.unionByName(part)
         by = ["model", "weighted"]
         table = (selection.evaluate(scored, by)
                  .join(metrics.recall(scored, by), by, "left")
@@ -311,7 +315,7 @@ def train_evaluate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train logistic regression, decision tree and random forest and write
     their train and test AUC and accuracy."""
     with _Frames(spark, tables_dir) as f:
-        fitted = {name: models.fit(est, f.train) for name, est in _plain_models().items()}
+        fitted = models.fit_many({name: (est, f.train) for name, est in _plain_models().items()})
         table = _evaluate_models(f, fitted)
         out = output_path(spark, "train_evaluate_models", _accounts_path(tables_dir))
         table.write.mode("overwrite").parquet(out)
@@ -326,12 +330,12 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, tuned_rf = _tune(spark, tables_dir, "tune_random_forest", _forest_setting, FOREST_GRID,
                         {"max_depth": "int", "min_instances": "int"})
     with _Frames(spark, tables_dir) as f:
-        fitted = {name: models.fit(est, f.train) for name, est in _plain_models().items()}
+        weighted = f.weighted_train()
+        work = {name: (est, f.train) for name, est in _plain_models().items()}
+        work.update({"weighted_" + name: (est, weighted) for name, est in _weighted_models().items()})
+        fitted = models.fit_many(work)
         fitted["tuned_" + models.LOGISTIC] = tuned_lr
         fitted["tuned_" + models.FOREST] = tuned_rf
-        weighted = f.weighted_train()
-        for name, est in _weighted_models().items():
-            fitted["weighted_" + name] = models.fit(est, weighted)
         table = _evaluate_models(f, fitted)
         out = output_path(spark, "compare_models", _accounts_path(tables_dir))
         table.write.mode("overwrite").parquet(out)

@@ -95,6 +95,16 @@ def fit(estimator: Pipeline, rows: DataFrame) -> PipelineModel:
     return estimator.fit(rows)
 
 
+def fit_many(work: dict[str, tuple[Pipeline, DataFrame]], parallelism: int = 8) -> dict[str, PipelineModel]:
+    """Fit several independent models at once from a small thread pool, so
+    the cluster runs their jobs side by side."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(work)))) as pool:
+        futures = {name: pool.submit(fit, est, rows) for name, (est, rows) in work.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("ID", "label")) -> DataFrame:
     """Add ``score`` (probability of class 1) and ``prediction``
     (1.0 when score > 0.5) to ``rows``; keep the listed columns."""

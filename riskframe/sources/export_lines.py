@@ -25,7 +25,7 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 NULL_TOKENS = ["", "na", "null", "?", "n/a"]
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
-WHOLE_DECIMAL_TEXT = r"^[+-]?[0-9]+\.0*$"
+WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -40,10 +40,11 @@ def header_key(line: Column) -> Column:
     return F.upper(F.regexp_replace(line, " ", ""))
 
 
-def split_fields(line: Column) -> Column:
-    """Fields of a line, each trimmed of spaces, then of one pair of quotes."""
-    raw = F.split(line, ",", -1)
-    return F.transform(raw, lambda f: F.regexp_replace(F.trim(f), '^"(.*)"$', "$1"))
+def clean_field(field: Column) -> Column:
+    """A field trimmed of spaces, then of one pair of surrounding quotes."""
+    t = F.trim(field)
+    quoted = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
+    return F.when(quoted, t.substr(F.lit(2), F.length(t) - 2)).otherwise(t)
 
 
 def is_null_token(field: Column) -> Column:
@@ -64,11 +65,12 @@ def classify_lines(lines: DataFrame, header: list[str], width: int | None = None
     kind = (F.when(F.trim(F.col("_text")) == "", F.lit("blank"))
             .when(header_key(F.col("_text")) == F.lit(key), F.lit("header"))
             .otherwise(F.lit("data")))
-    split = text.select("*", kind.alias("_kind"), split_fields(F.col("_text")).alias("_fields"))
+    split = text.select("*", kind.alias("_kind"), F.split(F.col("_text"), ",", -1).alias("_parts"))
     return split.select(
-        *[c for c in split.columns if c != "_fields"],
-        F.size("_fields").alias("_n"),
-        *[F.try_element_at(F.col("_fields"), F.lit(i + 1)).alias(f"_f{i}") for i in range(width)],
+        *[c for c in split.columns if c != "_parts"],
+        F.size("_parts").alias("_n"),
+        *[clean_field(F.try_element_at(F.col("_parts"), F.lit(i + 1))).alias(f"_f{i}")
+          for i in range(width)],
     )
 
 
@@ -87,8 +89,8 @@ def strict_value(i: int, data_type) -> tuple[Column, Column]:
     """``(value, valid)`` of a field: NULL tokens are valid NULLs; integers and
     whole decimals such as ``50000.00`` are valid when they fit the type."""
     f = _field(i)
-    digits = F.regexp_replace(f, r"\.0*$", "")
-    number = F.when(f.rlike(INTEGER_TEXT) | f.rlike(WHOLE_DECIMAL_TEXT), digits.try_cast(data_type))
+    digits = F.substring_index(f, ".", 1)
+    number = F.when(f.rlike(WHOLE_NUMBER_TEXT), digits.try_cast(data_type))
     value = F.when(is_null_token(f), F.lit(None).cast(data_type)).otherwise(number)
     valid = is_null_token(f) | number.isNotNull()
     return value, valid
