@@ -117,8 +117,7 @@ WHERE pay_status IS NOT NULL
 GROUP BY statement_month, pay_status
 """
 
-_ACCOUNT_SELECT = ", ".join(
-    [f"a.{c}" if c != "DEFAULT" else 'a."DEFAULT"' for c in ["LIMIT_BAL", "SEX", "EDUCATION", "MARRIAGE", "AGE"]])
+_ACCOUNT_SELECT = ", ".join(f"a.{c}" for c in ["LIMIT_BAL", "SEX", "EDUCATION", "MARRIAGE", "AGE"])
 
 MERGED_ACCOUNTS_SQL = "WITH" + _WINNERS + """,
 v AS (SELECT DISTINCT * FROM card_accounts),

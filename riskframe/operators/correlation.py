@@ -29,16 +29,16 @@ def _values(df: DataFrame, names: list[str]) -> dict[str, Column]:
 
 def correlate_with(df: DataFrame, target: str, pairs: dict[str, Column],
                    target_value: Column | None = None) -> DataFrame:
-    """Correlation of each named expression with ``target``: one aggregate
-    over the table, transposed to ``(column_name, corr)``."""
+    """Correlation of each named expression with ``target``, as
+    ``(column_name, corr)``: the table is read once in long form and grouped
+    by column, a narrow aggregate combined map-side."""
+    from riskframe.operators.profile import long_values
+
     types = {f.name: f.dataType for f in df.schema.fields}
     t = target_value if target_value is not None else value_or_null_if_nan(target, types[target])
-    names = list(pairs)
-    row = df.agg(*[pearson(t, pairs[c]).alias(f"_r{i}") for i, c in enumerate(names)])
-    return row.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_r{i}").cast("double").alias("corr"))
-        for i, c in enumerate(names)
-    ])))
+    long = long_values(df.withColumn("_target", t), pairs, {"target": F.col("_target")})
+    return long.groupBy("column_name").agg(
+        pearson(F.col("target"), F.col("value")).cast("double").alias("corr"))
 
 
 def pair_correlation(df: DataFrame, a: str, bs: Iterable[str]) -> DataFrame:
@@ -100,14 +100,12 @@ def correlations_before_after(raw: DataFrame, cleaned_exprs: dict[str, Column],
     clean_vals = {c: (cleaned_exprs[c].cast("double") if c in cleaned_exprs else vals[c]) for c in names}
     t_raw = value_or_null_if_nan(lab, types[lab])
     t_clean = cleaned_exprs[lab].cast("double") if lab in cleaned_exprs else t_raw
-    aggs = []
-    for i, c in enumerate(names):
-        aggs.append(pearson(t_raw, vals[c]).alias(f"_r{i}"))
-        aggs.append(pearson(t_clean, clean_vals[c]).alias(f"_c{i}"))
-    row = raw.agg(*aggs)
-    return row.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 F.col(f"_r{i}").cast("double").alias("corr_raw"),
-                 F.col(f"_c{i}").cast("double").alias("corr_clean"))
-        for i, c in enumerate(names)
-    ])))
+    from riskframe.operators.profile import long_values
+
+    base = raw.withColumn("_t_raw", t_raw).withColumn("_t_clean", t_clean)
+    long = long_values(base, vals, {"clean": lambda c: clean_vals[c],
+                                    "t_raw": F.col("_t_raw"), "t_clean": F.col("_t_clean")})
+    return long.groupBy("column_name").agg(
+        pearson(F.col("t_raw"), F.col("value")).cast("double").alias("corr_raw"),
+        pearson(F.col("t_clean"), F.col("clean")).cast("double").alias("corr_clean"),
+    )

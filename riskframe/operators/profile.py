@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -43,6 +43,22 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
+def long_values(df: DataFrame, values: dict[str, Column], extra: dict[str, Column] | None = None) -> DataFrame:
+    """One row per input row and named column: ``(column_name, value, *extra)``.
+
+    Grouping this long form by ``column_name`` sketches every column in one
+    scan with a narrow aggregate that stays in generated code; one wide
+    aggregate over many columns is several times slower.  The expansion
+    happens inside the scan's stage and is combined map-side, so only one
+    partial state per column and partition is shuffled.
+    """
+    extra = extra or {}
+    structs = [F.struct(F.lit(name).alias("column_name"), v.alias("value"),
+                        *[e(name).alias(k) if callable(e) else e.alias(k) for k, e in extra.items()])
+               for name, v in values.items()]
+    return df.select(F.explode(F.array(*structs)).alias("_kv")).select("_kv.*")
+
+
 def describe(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min and max of numeric columns.
 
@@ -52,19 +68,15 @@ def describe(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     names = [c for c in _columns(df, cols) if isinstance(types[c], NumericType)]
-    aggs = []
-    for i, c in enumerate(names):
-        v = value_or_null_if_nan(c, types[c])
-        aggs += [
-            F.count(v).alias(f"c{i}_n"),
-            F.avg(v).alias(f"c{i}_mean"),
-            F.stddev_samp(v).alias(f"c{i}_stddev"),
-            F.min(v).alias(f"c{i}_min"),
-            F.max(v).alias(f"c{i}_max"),
-        ]
-    stats = [("n", "bigint"), ("mean", "double"), ("stddev", "double"),
-             ("min", "double"), ("max", "double")]
-    return _transpose(df.agg(*aggs), {c: stats for c in names})
+    long = long_values(df, {c: value_or_null_if_nan(c, types[c]) for c in names})
+    v = F.col("value")
+    return long.groupBy("column_name").agg(
+        F.count(v).cast("bigint").alias("n"),
+        F.avg(v).cast("double").alias("mean"),
+        F.stddev_samp(v).cast("double").alias("stddev"),
+        F.min(v).cast("double").alias("min"),
+        F.max(v).cast("double").alias("max"),
+    )
 
 
 def missing_counts(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
@@ -225,14 +237,11 @@ def approx_quantiles(df: DataFrame, cols: Iterable[str] | None = None,
     types = {f.name: f.dataType for f in df.schema.fields}
     names = [c for c in _columns(df, cols) if isinstance(types[c], NumericType)]
     labels = [f"p{round(p * 100)}" for p in probabilities]
-    aggs = [F.percentile_approx(value_or_null_if_nan(c, types[c]), list(probabilities),
-                                accuracy).alias(f"_q{i}")
-            for i, c in enumerate(names)]
-    row = df.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("column_name"),
-                        *[F.col(f"_q{i}")[j].cast("double").alias(lab) for j, lab in enumerate(labels)])
-               for i, c in enumerate(names)]
-    return row.select(F.inline(F.array(*structs)))
+    long = long_values(df, {c: value_or_null_if_nan(c, types[c]) for c in names})
+    q = long.groupBy("column_name").agg(
+        F.percentile_approx("value", list(probabilities), accuracy).alias("_q"))
+    return q.select("column_name", *[F.col("_q")[j].cast("double").alias(lab)
+                                     for j, lab in enumerate(labels)])
 
 
 def top_values(df: DataFrame, column: str, k: int = 10) -> DataFrame:
@@ -252,38 +261,32 @@ def top_values(df: DataFrame, column: str, k: int = 10) -> DataFrame:
 
 def profile_long(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
     """One long profile: rows, missing, distinct, mean, stddev, min and max
-    per column as ``(column_name, metric, value)``.
+    per column as ``(column_name, metric, value)``, from one scan.
 
-    The single-pass statistics come from one aggregate; exact distinct counts
-    come from one distinct-value shuffle.
+    ``missing`` counts NULL; ``distinct`` counts distinct non-NULL values
+    exactly; the statistics skip NULL (and NaN) and apply to numeric columns.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     names = _columns(df, cols)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(names):
-        numeric = isinstance(types[c], NumericType)
-        v = value_or_null_if_nan(c, types[c]) if numeric else None
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"c{i}_missing"),
-            (F.avg(v) if numeric else F.lit(None)).cast("double").alias(f"c{i}_mean"),
-            (F.stddev_samp(v) if numeric else F.lit(None)).cast("double").alias(f"c{i}_stddev"),
-            (F.min(v) if numeric else F.lit(None)).cast("double").alias(f"c{i}_min"),
-            (F.max(v) if numeric else F.lit(None)).cast("double").alias(f"c{i}_max"),
-        ]
-    row = df.agg(*aggs)
-    metrics = ["missing", "mean", "stddev", "min", "max"]
-    structs = []
-    for i, c in enumerate(names):
-        structs.append(F.struct(F.lit(c).alias("column_name"), F.lit("rows").alias("metric"),
-                                F.col("_rows").cast("double").alias("value")))
-        for m in metrics:
-            structs.append(F.struct(F.lit(c).alias("column_name"), F.lit(m).alias("metric"),
-                                    F.col(f"c{i}_{m}").cast("double").alias("value")))
-    single = row.select(F.inline(F.array(*structs)))
-    distinct = distinct_counts(df, names).select(
-        "column_name", F.lit("distinct").alias("metric"),
-        F.col("n_distinct").cast("double").alias("value"))
-    return single.unionByName(distinct)
+    numeric = {c: isinstance(types[c], NumericType) for c in names}
+    long = long_values(
+        df,
+        {c: F.col(c).cast("string") for c in names},
+        {"num": lambda c: (value_or_null_if_nan(c, types[c]) if numeric[c] else F.lit(None).cast("double")),
+         "missing": lambda c: F.col(c).isNull()},
+    )
+    stats = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).cast("double").alias("rows"),
+        F.count_if("missing").cast("double").alias("missing"),
+        F.count_distinct("value").cast("double").alias("distinct"),
+        F.avg("num").cast("double").alias("mean"),
+        F.stddev_samp("num").cast("double").alias("stddev"),
+        F.min("num").cast("double").alias("min"),
+        F.max("num").cast("double").alias("max"),
+    )
+    metrics = ["rows", "missing", "distinct", "mean", "stddev", "min", "max"]
+    return stats.select("column_name", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metrics])))
 
 
 def segment_default_rates(df: DataFrame, label: str, cols: Iterable[str]) -> DataFrame:

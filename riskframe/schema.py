@@ -85,16 +85,3 @@ N_FOLDS = 10
 
 # Class weight for positives; other labelled rows get 1 - ratio.
 CLASS_WEIGHT_RATIO = 0.85
-
-# Statement-feed table columns.
-EVENT_COLUMNS = [
-    "event_id",
-    "ID",
-    "statement_month",
-    "pay_status",
-    "bill_amt",
-    "pay_amt",
-    "source",
-    "event_ts",
-    "ingest_ts",
-]

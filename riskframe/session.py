@@ -104,10 +104,3 @@ def resolve(df: DataFrame, name: str) -> str:
     if len(matches) > 1:
         raise KeyError(f"column {name!r} is ambiguous in {df.columns}")
     return matches[0]
-
-
-def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's checkpoint folder."""
-    if not _checkpoint_dir(df.sparkSession):
-        work_root(df.sparkSession)
-    return df.checkpoint(eager=eager)
