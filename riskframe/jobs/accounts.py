@@ -37,10 +37,16 @@ def dedupe_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     account whose copies disagree is written to a quarantine table.  The
     deduplicated table is written and returned."""
     base = output_path(spark, "dedupe_accounts", table_path(tables_dir, "card_accounts"))
-    clean, quarantined = acc.dedupe(_accounts(spark, tables_dir), KEY)
-    quarantined.write.mode("overwrite").parquet(f"{base}/quarantine")
-    clean.write.mode("overwrite").parquet(f"{base}/accounts")
-    return spark.read.parquet(f"{base}/accounts")
+    write_versions(_accounts(spark, tables_dir), base)
+    return spark.read.parquet(f"{base}/status=accounts").select(*ACCOUNT_COLUMNS)
+
+
+def write_versions(accounts: DataFrame, base: str) -> None:
+    """Write the deduplicated accounts and the quarantine of conflicting
+    versions in one pass, as the ``status=accounts`` and
+    ``status=quarantine`` partitions of ``base``."""
+    (acc.classify_versions(accounts, KEY).drop("n_versions")
+     .write.mode("overwrite").partitionBy("status").parquet(base))
 
 
 def conflicting_account_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,6 +38,19 @@ def version_counts(df: DataFrame, key: str = "ID") -> DataFrame:
     )
 
 
+def classify_versions(df: DataFrame, key: str = "ID") -> DataFrame:
+    """Distinct rows with ``n_versions`` (distinct rows of their key) and
+    ``status``: 'accounts' for a key with one version, 'quarantine' otherwise.
+
+    One plan yields both sides of a deduplication, so a job writes them in a
+    single pass (for example as two partitions of one table).
+    """
+    v = versions(df)
+    counts = v.groupBy(key).agg(F.count(F.lit(1)).alias("n_versions"))
+    status = F.when(F.col("n_versions") == 1, F.lit("accounts")).otherwise(F.lit("quarantine"))
+    return v.join(counts, key, "inner").select(*df.columns, "n_versions", status.alias("status"))
+
+
 def dedupe(df: DataFrame, key: str = "ID") -> tuple[DataFrame, DataFrame]:
     """Split an extract into one row per clean key and a quarantine.
 
@@ -45,10 +58,9 @@ def dedupe(df: DataFrame, key: str = "ID") -> tuple[DataFrame, DataFrame]:
     keep it; every distinct row of a key with two or more goes to quarantine.
     No value is changed.
     """
-    counts = version_counts(df, key)
-    clean = counts.where(F.col("n_versions") == 1).select("row.*")
-    conflicted = counts.where(F.col("n_versions") > 1).select(key)
-    quarantined = versions(df).join(conflicted, key, "left_semi")
+    c = classify_versions(df, key)
+    clean = c.where(F.col("status") == "accounts").select(*df.columns)
+    quarantined = c.where(F.col("status") == "quarantine").select(*df.columns)
     return clean, quarantined
 
 
