@@ -202,11 +202,13 @@ def train_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
                 F.lit(name).alias("model"), F.lit(weighted).alias("weighted"), "label", "score", "prediction")
             scored = part if scored is None else scored.unionByName(part)
         by = ["model", "weighted"]
+        scored = selection.narrow_scores(scored, by)
         table = (selection.evaluate(scored, by)
                  .join(metrics.recall(scored, by), by, "left")
                  .select("model", "weighted", F.col("n").alias("n_test"), "recall", "accuracy", "auc"))
         out = output_path(spark, "train_weighted", _accounts_path(tables_dir))
         table.write.mode("overwrite").parquet(out)
+        scored.unpersist()
     return spark.read.parquet(out)
 
 
@@ -301,14 +303,21 @@ def tune_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary
 
 
-def _evaluate_models(f: _Frames, fitted: dict[str, PipelineModel]) -> DataFrame:
+def _evaluate_models(f: _Frames, fitted: dict[str, PipelineModel], out: str) -> None:
+    """Write ``(model, split, n, auc, accuracy)`` of every fitted model on the
+    training and test rows to ``out``."""
     scored = None
     for name, model in fitted.items():
         for split, rows in (("train", f.train), ("test", f.test)):
             part = models.score(model, rows).select(
                 F.lit(name).alias("model"), F.lit(split).alias("split"), "label", "score", "prediction")
             scored = part if scored is None else scored.unionByName(part)
-    return selection.evaluate(scored, ["model", "split"])
+    by = ["model", "split"]
+    scored = selection.narrow_scores(scored, by)
+    try:
+        selection.evaluate(scored, by).write.mode("overwrite").parquet(out)
+    finally:
+        scored.unpersist()
 
 
 def train_evaluate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,9 +325,8 @@ def train_evaluate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     their train and test AUC and accuracy."""
     with _Frames(spark, tables_dir) as f:
         fitted = models.fit_many({name: (est, f.train) for name, est in _plain_models().items()})
-        table = _evaluate_models(f, fitted)
         out = output_path(spark, "train_evaluate_models", _accounts_path(tables_dir))
-        table.write.mode("overwrite").parquet(out)
+        _evaluate_models(f, fitted, out)
     return spark.read.parquet(out)
 
 
@@ -336,9 +344,8 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         fitted = models.fit_many(work)
         fitted["tuned_" + models.LOGISTIC] = tuned_lr
         fitted["tuned_" + models.FOREST] = tuned_rf
-        table = _evaluate_models(f, fitted)
         out = output_path(spark, "compare_models", _accounts_path(tables_dir))
-        table.write.mode("overwrite").parquet(out)
+        _evaluate_models(f, fitted, out)
     return spark.read.parquet(out)
 
 

@@ -3,7 +3,7 @@
 Folds come from a hash of the account key, so they do not depend on
 partitioning, row order or the train/test split.  Fits for different
 settings and folds are submitted from a small thread pool so the cluster
-runs several at once; validation scores of all folds of a setting are
+runs several at once; validation scores of every setting and fold are
 unioned and evaluated by one grouped exact-AUC job.
 """
 
@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,8 +60,14 @@ def cross_validate(rows: DataFrame, make: Callable[..., Pipeline], settings: lis
             part = (score(models[(i, k)], rows.where(F.col(fold_col) == k))
                     .withColumn("_setting", F.lit(i)).withColumn("fold", F.lit(k)))
             scored = part if scored is None else scored.unionByName(part)
-    aucs = {(r["_setting"], r["fold"]): r["auc"]
-            for r in metrics.roc_auc(scored, ["_setting", "fold"]).collect()}
+    # Score once into a narrow persisted frame, so the ranking stages read it
+    # instead of re-running every model.
+    scored = scored.select("_setting", "fold", "label", "score").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        aucs = {(r["_setting"], r["fold"]): r["auc"]
+                for r in metrics.roc_auc(scored, ["_setting", "fold"]).collect()}
+    finally:
+        scored.unpersist()
     results = []
     for i, setting in enumerate(settings):
         for k in range(folds):
@@ -98,3 +105,10 @@ def evaluate(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     auc = metrics.roc_auc(scored, by).select(*by, "auc")
     acc = metrics.accuracy(scored, by)
     return acc.join(auc, list(by), "left").select(*by, "n", "auc", "accuracy")
+
+
+def narrow_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Scored rows reduced to ``(*by, label, score, prediction)`` and
+    persisted, so several metrics read them without re-running the models.
+    The caller unpersists."""
+    return scored.select(*by, "label", "score", "prediction").persist(StorageLevel.MEMORY_AND_DISK)
