@@ -14,6 +14,7 @@ from riskframe.schema import (
     EDUCATION_UNDOCUMENTED,
     LABEL,
     MARRIAGE_RECODE,
+    MONTH_COLUMNS,
     PAY_STATUS,
     PAY_STATUS_RECODE,
     RECODED_COLUMNS,
@@ -400,3 +401,33 @@ SELECT CAST(from_status AS INTEGER) AS from_status, CAST(to_status AS INTEGER) A
 FROM m WHERE from_status IS NOT NULL AND to_status IS NOT NULL
 GROUP BY from_status, to_status
 """
+
+
+def utilisation_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit utilisation (statement balance over credit limit) per statement
+    month and cleaned SEX, MARRIAGE and EDUCATION value, over distinct account
+    rows.  Rising utilisation in a segment is an early warning of defaults
+    ahead of any label; credit balances count as negative utilisation.
+    """
+    from riskframe.operators.accounts import versions
+
+    rules = cleaning_rules()
+    df = clean.apply_recodes(versions(_accounts(spark, tables_dir)),
+                             {"MARRIAGE": rules["MARRIAGE"], "EDUCATION": rules["EDUCATION"]})
+    return profile.segment_utilisation(df, "LIMIT_BAL", [(m, bill) for m, _pay, bill, _amt in MONTH_COLUMNS],
+                                       ["SEX", "MARRIAGE", "EDUCATION"])
+
+
+UTILISATION_BY_SEGMENT_SQL = """
+WITH v AS (SELECT DISTINCT * FROM card_accounts),
+m AS (""" + "\nUNION ALL\n".join(
+    f"""SELECT DATE '{month.isoformat()}' AS statement_month, '{c}' AS column_name,
+       CAST({_clean_sql(c)} AS INTEGER) AS value, CAST({bill} AS BIGINT) AS bal, CAST(LIMIT_BAL AS BIGINT) AS lim
+       FROM v WHERE {bill} IS NOT NULL AND LIMIT_BAL > 0"""
+    for month, _pay, bill, _amt in MONTH_COLUMNS for c in ["SEX", "MARRIAGE", "EDUCATION"]) + """)
+SELECT statement_month, column_name, value, CAST(count(*) AS BIGINT) AS n,
+       CAST(sum(bal) AS BIGINT) AS total_balance, CAST(sum(lim) AS BIGINT) AS total_limit,
+       sum(bal) / sum(lim) AS utilisation, avg(bal / lim) AS mean_utilisation,
+       avg(CASE WHEN bal > lim THEN 1.0 ELSE 0.0 END) AS over_limit_share
+FROM m GROUP BY statement_month, column_name, value
+"""

@@ -320,6 +320,58 @@ def segment_default_rates(df: DataFrame, label: str, cols: Iterable[str]) -> Dat
     )
 
 
+def segment_utilisation(df: DataFrame, limit: str, balances: Iterable[tuple[object, str]],
+                        cols: Iterable[str]) -> DataFrame:
+    """Credit utilisation per statement month and value of each segment column.
+
+    ``balances`` pairs each month with the column holding that month's
+    statement balance.  A row counts for a month when its balance is known
+    and its limit is positive.  Returns ``(statement_month, column_name,
+    value, n, total_balance, total_limit, utilisation, mean_utilisation,
+    over_limit_share)``: ``utilisation`` is total balance over total limit,
+    ``mean_utilisation`` the average of the rows' own ratios and
+    ``over_limit_share`` the share of rows whose balance exceeds the limit.
+
+    One aggregate per full combination of the segment columns carries every
+    month's sums; only that small result is unpivoted into months and
+    segments and summed again.
+    """
+    lim = F.col(resolve(df, limit))
+    names = [resolve(df, c) for c in cols]
+    months = [(m, resolve(df, b)) for m, b in balances]
+    aggs = []
+    for i, (_m, bal) in enumerate(months):
+        b = F.col(bal)
+        ok = b.isNotNull() & (lim > 0)
+        aggs += [
+            F.count_if(ok).alias(f"_n{i}"),
+            F.sum(F.when(ok, b.cast("bigint"))).alias(f"_b{i}"),
+            F.sum(F.when(ok, lim.cast("bigint"))).alias(f"_l{i}"),
+            F.sum(F.when(ok, b.cast("double") / lim.cast("double"))).alias(f"_r{i}"),
+            F.count_if(ok & (b > lim)).alias(f"_o{i}"),
+        ]
+    combos = df.groupBy(*names).agg(*aggs)
+    cells = combos.select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("statement_month"), F.lit(c).alias("column_name"),
+                 F.col(c).cast("int").alias("value"),
+                 F.col(f"_n{i}").alias("n"), F.col(f"_b{i}").alias("b"), F.col(f"_l{i}").alias("l"),
+                 F.col(f"_r{i}").alias("r"), F.col(f"_o{i}").alias("o"))
+        for i, (m, _bal) in enumerate(months) for c in names
+    ])))
+    out = (cells.groupBy("statement_month", "column_name", "value")
+           .agg(F.sum("n").cast("bigint").alias("n"),
+                F.sum("b").cast("bigint").alias("total_balance"),
+                F.sum("l").cast("bigint").alias("total_limit"),
+                F.sum("r").alias("_r"), F.sum("o").alias("_o"))
+           .where(F.col("n") > 0))
+    return out.select(
+        "statement_month", "column_name", "value", "n", "total_balance", "total_limit",
+        (F.col("total_balance") / F.col("total_limit")).cast("double").alias("utilisation"),
+        (F.col("_r") / F.col("n")).cast("double").alias("mean_utilisation"),
+        (F.col("_o") / F.col("n")).cast("double").alias("over_limit_share"),
+    )
+
+
 def preview(df: DataFrame, n: int = 5, order_by: Iterable[str] | None = None) -> DataFrame:
     """The first ``n`` rows, in a defined order when ``order_by`` is given
     (ascending, NULL first).  Ordered previews run as a per-partition top-n."""

@@ -149,6 +149,35 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str] = (), score: str = "scor
     return out.drop("_all") if not by else out
 
 
+def calibration(scored: DataFrame, by: Sequence[str] = (), groups: int = 10, score: str = "score",
+                label: str = "label") -> DataFrame:
+    """Observed positive rate against mean score per score quantile group:
+    ``(*by, decile, n, n_default, min_score, max_score, mean_score,
+    default_rate)``.
+
+    A row's group is ``floor(groups * below / total)``, where ``below`` counts
+    the group's rows scoring strictly lower, so tied scores always share a
+    group and the groups are exact.  The counts come from the distributed
+    ranking of distinct scores, never from a sort of a whole group.  Labels
+    other than 0 and 1 are not counted.
+    """
+    df, keys = _with_group(usable(scored, score, label), by)
+    ranked = ranked_scores(df, keys, score, label)
+    rows = F.col("p") + F.col("n")
+    below = F.col("p_below") + F.col("n_below")
+    total = F.col("tot_pos") + F.col("tot_neg")
+    cut = ranked.where(rows > 0).withColumn(
+        "decile", F.least(F.floor(F.lit(groups) * below / total), F.lit(groups - 1)).cast("int"))
+    out = cut.groupBy(*keys, "decile").agg(
+        F.sum(rows).cast("bigint").alias("n"),
+        F.sum("p").cast("bigint").alias("n_default"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+        (F.sum(F.col("score") * rows) / F.sum(rows)).alias("mean_score"),
+    ).withColumn("default_rate", (F.col("n_default") / F.col("n")).cast("double"))
+    return out.drop("_all") if not by else out
+
+
 def confusion_matrix(scored: DataFrame, by: Sequence[str] = (), label: str = "label",
                      prediction: str = "prediction") -> DataFrame:
     """Counts of actual by predicted class per group; empty cells omitted and
