@@ -147,3 +147,49 @@ def test_pearson_never_raises_on_constant_input(spark):
     row = correlation.pair_correlation(df, "a", ["b"]).first()
     assert row["corr"] is None
     assert not math.isnan(correlation.pair_correlation(df, "b", ["b"]).first()["corr"])
+
+
+def test_calibration_deciles_keep_ties_together_and_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(11)
+    # Coarse scores give many ties; NULL and NaN scores and a label of 2 are not counted.
+    rows = [(i % 2, float(rnd.random() < 0.25), round(rnd.random(), 2)) for i in range(4000)]
+    rows += [(0, 1.0, None), (0, 0.0, float("nan")), (1, 2.0, 0.5)]
+    df = spark.createDataFrame(rows, "g int, label double, score double")
+    got = {(r["g"], r["decile"]): r for r in metrics.calibration(df, ["g"]).collect()}
+    want = {}
+    for g in range(2):
+        scored = [(lab, s) for gg, lab, s in rows
+                  if gg == g and s is not None and not math.isnan(s) and lab in (0.0, 1.0)]
+        for lab, s in scored:
+            below = sum(1 for _, t in scored if t < s)
+            d = min(10 * below // len(scored), 9)
+            cell = want.setdefault((g, d), {"n": 0, "n_default": 0, "sum": 0.0, "scores": set()})
+            cell["n"] += 1
+            cell["n_default"] += int(lab == 1.0)
+            cell["sum"] += s
+            cell["scores"].add(s)
+    assert set(got) == set(want)
+    seen = {}
+    for key, cell in want.items():
+        row = got[key]
+        assert (row["n"], row["n_default"]) == (cell["n"], cell["n_default"])
+        assert row["mean_score"] == pytest.approx(cell["sum"] / cell["n"], abs=1e-12)
+        for s in cell["scores"]:
+            assert seen.setdefault((key[0], s), key[1]) == key[1]
+
+
+def test_utilisation_skips_unknown_balances_and_zero_limits(spark):
+    rows = [(1, 1000, 500, 1), (1, 1000, None, 1), (1, 0, 300, 1), (2, 200, 300, 2), (2, 100, -50, None)]
+    df = spark.createDataFrame(rows, "SEX int, LIMIT_BAL int, BILL_AMT1 int, EDUCATION int")
+    out = profile.segment_utilisation(df, "LIMIT_BAL", [("m1", "BILL_AMT1")], ["SEX", "EDUCATION"])
+    got = {(r["column_name"], r["value"]): r for r in out.collect()}
+    assert set(got) == {("SEX", 1), ("SEX", 2), ("EDUCATION", 1), ("EDUCATION", 2), ("EDUCATION", None)}
+    one = got[("SEX", 1)]
+    assert (one["n"], one["total_balance"], one["total_limit"]) == (1, 500, 1000)
+    two = got[("SEX", 2)]
+    assert (two["n"], two["total_balance"], two["total_limit"]) == (2, 250, 300)
+    assert two["utilisation"] == pytest.approx(250 / 300)
+    assert two["mean_utilisation"] == pytest.approx((1.5 - 0.5) / 2)
+    assert two["over_limit_share"] == pytest.approx(0.5)
