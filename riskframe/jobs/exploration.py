@@ -18,6 +18,7 @@ from riskframe.schema import (
     PAY_STATUS,
     PAY_STATUS_RECODE,
     RECODED_COLUMNS,
+    STATEMENT_MONTHS,
     cleaning_rules,
 )
 from riskframe.session import read_table
@@ -431,3 +432,49 @@ SELECT statement_month, column_name, value, CAST(count(*) AS BIGINT) AS n,
        avg(CASE WHEN bal > lim THEN 1.0 ELSE 0.0 END) AS over_limit_share
 FROM m GROUP BY statement_month, column_name, value
 """
+
+
+# The alert looks at the latest four statement months, oldest first: three
+# month-on-month rises in a row.
+TREND_MONTHS = sorted(STATEMENT_MONTHS)[-4:]
+
+
+def utilisation_trend_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segments (cleaned SEX, MARRIAGE and EDUCATION values) whose credit
+    utilisation rose in each of the last three statement months, ranked by
+    the rise over those months.
+
+    Turns the utilisation table into an alert list: a segment whose balances
+    keep climbing against its limits is where defaults tend to follow.
+    """
+    util = utilisation_by_segment(spark, tables_dir)
+    alerts = profile.rising_streaks(util, ["column_name", "value"], "statement_month", "utilisation",
+                                    TREND_MONTHS, carry=["n"])
+    return alerts.select(
+        "column_name", "value",
+        F.col("from_period").alias("from_month"), F.col("to_period").alias("to_month"),
+        F.col("value_from").alias("utilisation_from"), F.col("value_to").alias("utilisation_to"),
+        "rise", F.col("n").alias("n_latest"), "rise_rank",
+    )
+
+
+UTILISATION_TREND_ALERTS_SQL = """
+WITH u AS (""" + UTILISATION_BY_SEGMENT_SQL + """),
+s AS (SELECT DISTINCT column_name, value FROM u),
+j AS (
+  SELECT s.column_name, s.value, """ + ", ".join(
+    f"m{i}.utilisation AS u{i}" for i in range(len(TREND_MONTHS))) + f""", m{len(TREND_MONTHS) - 1}.n AS n_latest
+  FROM s """ + "\n  ".join(
+    f"JOIN u m{i} ON m{i}.column_name = s.column_name AND m{i}.value IS NOT DISTINCT FROM s.value "
+    f"AND m{i}.statement_month = DATE '{month.isoformat()}'"
+    for i, month in enumerate(TREND_MONTHS)) + """
+)
+SELECT column_name, value, DATE '""" + TREND_MONTHS[0].isoformat() + """' AS from_month,
+       DATE '""" + TREND_MONTHS[-1].isoformat() + f"""' AS to_month,
+       u0 AS utilisation_from, u{len(TREND_MONTHS) - 1} AS utilisation_to,
+       u{len(TREND_MONTHS) - 1} - u0 AS rise, n_latest,
+       CAST(row_number() OVER (ORDER BY u{len(TREND_MONTHS) - 1} - u0 DESC, column_name, value NULLS FIRST) AS INTEGER)
+         AS rise_rank
+FROM j
+WHERE """ + " AND ".join(f"u{i + 1} > u{i}" for i in range(len(TREND_MONTHS) - 1)) + """
+"""

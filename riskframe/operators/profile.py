@@ -372,6 +372,50 @@ def segment_utilisation(df: DataFrame, limit: str, balances: Iterable[tuple[obje
     )
 
 
+def rising_streaks(df: DataFrame, keys: Iterable[str], period: str, measure: str,
+                   periods: list, carry: Iterable[str] = ()) -> DataFrame:
+    """Groups whose ``measure`` rose from each period to the next, ranked by
+    the total rise.
+
+    ``df`` is a summary table with one row per group (``keys``) and period.
+    ``periods`` lists the periods to look at, oldest first; a group qualifies
+    when it has a row for every one of them and each value is strictly above
+    the one before.  Returns ``keys`` plus ``from_period``, ``to_period``,
+    ``value_from``, ``value_to``, ``rise`` (last minus first value) and
+    ``rise_rank`` (1 for the largest rise; ties broken by the keys), with the
+    ``carry`` columns of the group's row for the last period before the rank.
+
+    The lags run in one window per group; the rank runs over the qualifying
+    groups only, one row each, so it is meant for segment-level tables.
+    """
+    names = [resolve(df, k) for k in keys]
+    t, v = resolve(df, period), resolve(df, measure)
+    kept = [resolve(df, c) for c in carry]
+    steps = len(periods) - 1
+    w = Window.partitionBy(*names).orderBy(t)
+    # Rows of the listed periods only: a missing period leaves the oldest lag
+    # short of periods[0], so that group drops out below.
+    lagged = df.where(F.col(t).isin(list(periods))).select(
+        *names, t, v, *kept,
+        *[F.lag(v, k).over(w).alias(f"_v{k}") for k in range(1, steps + 1)],
+        F.lag(t, steps).over(w).alias("_t0"),
+    )
+    chain = [F.col(v)] + [F.col(f"_v{k}") for k in range(1, steps + 1)]
+    rising = F.lit(True)
+    for newer, older in zip(chain, chain[1:]):
+        rising = rising & (newer > older)
+    hits = lagged.where((F.col(t) == F.lit(periods[-1])) & (F.col("_t0") == F.lit(periods[0])) & rising)
+    out = hits.select(
+        *names,
+        F.col("_t0").alias("from_period"), F.col(t).alias("to_period"),
+        F.col(f"_v{steps}").alias("value_from"), F.col(v).alias("value_to"),
+        (F.col(v) - F.col(f"_v{steps}")).alias("rise"),
+        *kept,
+    )
+    order = Window.orderBy(F.col("rise").desc(), *[F.col(n).asc_nulls_first() for n in names])
+    return out.withColumn("rise_rank", F.row_number().over(order))
+
+
 def preview(df: DataFrame, n: int = 5, order_by: Iterable[str] | None = None) -> DataFrame:
     """The first ``n`` rows, in a defined order when ``order_by`` is given
     (ascending, NULL first).  Ordered previews run as a per-partition top-n."""

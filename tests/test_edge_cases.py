@@ -193,3 +193,34 @@ def test_utilisation_skips_unknown_balances_and_zero_limits(spark):
     assert two["utilisation"] == pytest.approx(250 / 300)
     assert two["mean_utilisation"] == pytest.approx((1.5 - 0.5) / 2)
     assert two["over_limit_share"] == pytest.approx(0.5)
+
+
+def test_rising_streaks_matches_brute_force(spark):
+    periods = [1, 2, 3, 4]
+    series = {
+        ("a", 1): {0: 9.0, 1: 0.1, 2: 0.2, 3: 0.3, 4: 0.5},   # rises; period 0 is outside the window
+        ("a", None): {1: 0.1, 2: 0.2, 3: 0.3, 4: 0.4},        # NULL segment value, rises
+        ("b", 1): {1: 0.1, 2: 0.2, 3: 0.2, 4: 0.6},           # flat step breaks the streak
+        ("b", 2): {1: 0.1, 3: 0.3, 4: 0.5},                   # period 2 missing
+        ("c", 7): {2: 0.1, 3: 0.2, 4: 0.3},                   # starts late
+        ("a", 3): {1: 0.1, 2: 0.2, 3: 0.3, 4: 0.4},           # ties ("a", None): NULL ranks first
+        ("d", 1): {1: 0.4, 2: 0.3, 3: 0.2, 4: 0.1},           # falls
+        ("d", 2): {1: 0.1, 2: 0.2, 3: 0.3, 4: None},          # unknown last value
+    }
+    rows = [(k[0], k[1], p, v, 10 * p) for k, s in series.items() for p, v in s.items()]
+    df = spark.createDataFrame(rows, "column_name string, value int, month int, u double, n int")
+    out = profile.rising_streaks(df, ["column_name", "value"], "month", "u", periods, carry=["n"])
+
+    want = []
+    for key, s in series.items():
+        vals = [s.get(p) for p in periods]
+        if all(v is not None for v in vals) and all(b > a for a, b in zip(vals, vals[1:])):
+            want.append((key, vals[-1] - vals[0]))
+    want.sort(key=lambda kv: (-round(kv[1], 12), kv[0][0], kv[0][1] is not None, kv[0][1] or 0))
+    got = sorted(out.collect(), key=lambda r: r["rise_rank"])
+    assert [((r["column_name"], r["value"])) for r in got] == [k for k, _ in want]
+    for r, (_key, rise) in zip(got, want):
+        assert r["rise"] == pytest.approx(rise)
+        assert (r["from_period"], r["to_period"], r["n"]) == (1, 4, 40)
+        assert r["value_to"] - r["value_from"] == pytest.approx(r["rise"])
+    assert [r["rise_rank"] for r in got] == list(range(1, len(want) + 1))
