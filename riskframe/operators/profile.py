@@ -21,7 +21,11 @@ from riskframe.functions.expressions import (
     unpivot_columns,
     value_or_null_if_nan,
 )
-from riskframe.session import resolve
+from riskframe.session import resolve, work_root
+
+# Largest table numbered by a single window (one task); longer tables are
+# numbered in range slices of the order.
+ONE_TASK_MAX_ROWS = 1_000_000
 
 
 def _columns(df: DataFrame, cols: Iterable[str] | None) -> list[str]:
@@ -104,14 +108,49 @@ def class_counts(df: DataFrame, label: str) -> DataFrame:
     return counts.select("label", "n", (F.col("n") / total).cast("double").alias("share"))
 
 
+def numbered(df: DataFrame, order: list[Column], name: str = "rank",
+             one_task_max: int = ONE_TASK_MAX_ROWS) -> DataFrame:
+    """``df`` with ``name`` = 1, 2, ... following ``order``, which must be a
+    total order (ties broken) for the numbers to repeat.
+
+    The rows are counted first.  Up to ``one_task_max`` rows are numbered by
+    one window.  A longer table is range-partitioned on the order into
+    contiguous slices, sorted inside each slice and checkpointed, so every
+    later read sees the same slices; a row's number is its position in its
+    slice plus the sizes of the slices before it, taken from a table of one
+    row per slice.  No task holds more than its slice.
+    """
+    n = df.count()
+    if n <= one_task_max:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    spark = df.sparkSession
+    work_root(spark)
+    slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // one_task_max))
+    # The id holds the partition index in its upper bits and the row's
+    # position inside the partition in its lower 33 bits.
+    ided = (df.repartitionByRange(slices, *order).sortWithinPartitions(*order)
+            .withColumn("_id", F.monotonically_increasing_id())
+            .checkpoint())
+    pos = ided.select(*df.columns, F.shiftright("_id", 33).alias("_slice"),
+                      (F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("_i"))
+    sizes = pos.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_slice")) - F.col("_size")
+    offsets = sizes.select("_slice", before.alias("_offset"))
+    return (pos.join(F.broadcast(offsets), "_slice")
+            .select(*df.columns, (F.col("_i") + F.col("_offset")).cast("bigint").alias(name)))
+
+
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Frequency of each value, NULL included, ranked by count descending,
-    then by value ascending with NULL last."""
+    then by value ascending with NULL last.
+
+    The grouping combines map-side; ranking the distinct values is exact and
+    splits into range slices when there are many of them.
+    """
     c = resolve(df, column)
     counts = df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    # Ranking runs over the grouped result: one row per distinct value.
-    order = Window.orderBy(F.col("n").desc(), F.col("value").asc_nulls_last())
-    return counts.select(F.row_number().over(order).cast("int").alias("rank"), "value", "n")
+    ranked = numbered(counts, [F.col("n").desc(), F.col("value").asc_nulls_last()])
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "value", "n")
 
 
 def crosstab_counts(df: DataFrame, label: str, cols: Iterable[str]) -> DataFrame:
