@@ -122,6 +122,35 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = (), score: str = "score",
     return out.drop("_all") if not by else out
 
 
+def ks_statistic(scored: DataFrame, by: Sequence[str] = (), score: str = "score",
+                 label: str = "label") -> DataFrame:
+    """Kolmogorov-Smirnov separation per group: ``(*by, n_pos, n_neg, ks,
+    threshold)``.
+
+    ``ks`` is the largest distance between the score distributions of
+    positives and negatives, ``max |tpr - fpr|`` over the thresholds
+    ``score >= t`` at every distinct score ``t``; ``threshold`` is the score
+    where it is reached (the highest such score on ties).  Both are NULL for
+    a group without positives or without negatives.  The maximum is a
+    grouped aggregate over the ranked distinct scores, combined map-side.
+    """
+    df, keys = _with_group(usable(scored, score, label), by)
+    ranked = ranked_scores(df, keys, score, label)
+    pos, neg = F.col("tot_pos"), F.col("tot_neg")
+    tpr = (pos - F.col("p_below")) / pos
+    fpr = (neg - F.col("n_below")) / neg
+    gap = F.when((pos > 0) & (neg > 0), F.abs(tpr - fpr))
+    agg = ranked.groupBy(*keys).agg(
+        F.max(F.struct(gap.alias("ks"), F.col("score").alias("threshold"))).alias("_best"),
+        F.first(pos).alias("tot_pos"), F.first(neg).alias("tot_neg"),
+    )
+    out = agg.select(*keys, pos.cast("bigint").alias("n_pos"), neg.cast("bigint").alias("n_neg"),
+                     F.col("_best.ks").cast("double").alias("ks"),
+                     F.when(F.col("_best.ks").isNotNull(), F.col("_best.threshold")).cast("double")
+                     .alias("threshold"))
+    return out.drop("_all") if not by else out
+
+
 def approx_roc_auc(scored: DataFrame, by: Sequence[str] = (), score: str = "score",
                    label: str = "label", bins: int = 10_000) -> DataFrame:
     """Binned AUC per group: ``(*by, auc_approx)``.

@@ -249,3 +249,39 @@ def test_value_counts_ranks_nulls_last_among_ties(spark):
     df = spark.createDataFrame(rows, "EDUCATION int")
     got = [(r["rank"], r["value"], r["n"]) for r in profile.value_counts(df, "EDUCATION").orderBy("rank").collect()]
     assert got == [(1, 2, 2), (2, None, 2), (3, 1, 1), (4, 3, 1)]
+
+
+def test_ks_statistic_matches_brute_force(spark):
+    nan = float("nan")
+    rows = [
+        ("a", 0.9, 1), ("a", 0.8, 1), ("a", 0.8, 0), ("a", 0.7, 0), ("a", 0.6, 1),
+        ("a", 0.3, 0), ("a", 0.3, 0), ("a", 0.2, 1), ("a", nan, 1), ("a", 0.5, None),
+        ("b", 0.4, 1), ("b", 0.6, 1),                       # no negatives
+        ("c", 0.5, 0), ("c", 0.5, 1),                       # one tied score
+    ]
+    df = spark.createDataFrame(rows, "g string, score double, label int")
+    got = {r["g"]: r for r in metrics.ks_statistic(df, ["g"]).collect()}
+
+    def brute(group):
+        usable = [(s, y) for g, s, y in rows if g == group and y is not None and not math.isnan(s)]
+        pos = sum(1 for _, y in usable if y == 1)
+        neg = sum(1 for _, y in usable if y == 0)
+        if not pos or not neg:
+            return pos, neg, None, None
+        best = None
+        for t in sorted({s for s, _ in usable}):
+            tpr = sum(1 for s, y in usable if y == 1 and s >= t) / pos
+            fpr = sum(1 for s, y in usable if y == 0 and s >= t) / neg
+            if best is None or abs(tpr - fpr) >= best[0] - 1e-12:
+                best = (abs(tpr - fpr), t)
+        return pos, neg, best[0], best[1]
+
+    assert set(got) == {"a", "b", "c"}
+    for g, r in got.items():
+        pos, neg, ks, threshold = brute(g)
+        assert (r["n_pos"], r["n_neg"]) == (pos, neg)
+        if ks is None:
+            assert r["ks"] is None and r["threshold"] is None
+        else:
+            assert r["ks"] == pytest.approx(ks)
+            assert r["threshold"] == pytest.approx(threshold)
