@@ -478,3 +478,43 @@ SELECT column_name, value, DATE '""" + TREND_MONTHS[0].isoformat() + """' AS fro
 FROM j
 WHERE """ + " AND ".join(f"u{i + 1} > u{i}" for i in range(len(TREND_MONTHS) - 1)) + """
 """
+
+
+# Coded characteristics screened for default risk: the cleaned demographics
+# and the cleaned repayment statuses of every statement month.
+SCREENED_COLUMNS = ["SEX", "MARRIAGE", "EDUCATION", *PAY_STATUS]
+
+
+def information_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of evidence of each value and information value of each coded
+    characteristic (cleaned SEX, MARRIAGE, EDUCATION and repayment statuses)
+    against default, over distinct account rows with a label.
+
+    The usual screen of which characteristics separate defaulters before a
+    scorecard or model is built; it complements the Pearson correlations,
+    which see only a linear trend in the codes.
+    """
+    from riskframe.operators.accounts import versions
+
+    df = clean_accounts(versions(_accounts(spark, tables_dir)))
+    return profile.information_value(df, LABEL, SCREENED_COLUMNS)
+
+
+INFORMATION_VALUE_SQL = """
+WITH v AS (SELECT DISTINCT * FROM card_accounts),
+cells AS (""" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, CAST({_clean_sql(c)} AS INTEGER) AS value,
+       CAST(count(*) FILTER (WHERE "DEFAULT" = 1) AS DOUBLE) AS bad,
+       CAST(count(*) FILTER (WHERE "DEFAULT" = 0) AS DOUBLE) AS good
+       FROM v WHERE "DEFAULT" IN (0, 1) GROUP BY 2"""
+    for c in SCREENED_COLUMNS) + """),
+shares AS (
+  SELECT column_name, value, bad, good,
+         (CASE WHEN good = 0 THEN 0.5 ELSE good END) / sum(good) OVER (PARTITION BY column_name) AS sg,
+         (CASE WHEN bad = 0 THEN 0.5 ELSE bad END) / sum(bad) OVER (PARTITION BY column_name) AS sb
+  FROM cells)
+SELECT column_name, value, CAST(bad + good AS BIGINT) AS n, CAST(bad AS BIGINT) AS n_default,
+       ln(sg / sb) AS woe, (sg - sb) * ln(sg / sb) AS iv_part,
+       sum((sg - sb) * ln(sg / sb)) OVER (PARTITION BY column_name) AS iv
+FROM shares
+"""

@@ -411,6 +411,50 @@ def segment_utilisation(df: DataFrame, limit: str, balances: Iterable[tuple[obje
     )
 
 
+def information_value(df: DataFrame, label: str, cols: Iterable[str], empty_cell: float = 0.5) -> DataFrame:
+    """Weight of evidence per value and information value per coded column.
+
+    Over rows labelled 0 or 1, for each value of each column: ``n`` rows,
+    ``n_default`` of them with label 1, ``woe = ln(share of non-defaulters /
+    share of defaulters)`` (positive for values safer than average),
+    ``iv_part = (share of non-defaulters - share of defaulters) * woe`` and
+    the column's ``iv`` (sum of its parts).  A value without defaulters or
+    without non-defaulters counts ``empty_cell`` of them, so its weight
+    stays finite.  NULL forms its own value.
+
+    Each row is expanded into its (column, value) cells inside the scan and
+    counted map-side, so only one partial count per cell and partition is
+    shuffled; the per-column totals run over those cells, one row per value,
+    which suits coded or binned columns.
+    """
+    lab = resolve(df, label)
+    names = [resolve(df, c) for c in cols]
+    labelled = df.where(F.col(lab).isin(0, 1))
+    long = labelled.select(F.col(lab).alias("_y"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("int").alias("value")) for c in names
+    ])).alias("_kv"))
+    cells = long.groupBy("_kv.column_name", "_kv.value").agg(
+        F.count_if(F.col("_y") == 1).alias("n_default"),
+        F.count_if(F.col("_y") == 0).alias("_good"),
+    )
+    per_column = Window.partitionBy("column_name")
+
+    def share(count: str) -> Column:
+        c = F.col(count).cast("double")
+        adjusted = F.when(c == 0, F.lit(empty_cell)).otherwise(c)
+        return F.try_divide(adjusted, F.sum(c).over(per_column))
+
+    shares = cells.select("column_name", "value", "n_default", "_good",
+                          share("_good").alias("_sg"), share("n_default").alias("_sb"))
+    woe = F.ln(F.col("_sg") / F.col("_sb"))
+    parts = shares.select(
+        "column_name", "value", (F.col("n_default") + F.col("_good")).cast("bigint").alias("n"),
+        F.col("n_default").cast("bigint"), woe.cast("double").alias("woe"),
+        ((F.col("_sg") - F.col("_sb")) * woe).cast("double").alias("iv_part"),
+    )
+    return parts.withColumn("iv", F.sum("iv_part").over(per_column))
+
+
 def rising_streaks(df: DataFrame, keys: Iterable[str], period: str, measure: str,
                    periods: list, carry: Iterable[str] = ()) -> DataFrame:
     """Groups whose ``measure`` rose from each period to the next, ranked by

@@ -285,3 +285,37 @@ def test_ks_statistic_matches_brute_force(spark):
         else:
             assert r["ks"] == pytest.approx(ks)
             assert r["threshold"] == pytest.approx(threshold)
+
+
+def test_information_value_matches_brute_force(spark):
+    rows = [
+        (1, 10, 1), (1, 10, 0), (1, 20, 0), (1, 20, 0), (2, 10, 1), (2, 10, 1),
+        (2, None, 0), (None, 20, 1), (3, 30, 0),            # value 3 has no defaulters
+        (1, 10, None), (2, 20, 2),                          # unlabelled and out-of-domain labels
+    ]
+    df = spark.createDataFrame(rows, "A int, B int, DEFAULT int")
+    got = {(r["column_name"], r["value"]): r for r in profile.information_value(df, "DEFAULT", ["A", "B"]).collect()}
+
+    labelled = [r for r in rows if r[2] in (0, 1)]
+    want = {}
+    for i, col in enumerate(["A", "B"]):
+        values = {r[i] for r in labelled}
+        bad = {v: sum(1 for r in labelled if r[i] == v and r[2] == 1) for v in values}
+        good = {v: sum(1 for r in labelled if r[i] == v and r[2] == 0) for v in values}
+        tb, tg = sum(bad.values()), sum(good.values())
+        iv = 0.0
+        for v in values:
+            sg = (good[v] or 0.5) / tg
+            sb = (bad[v] or 0.5) / tb
+            woe = math.log(sg / sb)
+            want[(col, v)] = (good[v] + bad[v], bad[v], woe, (sg - sb) * woe)
+            iv += (sg - sb) * woe
+        for v in values:
+            want[(col, v)] += (iv,)
+    assert set(got) == set(want)
+    for key, (n, n_default, woe, part, iv) in want.items():
+        r = got[key]
+        assert (r["n"], r["n_default"]) == (n, n_default)
+        assert r["woe"] == pytest.approx(woe)
+        assert r["iv_part"] == pytest.approx(part)
+        assert r["iv"] == pytest.approx(iv)
