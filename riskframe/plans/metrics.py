@@ -207,6 +207,53 @@ def calibration(scored: DataFrame, by: Sequence[str] = (), groups: int = 10, sco
     return out.drop("_all") if not by else out
 
 
+def gains(scored: DataFrame, by: Sequence[str] = (), groups: int = 10, score: str = "score",
+          label: str = "label") -> DataFrame:
+    """Cumulative gains and lift per score quantile group, highest scores
+    first: ``(*by, decile, n, n_default, min_score, max_score, default_rate,
+    lift, cum_n, cum_default, cum_share, capture_rate, cum_lift)``.
+
+    Decile 1 holds the highest scores.  A row's group is ``floor(groups *
+    above / total) + 1``, where ``above`` counts the group's rows scoring
+    strictly higher, so tied scores share a group.  ``capture_rate`` is the
+    share of all positives found by reviewing this and every higher group;
+    ``lift`` compares a group's positive rate with the overall rate.  The
+    cumulative sums run over at most ``groups`` rows per group.
+    """
+    df, keys = _with_group(usable(scored, score, label), by)
+    ranked = ranked_scores(df, keys, score, label)
+    rows = F.col("p") + F.col("n")
+    total = F.col("tot_pos") + F.col("tot_neg")
+    above = total - F.col("p_below") - F.col("n_below") - rows
+    cut = ranked.where(rows > 0).withColumn(
+        "decile", (F.least(F.floor(F.lit(groups) * above / total), F.lit(groups - 1)) + 1).cast("int"))
+    per = cut.groupBy(*keys, "decile").agg(
+        F.sum(rows).cast("bigint").alias("n"),
+        F.sum("p").cast("bigint").alias("n_default"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+        F.first("tot_pos").alias("_tot_pos"),
+        F.first(total).alias("_total"),
+    )
+    upto = Window.partitionBy(*keys).orderBy("decile").rowsBetween(Window.unboundedPreceding, 0)
+    rate = F.col("n_default") / F.col("n")
+    overall = F.col("_tot_pos") / F.col("_total")
+    out = (per
+           .withColumn("cum_n", F.sum("n").over(upto))
+           .withColumn("cum_default", F.sum("n_default").over(upto))
+           .select(*keys, "decile", "n", "n_default", "min_score", "max_score",
+                   rate.cast("double").alias("default_rate"),
+                   F.when(F.col("_tot_pos") > 0, rate / overall).cast("double").alias("lift"),
+                   "cum_n", "cum_default",
+                   (F.col("cum_n") / F.col("_total")).cast("double").alias("cum_share"),
+                   F.when(F.col("_tot_pos") > 0, F.col("cum_default") / F.col("_tot_pos"))
+                   .cast("double").alias("capture_rate"),
+                   F.when(F.col("_tot_pos") > 0,
+                          F.col("cum_default") / F.col("cum_n") / overall)
+                   .cast("double").alias("cum_lift")))
+    return out.drop("_all") if not by else out
+
+
 def confusion_matrix(scored: DataFrame, by: Sequence[str] = (), label: str = "label",
                      prediction: str = "prediction") -> DataFrame:
     """Counts of actual by predicted class per group; empty cells omitted and

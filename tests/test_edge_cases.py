@@ -319,3 +319,45 @@ def test_information_value_matches_brute_force(spark):
         assert r["woe"] == pytest.approx(woe)
         assert r["iv_part"] == pytest.approx(part)
         assert r["iv"] == pytest.approx(iv)
+
+
+def test_gains_table_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(5)
+    # Coarse scores give ties; NULL and NaN scores and a label of 2 are not counted;
+    # group 2 has no positives, so its lift and capture rate are NULL.
+    rows = [(i % 2, float(rnd.random() < 0.3), round(rnd.random(), 2)) for i in range(3000)]
+    rows += [(0, 1.0, None), (0, 0.0, float("nan")), (1, 2.0, 0.5)]
+    rows += [(2, 0.0, 0.1), (2, 0.0, 0.4), (2, 0.0, 0.4)]
+    df = spark.createDataFrame(rows, "g int, label double, score double")
+    got = {(r["g"], r["decile"]): r for r in metrics.gains(df, ["g"]).collect()}
+    want = {}
+    for g in range(3):
+        scored = [(lab, s) for gg, lab, s in rows
+                  if gg == g and s is not None and not math.isnan(s) and lab in (0.0, 1.0)]
+        pos = sum(1 for lab, _ in scored if lab == 1.0)
+        cells = {}
+        for lab, s in scored:
+            above = sum(1 for _, t in scored if t > s)
+            d = min(10 * above // len(scored), 9) + 1
+            cell = cells.setdefault(d, [0, 0])
+            cell[0] += 1
+            cell[1] += int(lab == 1.0)
+        cum_n = cum_p = 0
+        for d in sorted(cells):
+            n, p = cells[d]
+            cum_n, cum_p = cum_n + n, cum_p + p
+            want[(g, d)] = (n, p, cum_n, cum_p, pos, len(scored))
+    assert set(got) == set(want)
+    for key, (n, p, cum_n, cum_p, pos, total) in want.items():
+        row = got[key]
+        assert (row["n"], row["n_default"], row["cum_n"], row["cum_default"]) == (n, p, cum_n, cum_p)
+        assert row["cum_share"] == pytest.approx(cum_n / total)
+        if pos:
+            assert row["capture_rate"] == pytest.approx(cum_p / pos)
+            assert row["lift"] == pytest.approx((p / n) / (pos / total))
+            assert row["cum_lift"] == pytest.approx((cum_p / cum_n) / (pos / total))
+        else:
+            assert row["lift"] is None and row["capture_rate"] is None and row["cum_lift"] is None
+    assert got[(0, 10)]["capture_rate"] == pytest.approx(1.0)
