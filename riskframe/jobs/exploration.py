@@ -518,3 +518,29 @@ SELECT column_name, value, CAST(bad + good AS BIGINT) AS n, CAST(bad AS BIGINT)
        sum((sg - sb) * ln(sg / sb)) OVER (PARTITION BY column_name) AS iv
 FROM shares
 """
+
+
+def default_by_worst_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default rate by each distinct account row's worst cleaned repayment
+    status over the six statement months (months with an unknown status are
+    skipped; NULL when all six are unknown).  The bad rate climbing with the
+    worst delinquency is the first check of a behavioural scorecard."""
+    from riskframe.operators.accounts import versions
+
+    rules = cleaning_rules()
+    df = clean.apply_recodes(versions(_accounts(spark, tables_dir)),
+                             {c: rules[c] for c in PAY_STATUS})
+    return profile.worst_status_default_rates(df, LABEL, PAY_STATUS)
+
+
+DEFAULT_BY_WORST_STATUS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM card_accounts),
+c AS (SELECT "DEFAULT" AS label, """ + ", ".join(f"{_clean_sql(c)} AS {c}" for c in PAY_STATUS) + """ FROM v),
+w AS (SELECT label, CAST(CASE WHEN """ + " AND ".join(f"{c} IS NULL" for c in PAY_STATUS) + """ THEN NULL
+                              ELSE greatest(""" + ", ".join(f"coalesce({c}, -2147483648)" for c in PAY_STATUS) + """) END
+                         AS INTEGER) AS worst_status FROM c)
+SELECT worst_status, CAST(count(*) AS BIGINT) AS n, CAST(count(label) AS BIGINT) AS n_labelled,
+       CAST(count(*) FILTER (WHERE label = 1) AS BIGINT) AS n_default,
+       CASE WHEN count(label) > 0 THEN count(*) FILTER (WHERE label = 1) / count(label) END AS default_rate
+FROM w GROUP BY worst_status
+"""

@@ -359,6 +359,22 @@ def segment_default_rates(df: DataFrame, label: str, cols: Iterable[str]) -> Dat
     )
 
 
+def worst_status_default_rates(df: DataFrame, label: str, statuses: Iterable[str]) -> DataFrame:
+    """Rows, labelled rows, defaults and default rate per worst (greatest)
+    value of the status columns: ``(worst_status, n, n_labelled, n_default,
+    default_rate)``.  Unknown statuses are skipped; ``worst_status`` is NULL
+    when every status is unknown.  A low-cardinality aggregate, combined
+    map-side before its shuffle.
+    """
+    lab = F.col(resolve(df, label))
+    return (df.groupBy(F.greatest(*[F.col(resolve(df, c)) for c in statuses]).cast("int").alias("worst_status"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n"),
+                 F.count(lab).cast("bigint").alias("n_labelled"),
+                 F.count_if(lab == 1).cast("bigint").alias("n_default"))
+            .withColumn("default_rate",
+                        F.try_divide(F.col("n_default").cast("double"), F.col("n_labelled").cast("double"))))
+
+
 def segment_utilisation(df: DataFrame, limit: str, balances: Iterable[tuple[object, str]],
                         cols: Iterable[str]) -> DataFrame:
     """Credit utilisation per statement month and value of each segment column.

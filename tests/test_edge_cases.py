@@ -361,3 +361,22 @@ def test_gains_table_matches_brute_force(spark):
         else:
             assert row["lift"] is None and row["capture_rate"] is None and row["cum_lift"] is None
     assert got[(0, 10)]["capture_rate"] == pytest.approx(1.0)
+
+
+def test_worst_status_default_rates_match_brute_force(spark):
+    rows = [(2, 0, 1), (-1, 3, 0), (None, 1, 1), (None, None, 0), (None, None, None),
+            (3, 3, None), (0, 0, 0), (0, 0, 0), (1, None, 2)]
+    df = spark.createDataFrame(rows, "A int, B int, label int")
+    got = {r["worst_status"]: r for r in profile.worst_status_default_rates(df, "label", ["A", "B"]).collect()}
+    want = {}
+    for a, b, lab in rows:
+        known = [v for v in (a, b) if v is not None]
+        cell = want.setdefault(max(known) if known else None, [0, 0, 0])
+        cell[0] += 1
+        cell[1] += lab is not None
+        cell[2] += lab == 1
+    assert set(got) == set(want)
+    for worst, (n, labelled, defaults) in want.items():
+        row = got[worst]
+        assert (row["n"], row["n_labelled"], row["n_default"]) == (n, labelled, defaults)
+        assert row["default_rate"] == (pytest.approx(defaults / labelled) if labelled else None)
