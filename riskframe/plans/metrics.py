@@ -51,7 +51,10 @@ def ranked_scores(scored: DataFrame, by: Sequence[str], score: str = "score",
     """
     counts = score_counts(scored, by, score, label)
     probs = [i / ranges for i in range(1, ranges)]
-    bounds = counts.groupBy(*by).agg(F.percentile_approx("score", probs, 10 * ranges).alias("_b"))
+    # Bounds only spread the work (any bounds give exact results), so they are
+    # sketched map-side from the rows rather than from the shuffled counts.
+    bounds = scored.groupBy(*by).agg(
+        F.percentile_approx(F.col(score).cast("double"), probs, 10 * ranges).alias("_b"))
     cut = counts.join(bounds, list(by), "inner").withColumn(
         "_r", F.size(F.filter("_b", lambda b: b < F.col("score")))).drop("_b")
     per_range = cut.groupBy(*by, "_r").agg(F.sum("p").alias("_pr"), F.sum("n").alias("_nr"))
