@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from riskframe.operators import accounts as acc
 from riskframe.plans.features import clean_accounts as clean_table
@@ -38,7 +38,7 @@ def dedupe_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     deduplicated table is written and returned."""
     base = output_path(spark, "dedupe_accounts", table_path(tables_dir, "card_accounts"))
     write_versions(_accounts(spark, tables_dir), base)
-    return spark.read.parquet(f"{base}/status=accounts").select(*ACCOUNT_COLUMNS)
+    return read_versions(spark, base, _accounts(spark, tables_dir)).where("status = 'accounts'").select(*ACCOUNT_COLUMNS)
 
 
 def write_versions(accounts: DataFrame, base: str) -> None:
@@ -49,6 +49,11 @@ def write_versions(accounts: DataFrame, base: str) -> None:
      .write.mode("overwrite").partitionBy("status").parquet(base))
 
 
+def read_versions(spark: SparkSession, base: str, accounts: DataFrame) -> DataFrame:
+    """The table of :func:`write_versions`; the declared schema also holds when nothing was written."""
+    return spark.read.schema(StructType(accounts.schema.fields + [StructField("status", StringType())])).parquet(base)
+
+
 def conflicting_account_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts extracted with differing values, and the columns that differ."""
     return acc.conflicting_versions(_accounts(spark, tables_dir), KEY)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.jobs.accounts import write_versions
+from riskframe.jobs.accounts import read_versions, write_versions
 from riskframe.operators import accounts as acc
 from riskframe.operators import statements as st
 from riskframe.schema import ACCOUNT_COLUMNS, KEY
@@ -29,7 +29,7 @@ def merge_statements_into_accounts(spark: SparkSession, tables_dir: str) -> Data
                        table_path(tables_dir, "card_accounts"),
                        table_path(tables_dir, "statement_events"))
     write_versions(accounts, f"{base}/versions")
-    versions = spark.read.parquet(f"{base}/versions")
+    versions = read_versions(spark, f"{base}/versions", accounts)
     clean = versions.where(F.col("status") == "accounts").select(*ACCOUNT_COLUMNS)
     conflicted = versions.where(F.col("status") == "quarantine").select(KEY).distinct()
     merged = st.merge_into_accounts(clean, conflicted, _events(spark, tables_dir), ACCOUNT_COLUMNS)

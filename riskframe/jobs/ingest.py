@@ -34,8 +34,8 @@ def ingest_account_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = export_lines.parse_lines(_lines(spark, tables_dir), ACCOUNT_SCHEMA)
     # One pass writes both tables: good lines and quarantined lines land in
     # separate partitions of the same written table.
-    (parsed.withColumn("status", F.when(F.col("reason").isNull(), "accounts").otherwise("quarantine"))
-     .write.mode("overwrite").partitionBy("status").parquet(base))
-    written = spark.read.parquet(base)
+    judged = parsed.withColumn("status", F.when(F.col("reason").isNull(), "accounts").otherwise("quarantine"))
+    judged.write.mode("overwrite").partitionBy("status").parquet(base)
+    written = spark.read.schema(judged.schema).parquet(base)
     good, _ = export_lines.split_parsed(written.where(F.col("status") == "accounts"), ACCOUNT_SCHEMA)
     return good

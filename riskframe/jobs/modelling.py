@@ -10,6 +10,8 @@ depends on.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -110,10 +112,10 @@ def prepare_training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- training
 
 def model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows every model learns from, written once and read back:
-    ``(ID, split, fold, label, raw)``."""
-    path = output_path(spark, "model_rows", _accounts_path(tables_dir))
-    feat.model_rows(_accounts(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    """Rows every model learns from, written and read back: ``(ID, split, fold,
+    label, raw)``.  Each run has a folder of its own, so jobs can run at once."""
+    path = f"{output_path(spark, 'model_rows', _accounts_path(tables_dir))}/{uuid.uuid4().hex}"
+    feat.model_rows(_accounts(spark, tables_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 

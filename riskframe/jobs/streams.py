@@ -14,29 +14,34 @@ from riskframe.session import output_path, table_path
 from riskframe.streaming import feeds
 
 
+def _files(tables_dir: str, name: str) -> str:
+    """The table's file, or all part files of its folder, also later ones."""
+    return table_path(tables_dir, name) + "*"
+
+
 def stream_clean_statement_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean event table from the statement feed (deduplicated, source
     normalised, out-of-window months quarantined)."""
     out = output_path(spark, "stream_clean_statement_events", table_path(tables_dir, "statement_events"))
-    return feeds.clean_statement_events(spark, tables_dir, out, pattern="statement_events.parquet")
+    return feeds.clean_statement_events(spark, _files(tables_dir, "statement_events"), out)
 
 
 def build_statement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide history of each account's current six statement months."""
     out = output_path(spark, "build_statement_history", table_path(tables_dir, "statement_events"))
-    return feeds.statement_history(spark, tables_dir, out, pattern="statement_events.parquet")
+    return feeds.statement_history(spark, _files(tables_dir, "statement_events"), out)
 
 
 def stream_score_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running confusion counts per production model version."""
     out = output_path(spark, "stream_score_confusion", table_path(tables_dir, "score_log"))
-    return feeds.score_confusion(spark, tables_dir, out, pattern="score_log.parquet")
+    return feeds.score_confusion(spark, _files(tables_dir, "score_log"), out)
 
 
 def stream_ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed account rows from export lines as their files land."""
     out = output_path(spark, "stream_ingest_exports", table_path(tables_dir, "account_lines"))
-    return feeds.ingest_exports(spark, tables_dir, out, ACCOUNT_SCHEMA, pattern="account_lines.parquet")
+    return feeds.ingest_exports(spark, _files(tables_dir, "account_lines"), out, ACCOUNT_SCHEMA)
 
 
 HISTORY_SQL = """

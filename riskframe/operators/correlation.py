@@ -73,8 +73,13 @@ def correlation_matrix(df: DataFrame, cols: Iterable[str] | None = None) -> Data
     arr = F.array(*[vals[c] for c in names])
     pairs = (df.select(arr.alias("_v"))
              .select(F.posexplode("_v").alias("i", "a"), "_v")
-             .select("i", "a", F.posexplode("_v").alias("j", "b"))
-             .where(F.col("i") <= F.col("j")))
+             .select("i", "a", F.posexplode(F.slice("_v", F.col("i") + 1, len(names))).alias("k", "b"))
+             .select("i", (F.col("i") + F.col("k")).alias("j"), "a", "b"))
+    # One pair without values each, so that an empty table still gives every pair.
+    every = F.sequence(F.lit(0), F.lit(len(names) - 1))
+    none = (df.sparkSession.range(1, numPartitions=1).select(F.explode(every).alias("i"))
+            .select("i", F.explode(F.sequence("i", F.lit(len(names) - 1))).alias("j")))
+    pairs = pairs.unionByName(none, allowMissingColumns=True)
     upper = pairs.groupBy("i", "j").agg(pearson(F.col("a"), F.col("b")).alias("corr"))
     mirrored = upper.where(F.col("i") < F.col("j")).select(
         F.col("j").alias("i"), F.col("i").alias("j"), "corr")

@@ -23,11 +23,6 @@ from riskframe.functions.expressions import (
 )
 from riskframe.session import resolve, work_root
 
-# Largest table numbered by a single window (one task); longer tables are
-# numbered in range slices of the order.
-ONE_TASK_MAX_ROWS = 1_000_000
-
-
 def _columns(df: DataFrame, cols: Iterable[str] | None) -> list[str]:
     return list(df.columns) if cols is None else [resolve(df, c) for c in cols]
 
@@ -60,7 +55,10 @@ def long_values(df: DataFrame, values: dict[str, Column], extra: dict[str, Colum
     structs = [F.struct(F.lit(name).alias("column_name"), v.alias("value"),
                         *[e(name).alias(k) if callable(e) else e.alias(k) for k, e in extra.items()])
                for name, v in values.items()]
-    return df.select(F.explode(F.array(*structs)).alias("_kv")).select("_kv.*")
+    long = df.select(F.explode(F.array(*structs)).alias("_kv")).select("_kv.*")
+    # One row without values per column, so that an empty table still reports every column.
+    none = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.array(*[F.lit(n) for n in values])).alias("column_name"))
+    return long.unionByName(none, allowMissingColumns=True) if values else long
 
 
 def describe(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
@@ -108,24 +106,19 @@ def class_counts(df: DataFrame, label: str) -> DataFrame:
     return counts.select("label", "n", (F.col("n") / total).cast("double").alias("share"))
 
 
-def numbered(df: DataFrame, order: list[Column], name: str = "rank",
-             one_task_max: int = ONE_TASK_MAX_ROWS) -> DataFrame:
+def numbered(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """``df`` with ``name`` = 1, 2, ... following ``order``, which must be a
     total order (ties broken) for the numbers to repeat.
 
-    The rows are counted first.  Up to ``one_task_max`` rows are numbered by
-    one window.  A longer table is range-partitioned on the order into
-    contiguous slices, sorted inside each slice and checkpointed, so every
-    later read sees the same slices; a row's number is its position in its
-    slice plus the sizes of the slices before it, taken from a table of one
-    row per slice.  No task holds more than its slice.
+    The table is range-partitioned on the order into contiguous slices, sorted
+    inside each slice and checkpointed, so every later read sees the same
+    slices; a row's number is its position in its slice plus the sizes of the
+    slices before it, taken from a table of one row per slice.  No task holds
+    more than its slice.
     """
-    n = df.count()
-    if n <= one_task_max:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     spark = df.sparkSession
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     work_root(spark)
-    slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // one_task_max))
     # The id holds the partition index in its upper bits and the row's
     # position inside the partition in its lower 33 bits.
     ided = (df.repartitionByRange(slices, *order).sortWithinPartitions(*order)

@@ -56,7 +56,7 @@ def class_weight(label: str = LABEL, ratio: float = CLASS_WEIGHT_RATIO) -> Colum
     lab = F.col(label)
     return (F.when(lab.isNull(), F.lit(None).cast("double"))
             .when(lab == 1, F.lit(float(ratio)))
-            .otherwise(F.lit(float(1 - ratio))))
+            .otherwise(F.lit(round(1 - float(ratio), 12))))
 
 
 def class_weights(df: DataFrame, label: str = LABEL, ratio: float = CLASS_WEIGHT_RATIO,
@@ -102,19 +102,14 @@ def model_rows(accounts: DataFrame, features: Sequence[str] = FEATURES, label: s
 
 
 def scaler_stats(rows: DataFrame, features: Sequence[str] = FEATURES, array_col: str = "raw") -> DataFrame:
-    """Mean and sample deviation of each feature position, one aggregate:
+    """Mean and sample deviation of each feature position, grouped in long form:
     ``(position, feature, mean, std)``."""
-    aggs = []
-    for i in range(len(features)):
-        v = F.col(array_col)[i]
-        aggs += [F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}")]
-    row = rows.agg(*aggs)
-    return row.select(F.inline(F.array(*[
-        F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("feature"),
-                 F.col(f"m{i}").cast("double").alias("mean"),
-                 F.col(f"s{i}").cast("double").alias("std"))
-        for i, name in enumerate(features)
-    ])))
+    names = F.array(*[F.lit(name) for name in features])
+    long = rows.select(F.posexplode(array_col).alias("i", "v"))
+    none = rows.sparkSession.range(len(features), numPartitions=1).select(F.col("id").cast("int").alias("i"))
+    return (long.unionByName(none, allowMissingColumns=True).groupBy("i")
+            .agg(F.avg("v").cast("double").alias("mean"), F.stddev_samp("v").cast("double").alias("std"))
+            .select((F.col("i") + 1).alias("position"), F.element_at(names, F.col("i") + 1).alias("feature"), "mean", "std"))
 
 
 def collect_stats(stats: DataFrame) -> list[tuple[float | None, float | None]]:

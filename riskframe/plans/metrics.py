@@ -5,8 +5,8 @@ and optionally a ``prediction``.  Metrics are computed per group (model,
 version, month, split, ...).
 
 Exact ROC statistics never sort a whole group in one task.  Rows are first
-reduced to one row per distinct score (map-side), distinct scores are cut
-into score ranges at approximate quantiles, the small table of per-range
+reduced to one row per distinct score (map-side) and written once, distinct
+scores are cut into score ranges at approximate quantiles, the small table of per-range
 totals gives each range its offset, and only then are running sums taken
 inside each range.  A group holding a third of all rows is therefore spread
 over many tasks.
@@ -19,7 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGES = 256
+from riskframe.session import bounded_broadcast, checkpointed
+
+# Distinct scores ranked by one task, about.
+SCORES_PER_RANGE = 100_000
+MIN_RANGES = 16
 
 
 def usable(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
@@ -44,18 +48,18 @@ def score_counts(scored: DataFrame, by: Sequence[str], score: str = "score",
 
 
 def ranked_scores(scored: DataFrame, by: Sequence[str], score: str = "score",
-                  label: str = "label", ranges: int = RANGES) -> DataFrame:
+                  label: str = "label") -> DataFrame:
     """Per group and distinct score: ``p``, ``n``, the positives and negatives
     scoring strictly lower (``p_below``, ``n_below``) and group totals
-    ``tot_pos``, ``tot_neg``.
+    ``tot_pos``, ``tot_neg``.  The number of ranges follows the number of scores.
     """
-    counts = score_counts(scored, by, score, label)
+    counts = checkpointed(score_counts(scored, by, score, label))
+    ranges = max(MIN_RANGES, -(-counts.count() // SCORES_PER_RANGE))
     probs = [i / ranges for i in range(1, ranges)]
-    # Bounds only spread the work (any bounds give exact results), so they are
-    # sketched map-side from the rows rather than from the shuffled counts.
-    bounds = scored.groupBy(*by).agg(
-        F.percentile_approx(F.col(score).cast("double"), probs, 10 * ranges).alias("_b"))
-    cut = counts.join(bounds, list(by), "inner").withColumn(
+    # Bounds only spread the work: any bounds give exact results.  There is one
+    # row per group, so the scores stay where they are.
+    bounds = counts.groupBy(*by).agg(F.percentile_approx("score", probs, 10 * ranges).alias("_b"))
+    cut = counts.join(bounded_broadcast(bounds), list(by), "inner").withColumn(
         "_r", F.size(F.filter("_b", lambda b: b < F.col("score")))).drop("_b")
     per_range = cut.groupBy(*by, "_r").agg(F.sum("p").alias("_pr"), F.sum("n").alias("_nr"))
     # One row per group and range: the prefix sums run over a bounded table.
@@ -155,29 +159,21 @@ def ks_statistic(scored: DataFrame, by: Sequence[str] = (), score: str = "score"
 
 
 def approx_roc_auc(scored: DataFrame, by: Sequence[str] = (), score: str = "score",
-                   label: str = "label", bins: int = 10_000) -> DataFrame:
-    """Binned AUC per group: ``(*by, auc_approx)``.
-
-    Scores (probabilities) are cut into ``bins`` equal bins of [0, 1], scores
-    outside falling in the end bins, and scores sharing a bin count as tied.
-    The error is at most the share of positive-negative pairs sharing a bin,
-    halved.  One map-side aggregate reduces the table to at most ``bins`` rows
-    per group, so the ranking runs on a bounded table.
+                   label: str = "label", points: int = 500) -> DataFrame:
+    """Sketched AUC per group: ``(*by, auc_approx)``.
+
+    One map-side aggregate sketches the score quantiles of the positives and of
+    the negatives, ``points`` each; the share of pairs of these in which the
+    positive is higher, ties counting half, is the estimate.  Scores may have
+    any range.  NULL without both classes.
     """
     df, keys = _with_group(usable(scored, score, label), by)
-    binned = df.withColumn(
-        "_bin", F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)))
-    counts = binned.groupBy(*keys, "_bin").agg(
-        F.count_if(F.col(label) == 1).cast("double").alias("p"),
-        F.count_if(F.col(label) == 0).cast("double").alias("n"))
-    # At most ``bins`` rows per group reach these windows.
-    group = Window.partitionBy(*keys)
-    below = group.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.select(
-        *keys, "p", "n",
-        F.coalesce(F.sum("n").over(below), F.lit(0.0)).alias("n_below"),
-        F.sum("p").over(group).alias("tot_pos"), F.sum("n").over(group).alias("tot_neg"))
-    out = _auc_from_ranked(ranked, keys).select(*keys, F.col("auc").alias("auc_approx"))
+    probs = [(i + 0.5) / points for i in range(points)]
+    of = lambda value: F.percentile_approx(F.when(F.col(label) == value, F.col(score).cast("double")), probs, 20 * points)
+    wins = F.aggregate("_pos", F.lit(0.0), lambda total, p: total + F.aggregate(
+        "_neg", F.lit(0.0), lambda t, n: t + F.when(n < p, 1.0).when(n == p, 0.5).otherwise(0.0)))
+    out = df.groupBy(*keys).agg(of(1).alias("_pos"), of(0).alias("_neg")).select(
+        *keys, (wins / (F.size("_pos") * F.size("_neg"))).alias("auc_approx"))
     return out.drop("_all") if not by else out
 
 

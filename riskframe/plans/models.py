@@ -86,7 +86,7 @@ def stable_layout(rows: DataFrame, keep: Sequence[str] = (),
     """
     n = max(1, -(-rows.count() // rows_per_partition))
     laid = (rows.select("ID", F.col("label").cast("double").alias("label"), "raw", *keep)
-            .repartition(n, "ID").sortWithinPartitions("ID"))
+            .repartition(n, "ID").sortWithinPartitions("ID", "label", "raw"))
     return with_vector(laid)
 
 

@@ -1,9 +1,10 @@
 """Streaming jobs over the statement feed, the score log and export lines.
 
-Sources are folders of Parquet files watched by Spark's file source;
-``pattern`` restricts a folder to one table's files.  Each function runs the
-stream until it has caught up with the files present, then returns the
-table it maintains.
+Sources are Parquet files watched by Spark's file source: ``files`` is a file, a
+folder, or a pattern of them, such as ``/data/score_log.parquet*``, which fits a
+single file as well as a folder of part files and finds files added later.
+Each function runs the stream until it has caught up with the files present,
+then returns the table it maintains.
 """
 
 from __future__ import annotations
@@ -20,12 +21,9 @@ from riskframe.streaming.sinks import batch_writer, read_appended, read_latest,
 FILES_PER_TRIGGER = 64
 
 
-def watch(spark: SparkSession, folder: str, schema: StructType, pattern: str | None = None) -> DataFrame:
-    """A stream of the rows of Parquet files landing in ``folder``."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
+def watch(spark: SparkSession, files: str, schema: StructType) -> DataFrame:
+    """A stream of the rows of Parquet files landing under ``files``."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER).parquet(files)
 
 
 def _dedupe(stream: DataFrame, key: str, time_col: str, horizon: str | None) -> DataFrame:
@@ -41,7 +39,7 @@ def _dedupe(stream: DataFrame, key: str, time_col: str, horizon: str | None) ->
     return stream.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark([key])
 
 
-def clean_statement_events(spark: SparkSession, folder: str, out: str, pattern: str | None = None,
+def clean_statement_events(spark: SparkSession, files: str, out: str,
                            dedupe_horizon: str | None = None) -> DataFrame:
     """Stream the feed into a clean event table.
 
@@ -49,7 +47,7 @@ def clean_statement_events(spark: SparkSession, folder: str, out: str, pattern:
     ``lag_seconds`` added; events outside the six-month window go to a
     quarantine table instead.  Returns the clean table.
     """
-    events = watch(spark, folder, _event_schema(spark, folder, pattern), pattern)
+    events = watch(spark, files, spark.read.parquet(files).schema)
     distinct = _dedupe(events, "event_id", "ingest_ts", dedupe_horizon)
     # Clean and quarantined events of a batch are written in one pass, as two
     # status partitions of the same folder.
@@ -58,12 +56,12 @@ def clean_statement_events(spark: SparkSession, folder: str, out: str, pattern:
         classified.writeStream.foreachBatch(batch_writer(
             lambda b: {f"{out}/events": b}, partition_by="status")),
         f"{out}/_checkpoint")
-    schema = st.classify_events(spark.createDataFrame([], _event_schema(spark, folder, pattern))).schema
+    schema = st.classify_events(spark.createDataFrame([], spark.read.parquet(files).schema)).schema
     table = read_appended(spark, f"{out}/events", schema)
     return table.where(F.col("status") == "clean").select(*st.CLEAN_EVENT_COLUMNS)
 
 
-def statement_history(spark: SparkSession, folder: str, out: str, pattern: str | None = None) -> DataFrame:
+def statement_history(spark: SparkSession, files: str, out: str) -> DataFrame:
     """Stream the feed into an upserted wide history: each account's current
     six months.
 
@@ -71,17 +69,17 @@ def statement_history(spark: SparkSession, folder: str, out: str, pattern: str |
     ``(event_ts, event_id)``; a maximum ignores re-delivered copies and
     arrival order, so late and repeated events converge to the same table.
     State holds one row per account.  Out-of-window events are appended to a
-    quarantine table by a second query over the same files.
+    quarantine table, once each, by a second query over the same files.
     """
-    schema = _event_schema(spark, folder, pattern)
-    events = watch(spark, folder, schema, pattern)
+    schema = spark.read.parquet(files).schema
+    events = watch(spark, files, schema)
     history = st.wide_history(events)
     run_until_caught_up(
         history.writeStream.outputMode("update").foreachBatch(
             batch_writer(lambda b: {f"{out}/changes": b})),
         f"{out}/_checkpoint")
-    quarantine = watch(spark, folder, schema, pattern).where(
-        ~st.in_window() | F.col("statement_month").isNull())
+    quarantine = watch(spark, files, schema).where(
+        ~st.in_window() | F.col("statement_month").isNull()).dropDuplicates(["event_id"])
     run_until_caught_up(
         quarantine.writeStream.format("parquet").option("path", f"{out}/quarantine"),
         f"{out}/_checkpoint_quarantine")
@@ -89,7 +87,7 @@ def statement_history(spark: SparkSession, folder: str, out: str, pattern: str |
     return read_latest(spark, f"{out}/changes", wide_schema, ["ID"])
 
 
-def score_confusion(spark: SparkSession, folder: str, out: str, pattern: str | None = None,
+def score_confusion(spark: SparkSession, files: str, out: str,
                     dedupe_horizon: str | None = None) -> DataFrame:
     """Running confusion counts per model version as scores stream in.
 
@@ -98,8 +96,8 @@ def score_confusion(spark: SparkSession, folder: str, out: str, pattern: str | N
     in streaming state and each batch's changed counts are appended to a
     change log; the table is the latest count per cell.
     """
-    schema = _score_schema(spark, folder, pattern)
-    scores = watch(spark, folder, schema, pattern)
+    schema = spark.read.parquet(files).schema
+    scores = watch(spark, files, schema)
     ready = usable(scores).where(F.col("prediction").isNotNull())
     distinct = _dedupe(ready, "score_id", "scored_at", dedupe_horizon)
     counts = (distinct.groupBy("model_name", "model_version", "label", "prediction")
@@ -113,8 +111,7 @@ def score_confusion(spark: SparkSession, folder: str, out: str, pattern: str | N
     return read_latest(spark, f"{out}/changes", table_schema, keys)
 
 
-def ingest_exports(spark: SparkSession, folder: str, out: str, account_schema: StructType,
-                   pattern: str | None = None) -> DataFrame:
+def ingest_exports(spark: SparkSession, files: str, out: str, account_schema: StructType) -> DataFrame:
     """Parse export lines as their files land.
 
     Lines are parsed independently (no state) and appended in one table
@@ -126,7 +123,7 @@ def ingest_exports(spark: SparkSession, folder: str, out: str, account_schema: S
     """
     line_schema = (StructType().add("file_name", StringType()).add("line_no", LongType())
                    .add("line", StringType()))
-    lines = watch(spark, folder, line_schema, pattern)
+    lines = watch(spark, files, line_schema)
 
     parsed = export_lines.parse_lines(lines, account_schema)
     run_until_caught_up(
@@ -136,18 +133,3 @@ def ingest_exports(spark: SparkSession, folder: str, out: str, account_schema: S
     table = read_appended(spark, f"{out}/lines", schema).dropDuplicates(["file_name", "line_no"])
     good, _ = export_lines.split_parsed(table, account_schema)
     return good
-
-
-def _file_schema(spark: SparkSession, folder: str, pattern: str | None) -> StructType:
-    reader = spark.read
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder).schema
-
-
-def _event_schema(spark: SparkSession, folder: str, pattern: str | None) -> StructType:
-    return _file_schema(spark, folder, pattern)
-
-
-def _score_schema(spark: SparkSession, folder: str, pattern: str | None) -> StructType:
-    return _file_schema(spark, folder, pattern)

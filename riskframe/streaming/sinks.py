@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -28,12 +29,21 @@ def batch_writer(outputs: Callable[[DataFrame], dict[str, DataFrame]], partition
     return run
 
 
+def _written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The table, or None before its first batch; any other failure is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_appended(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """All batches of an append-only table, without the batch column."""
     full = StructType(list(schema.fields)).add(BATCH, LongType())
-    try:
-        df = spark.read.schema(full).option("basePath", folder).parquet(folder)
-    except Exception:
+    df = _written(lambda: spark.read.schema(full).option("basePath", folder).parquet(folder))
+    if df is None:
         return spark.createDataFrame([], schema)
     return df.select(*[f.name for f in schema.fields])
 
@@ -42,9 +52,8 @@ def read_latest(spark: SparkSession, folder: str, schema: StructType, keys: Sequ
     """Current rows of an upserted table stored as a change log: per key, the
     change from the latest batch.  Partial aggregation keeps a hot key cheap."""
     full = StructType(list(schema.fields)).add(BATCH, LongType())
-    try:
-        changes = spark.read.schema(full).parquet(folder)
-    except Exception:
+    changes = _written(lambda: spark.read.schema(full).parquet(folder))
+    if changes is None:
         return spark.createDataFrame([], schema)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = changes.groupBy(*keys).agg(

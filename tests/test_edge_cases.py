@@ -226,22 +226,20 @@ def test_rising_streaks_matches_brute_force(spark):
     assert [r["rise_rank"] for r in got] == list(range(1, len(want) + 1))
 
 
-def test_numbering_in_range_slices_matches_one_window(spark):
+def test_numbering_in_range_slices(spark):
     from pyspark.sql import functions as F
 
     # Many distinct values, repeated counts and a NULL value, so the order
-    # needs its tie-break and the long path cuts several slices.
+    # needs its tie-break and several slices are cut.
     rows = [(v, (v * 7919) % 13) for v in range(600)] + [(None, 5)]
     df = spark.createDataFrame(rows, "value int, n long")
     order = [F.col("n").desc(), F.col("value").asc_nulls_last()]
-    sliced = profile.numbered(df, order, one_task_max=40).collect()
-    single = profile.numbered(df, order).collect()
+    sliced = profile.numbered(df, order).collect()
 
     want = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] if r[0] is not None else 0))
     expected = {(v, n): i + 1 for i, (v, n) in enumerate(want)}
-    for got in (sliced, single):
-        assert len(got) == len(rows)
-        assert {(r["value"], r["n"]): r["rank"] for r in got} == expected
+    assert len(sliced) == len(rows)
+    assert {(r["value"], r["n"]): r["rank"] for r in sliced} == expected
 
 
 def test_value_counts_ranks_nulls_last_among_ties(spark):

@@ -5,15 +5,19 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
+from riskframe.jobs import streams
 from riskframe.jobs.accounts import ACCOUNT_SCHEMA
 from riskframe.operators import statements as st
 from riskframe.session import read_table
 from riskframe.sources import export_lines
 from riskframe.streaming import feeds
+from riskframe.streaming.sinks import read_appended
 from tests.conftest import data_dir
 
 
@@ -59,20 +63,47 @@ def test_clean_event_stream_keeps_one_row_per_event(spark, shuffled_feed):
 def test_score_confusion_stream_equals_batch(spark):
     tables = data_dir("odd")
     out = tempfile.mkdtemp(prefix="confusion-")
-    got = feeds.score_confusion(spark, tables, out, pattern="score_log.parquet")
+    got = feeds.score_confusion(spark, f"{tables}/score_log.parquet*", out)
     log = read_table(spark, tables, "score_log").dropDuplicates(["score_id"])
     want = (log.where("label IS NOT NULL AND prediction IS NOT NULL AND score IS NOT NULL AND NOT isnan(score)")
             .groupBy("model_name", "model_version", "label", "prediction").count())
     assert _rows(got, got.columns) == _rows(want.withColumnRenamed("count", "n"), got.columns)
-    again = feeds.score_confusion(spark, tables, out, pattern="score_log.parquet")
+    again = feeds.score_confusion(spark, f"{tables}/score_log.parquet*", out)
     assert _rows(again, got.columns) == _rows(got, got.columns)
 
 
 def test_export_stream_equals_batch(spark):
     tables = data_dir("odd")
     out = tempfile.mkdtemp(prefix="exports-")
-    got = feeds.ingest_exports(spark, tables, out, ACCOUNT_SCHEMA, pattern="account_lines.parquet")
+    got = feeds.ingest_exports(spark, f"{tables}/account_lines.parquet*", out, ACCOUNT_SCHEMA)
     good, _ = export_lines.parse_lines_strict(read_table(spark, tables, "account_lines"), ACCOUNT_SCHEMA)
     assert _rows(got, got.columns) == _rows(good, got.columns)
-    again = feeds.ingest_exports(spark, tables, out, ACCOUNT_SCHEMA, pattern="account_lines.parquet")
+    again = feeds.ingest_exports(spark, f"{tables}/account_lines.parquet*", out, ACCOUNT_SCHEMA)
     assert again.count() == got.count()
+
+
+@pytest.mark.parametrize("job,table", [
+    (streams.stream_clean_statement_events, "statement_events"), (streams.build_statement_history, "statement_events"),
+    (streams.stream_score_confusion, "score_log"), (streams.stream_ingest_exports, "account_lines")])
+def test_jobs_read_part_files_and_find_new_ones(spark, job, table):
+    """A table of several files gives what one file gives, also when a file lands between two runs."""
+    whole, parts = tempfile.mkdtemp(prefix="whole-"), tempfile.mkdtemp(prefix="parts-")
+    rows = read_table(spark, data_dir("sf0.001"), table)
+    first, second = rows.randomSplit([0.6, 0.4], 5)
+    rows.coalesce(1).write.parquet(f"{whole}/{table}.parquet")
+    first.repartition(3).write.parquet(f"{parts}/{table}.parquet")
+    before = job(spark, parts).count()
+    second.coalesce(1).write.mode("append").parquet(f"{parts}/{table}.parquet")
+    want, got = job(spark, whole), job(spark, parts)
+    assert before > 0
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_an_unreadable_table_is_an_error(spark):
+    folder = tempfile.mkdtemp(prefix="broken-")
+    assert read_appended(spark, f"{folder}/none", StructType().add("a", IntegerType())).count() == 0
+    os.mkdir(f"{folder}/batch_id=0")
+    with open(f"{folder}/batch_id=0/part.parquet", "w") as file:
+        file.write("deliberately no Parquet file")
+    with pytest.raises(Exception):
+        read_appended(spark, folder, StructType().add("a", IntegerType())).collect()
