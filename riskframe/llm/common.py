@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.session import work_root
-
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -15,12 +13,6 @@ def ascii_lower(column):
     return F.translate(column, ASCII_UPPER, ASCII_UPPER.lower())
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written once to the session's shared checkpoint folder."""
-    work_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def slice_count(spark: SparkSession) -> int:
     """Slices into which one key's rows are dealt: a few per shuffle partition,
     so a key that holds a third of all rows still spreads over every task."""

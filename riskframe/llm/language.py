@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import checkpointed
+from riskframe.session import checkpointed
+
 
 GRAM = 4
 HASHES = 2

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import checkpointed, numbered_within
+from riskframe.llm.common import numbered_within
+from riskframe.session import checkpointed
 
 # Blocks in one period: target weights are rounded to multiples of 1/PERIOD.
 PERIOD = 512

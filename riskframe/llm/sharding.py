@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from riskframe.llm.common import checkpointed, numbered_within
+from riskframe.llm.common import numbered_within
+from riskframe.session import checkpointed
 
 SHARDS = 16
 ROUNDS = 12

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import ascii_lower, checkpointed
+from riskframe.llm.common import ascii_lower
+from riskframe.session import checkpointed
 
 ALLOW, BLOCK = "allow", "block"
 
