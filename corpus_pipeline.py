@@ -18,7 +18,7 @@ from riskframe.llm.language import UNKNOWN, identify_languages, learn_filters
 from riskframe.llm.mixing import mix_sources
 from riskframe.llm.sharding import shard_documents
 from riskframe.llm.simhash import near_duplicates
-from riskframe.session import bounded_broadcast, output_path, read_table
+from riskframe.session import bounded_broadcast, checkpointed, output_path, read_table
 
 # Texts with a smaller share of n-grams known from any language are no prose.
 MIN_LANGUAGE_SCORE = 0.2
@@ -26,7 +26,7 @@ MIN_LANGUAGE_SCORE = 0.2
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents written in one of the languages that ``lang`` names; the rest go."""
-    found = identify_languages(docs.withColumn("_text", F.col("text")), learn_filters(docs))
+    found = identify_languages(docs, learn_filters(docs))
     return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
 
 
@@ -36,14 +36,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Of repeated rows one stays.  Documents without an id are told apart by text.
     """
     key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.xxhash64("text").cast("string")))
-    copies = near_duplicates(docs).filter("doc_id != component_id").select(F.col("doc_id").cast("string").alias("_key"))
+    copies = checkpointed(near_duplicates(docs).filter("doc_id != component_id").select(F.col("doc_id").cast("string").alias("_key")))
     return (docs.withColumn("_key", key).join(bounded_broadcast(copies), "_key", "left_anti")
             .dropDuplicates(["_key"]).select(*docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that share no passage with the ``benchmark`` table."""
-    hit = contamination(docs, read_table(spark, tables_dir, "benchmark")).filter("n_hit > 0").select("doc_id")
+    hit = checkpointed(contamination(docs, read_table(spark, tables_dir, "benchmark")).filter("n_hit > 0").select("doc_id"))
     return docs.join(bounded_broadcast(hit), "doc_id", "left_anti").select(*docs.columns)
 
 
