@@ -308,7 +308,7 @@ def profile_long(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
          "missing": lambda c: F.col(c).isNull()},
     )
     stats = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).cast("double").alias("rows"),
+        F.count("missing").cast("double").alias("rows"),  # set for every row of the table
         F.count_if("missing").cast("double").alias("missing"),
         F.count_distinct("value").cast("double").alias("distinct"),
         F.avg("num").cast("double").alias("mean"),
