@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import ascii_lower
+from riskframe.llm.common import ascii_lower, slice_count
+from riskframe.session import checkpointed
 
 RESPONSE, REVISIT = "response", "revisit"
 
@@ -62,6 +63,28 @@ def earlier_responses(captures: DataFrame) -> DataFrame:
             .withColumn("found", F.coalesce("near", "carried")).drop("near", "carried", "slice"))
 
 
+def join_stored(judged: DataFrame, stored: DataFrame) -> DataFrame:
+    """``judged`` left-joined to ``stored`` by ``response_id``, which is unique in ``stored``.
+
+    A response with more than one in ``parts`` of all revisits is joined in
+    slices, so that no task gets all of its revisits.  There are fewer than
+    ``parts`` such responses, which bounds both the broadcast and the copies of
+    payloads.  Revisits without a response are spread over all slices.
+    """
+    parts = slice_count(judged.sparkSession)
+    judged = checkpointed(judged)
+    share = judged.count() / parts
+    popular = F.broadcast(judged.filter("response_id IS NOT NULL").groupBy("response_id").agg(F.count(F.lit(1)).alias("_uses"))
+                          .filter(F.col("_uses") > share)
+                          .select("response_id", F.ceil(F.col("_uses") / F.lit(share or 1.0)).cast("int").alias("_slices")))
+    slices = F.when(F.col("response_id").isNull(), parts).otherwise(F.coalesce("_slices", F.lit(1)))
+    left = (judged.join(popular, "response_id", "left")
+            .withColumn("_slice", F.pmod(F.xxhash64("record_id", "captured_at", "url"), slices).cast("int")).drop("_slices"))
+    right = (stored.join(popular, "response_id", "left")
+             .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))).drop("_slices"))
+    return left.join(right, ["response_id", "_slice"], "left").drop("_slice")
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Every revisit with what it stands for.
 
@@ -103,7 +126,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
                     lambda h: ~ascii_lower(h["name"]).isin(FIXED_HEADERS))
     names = F.transform("sent", lambda s: ascii_lower(s["name"]))
     kept = F.filter("stored", lambda h: ~F.array_contains("names", ascii_lower(h["name"])))
-    return (judged.unionByName(unusable).join(stored, "response_id", "left")
+    return (join_stored(judged.unionByName(unusable), stored)
             .withColumn("sent", sent).withColumn("names", names)
             .select("record_id", "url", "captured_at", "outcome", "response_id",
                     F.when(F.col("stored").isNotNull(), F.concat(kept, "sent")).otherwise(F.col("headers")).alias("headers"),

@@ -99,6 +99,17 @@ def test_revisits(spark):
     assert resolve_revisits(df.limit(0)).count() == 0
 
 
+def test_popular_response(spark):
+    """A response with most of the revisits is joined in slices; every revisit gets it once."""
+    later = lambda i: START + timedelta(minutes=i)
+    rows = [(f"r{i}", f"https://a.example/{i}", START, "response", [], f"page {i}") for i in range(100)]
+    rows += [(f"v{i}", f"https://a.example/{0 if i % 3 else i % 100}", later(i), "revisit", [], None) for i in range(1, 600)]
+    rows += [("w", "https://b.example/", later(i % 2), "revisit", [], None) for i in range(50)]
+    found = resolve_revisits(spark.createDataFrame(rows, RECORDS)).collect()
+    assert sorted((r["record_id"], r["payload"]) for r in found) == sorted(
+        [(f"v{i}", f"page {0 if i % 3 else i % 100}") for i in range(1, 600)] + [("w", None)] * 50)
+
+
 def test_canonical_urls(spark):
     same = ["http://www.a.example/x/", "HTTPS://A.example:443/x?utm_medium=1#y", "a.example/x"]
     df = spark.createDataFrame([(u,) for u in same], "url string")
