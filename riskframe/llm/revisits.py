@@ -64,7 +64,7 @@ def earlier_responses(captures: DataFrame) -> DataFrame:
 
 
 def join_stored(judged: DataFrame, stored: DataFrame) -> DataFrame:
-    """``judged`` left-joined to ``stored`` by ``response_id``, which is unique in ``stored``.
+    """``judged`` left-joined to ``stored`` by ``response_id``; of repeated responses one counts.
 
     A response with more than one in ``parts`` of all revisits is joined in
     slices, so that no task gets all of its revisits.  There are fewer than
@@ -81,7 +81,8 @@ def join_stored(judged: DataFrame, stored: DataFrame) -> DataFrame:
     left = (judged.join(popular, "response_id", "left")
             .withColumn("_slice", F.pmod(F.xxhash64("record_id", "captured_at", "url"), slices).cast("int")).drop("_slices"))
     right = (stored.join(popular, "response_id", "left")
-             .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))).drop("_slices"))
+             .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))).drop("_slices")
+             .dropDuplicates(["response_id", "_slice"]))  # the join's keys: payloads are shuffled once
     return left.join(right, ["response_id", "_slice"], "left").drop("_slice")
 
 
@@ -120,8 +121,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "record_id", "url", "captured_at", "headers", F.lit("missing").alias("outcome"),
         F.lit(None).cast(records.schema["record_id"].dataType).alias("response_id"))
     stored = (records.filter((F.col("kind") == RESPONSE) & F.col("record_id").isNotNull())
-              .select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored"), "payload")
-              .dropDuplicates(["response_id"]))
+              .select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored"), "payload"))
     sent = F.filter(F.coalesce("headers", F.array().cast(records.schema["headers"].dataType)),
                     lambda h: ~ascii_lower(h["name"]).isin(FIXED_HEADERS))
     names = F.transform("sent", lambda s: ascii_lower(s["name"]))
