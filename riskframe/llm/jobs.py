@@ -23,7 +23,7 @@ from riskframe.session import read_table
 URL_RULES = [
     ("allow", "org/"),
     ("block", "example.org/es/"),
-    ("allow", "example.org/en/1"),
+    ("block", "example.org/en/1"),
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 ]

@@ -35,6 +35,16 @@ def test_rules(spark, medium_dir):
     assert judge_urls(df.limit(0), URL_RULES).count() == 0
 
 
+def test_site_rules(spark):
+    """The site's own rules, stated here a second time: the longest that fits decides."""
+    expected = {"http://a.org/x": ("org/", "allow"), "http://example.org/es/1": ("example.org/es/", "block"),
+                "http://www.example.org/en/17": ("example.org/en/1", "block"), "http://example.org/en/2": ("org/", "allow"),
+                "http://shop.com/fr/1": ("com/fr/", "allow"), "http://shop.com/de/1": ("com/de/", "block")}
+    df = spark.createDataFrame(list(enumerate(expected)), "page_id bigint, url string")
+    found = {r["page_id"]: (r["rule"], r["verdict"]) for r in judge_urls(df, URL_RULES).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
 def test_templates_learn_from_examples(spark):
     """The rules judge some pages of a host; pages of the same shape follow them."""
     rules = [("block", f"shop.example/offers/{i}") for i in range(1, 6)] + [("allow", f"shop.example/guides/{i}") for i in range(1, 6)]
