@@ -273,36 +273,39 @@ def cv_fold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.col("auc").cast("double"))
 
 
-def _tune(spark: SparkSession, tables_dir: str, job: str, make, axes: dict, types: dict):
-    with _Frames(spark, tables_dir) as f:
-        folds = selection.cross_validate(f.train, make, selection.grid(**axes), N_FOLDS)
-        params = list(axes)
-        summary = selection.summarise(folds, params).select(
-            *[F.col(p).cast(types[p]).alias(p) for p in params], "mean_auc", "std_auc", "is_best")
-        base = output_path(spark, job, _accounts_path(tables_dir))
-        summary.write.mode("overwrite").parquet(f"{base}/summary")
-        summary = spark.read.parquet(f"{base}/summary")
-        best = selection.best_setting(summary, params)
-        model = selection.refit(make, best, f.train)
-        model.write().overwrite().save(f"{base}/best_model")
+def _tune(f: _Frames, base: str, make, axes: dict, types: dict) -> tuple[DataFrame, PipelineModel]:
+    folds = selection.cross_validate(f.train, make, selection.grid(**axes), N_FOLDS)
+    params = list(axes)
+    summary = selection.summarise(folds, params).select(
+        *[F.col(p).cast(types[p]).alias(p) for p in params], "mean_auc", "std_auc", "is_best")
+    summary.write.mode("overwrite").parquet(f"{base}/summary")
+    summary = f.train.sparkSession.read.parquet(f"{base}/summary")
+    model = selection.refit(make, selection.best_setting(summary, params), f.train)
+    model.write().overwrite().save(f"{base}/best_model")
     return summary, model
 
 
+def _tune_logistic(f: _Frames, base: str) -> tuple[DataFrame, PipelineModel]:
+    return _tune(f, base, _logistic_setting, LOGISTIC_GRID, {"reg_param": "double"})
+
+
+def _tune_forest(f: _Frames, base: str) -> tuple[DataFrame, PipelineModel]:
+    return _tune(f, base, _forest_setting, FOREST_GRID, {"max_depth": "int", "min_instances": "int"})
+
+
 def tune_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-fold cross-validation of logistic regression over regularisation
     0.1 and 0.01 by mean AUC; the best is refitted on all training rows and
     saved beside the summary."""
-    summary, _ = _tune(spark, tables_dir, "tune_logistic", _logistic_setting, LOGISTIC_GRID,
-                       {"reg_param": "double"})
-    return summary
+    with _Frames(spark, tables_dir) as f:
+        return _tune_logistic(f, output_path(spark, "tune_logistic", _accounts_path(tables_dir)))[0]
 
 
 def tune_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-fold cross-validation of the eight-tree forest over depth and
     minimum node size by mean AUC; the best is refitted and saved."""
-    summary, _ = _tune(spark, tables_dir, "tune_random_forest", _forest_setting, FOREST_GRID,
-                       {"max_depth": "int", "min_instances": "int"})
-    return summary
+    with _Frames(spark, tables_dir) as f:
+        return _tune_forest(f, output_path(spark, "tune_random_forest", _accounts_path(tables_dir)))[0]
 
 
 def _evaluate_models(f: _Frames, fitted: dict[str, PipelineModel], out: str) -> None:
@@ -335,20 +338,18 @@ def train_evaluate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All eight models (three plain, two tuned, three class-weighted) by
     train and test AUC and accuracy, written as one comparison table."""
-    _, tuned_lr = _tune(spark, tables_dir, "tune_logistic", _logistic_setting, LOGISTIC_GRID,
-                        {"reg_param": "double"})
-    _, tuned_rf = _tune(spark, tables_dir, "tune_random_forest", _forest_setting, FOREST_GRID,
-                        {"max_depth": "int", "min_instances": "int"})
     with _Frames(spark, tables_dir) as f:
+        out = output_path(spark, "compare_models", _accounts_path(tables_dir))
+        _, tuned_lr = _tune_logistic(f, f"{out}/tuned_logistic")
+        _, tuned_rf = _tune_forest(f, f"{out}/tuned_forest")
         weighted = f.weighted_train()
         work = {name: (est, f.train) for name, est in _plain_models().items()}
         work.update({"weighted_" + name: (est, weighted) for name, est in _weighted_models().items()})
         fitted = models.fit_many(work)
         fitted["tuned_" + models.LOGISTIC] = tuned_lr
         fitted["tuned_" + models.FOREST] = tuned_rf
-        out = output_path(spark, "compare_models", _accounts_path(tables_dir))
-        _evaluate_models(f, fitted, out)
-    return spark.read.parquet(out)
+        _evaluate_models(f, fitted, f"{out}/comparison")
+    return spark.read.parquet(f"{out}/comparison")
 
 
 # ------------------------------------------------------------- reference SQL

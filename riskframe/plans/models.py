@@ -115,6 +115,17 @@ def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("ID", "l
                       F.when(s > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"))
 
 
+def score_all(fitted: Sequence[PipelineModel], rows: DataFrame) -> DataFrame:
+    """``label`` and ``score`` of every row under each model, in one pass over
+    ``rows``; ``_setting`` is the model's place in ``fitted``."""
+    out = (rows if "vec" in rows.columns else with_vector(rows)).select("label", "vec")
+    for i, model in enumerate(fitted):
+        names = [f"_score{j}" for j in range(i)]
+        out = model.transform(out).select("label", "vec", *names, vector_to_array("probability")[1].alias(f"_score{i}"))
+    scores = F.array(*[F.col(f"_score{i}") for i in range(len(fitted))])
+    return out.select("label", F.posexplode(scores).alias("_setting", "score"))
+
+
 def classifier(model: PipelineModel):
     return model.stages[-1]
 

@@ -3,8 +3,8 @@
 Folds come from a hash of the account key, so they do not depend on
 partitioning, row order or the train/test split.  Fits for different
 settings and folds are submitted from a small thread pool so the cluster
-runs several at once; validation scores of every setting and fold are
-unioned and evaluated by one grouped exact-AUC job.
+runs several at once; every fold is scored in one pass by the models of all
+settings, and one grouped exact-AUC job evaluates the scores.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.plans import metrics
-from riskframe.plans.models import fit, score
+from riskframe.plans.models import fit, score_all
 
 DEFAULT_PARALLELISM = 8
 
@@ -53,16 +53,16 @@ def cross_validate(rows: DataFrame, make: Callable[..., Pipeline], settings: lis
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         models = dict(pool.map(run, tasks))
 
-    # All validation scores of all settings are evaluated by one grouped job.
+    # Each fold is read once and scored by all of its models; one grouped job
+    # evaluates all validation scores.
     scored = None
-    for i in range(len(settings)):
-        for k in range(folds):
-            part = (score(models[(i, k)], rows.where(F.col(fold_col) == k))
-                    .withColumn("_setting", F.lit(i)).withColumn("fold", F.lit(k)))
-            scored = part if scored is None else scored.unionByName(part)
+    for k in range(folds):
+        part = score_all([models[(i, k)] for i in range(len(settings))], rows.where(F.col(fold_col) == k))
+        part = part.withColumn("fold", F.lit(k))
+        scored = part if scored is None else scored.unionByName(part)
     # Score once into a narrow persisted frame, so the ranking stages read it
     # instead of re-running every model.
-    scored = scored.select("_setting", "fold", "label", "score").persist(StorageLevel.MEMORY_AND_DISK)
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         aucs = {(r["_setting"], r["fold"]): r["auc"]
                 for r in metrics.roc_auc(scored, ["_setting", "fold"]).collect()}
