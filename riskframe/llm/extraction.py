@@ -32,8 +32,10 @@ CONSTANT_PAGES = 10
 # Stands for a node where the pages of a host are counted.
 PAGES = -1
 
-# Elements nested deeper hang below the last level.
+# Below this depth only elements that decide what is content become blocks; the
+# texts of the others hang below the nearest block.
 MAX_DEPTH = 100
+DECISIVE = frozenset(("article", "main", "header"))
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([A-Za-z][^\s/>]*)([^>]*)>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -71,21 +73,33 @@ def parse(page: str | None) -> Block:
     """The tree of a page's blocks; inline elements only add to the text."""
     page = page or ""
     root = Block("#root")
-    stack, run, at = [root], [], 0
+    # Every open element with the block that takes its texts.
+    stack, run, at = [("#root", root)], [], 0
+    opened: Counter = Counter()
+    # Kinds of decisive elements open below MAX_DEPTH; a kind inside itself changes nothing.
+    deep: list[tuple[int, str]] = []
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(run)).split()) if run else ""
         if text:
-            stack[-1].children.append(Block("#", text=text))
+            stack[-1][1].children.append(Block("#", text=text))
         run.clear()
 
+    def leave(level: int) -> None:
+        flush()
+        while len(stack) > level:
+            opened[stack.pop()[0]] -= 1
+        while deep and deep[-1][0] >= level:
+            deep.pop()
+
     def close(names: set[str]) -> None:
+        if not any(opened[name] for name in names):
+            return
         for i in range(len(stack) - 1, 0, -1):
-            if stack[i].label in names:
-                flush()
-                del stack[i:]
+            if stack[i][0] in names:
+                leave(i)
                 return
-            if stack[i].label in SCOPES:
+            if stack[i][0] in SCOPES:
                 return
 
     while m := TAG.search(page, at):
@@ -103,20 +117,23 @@ def parse(page: str | None) -> Block:
         elif name not in BLOCKS:
             continue
         elif end:
-            if any(b.label == name for b in stack[1:]):
-                flush()
-                while stack.pop().label != name:
-                    pass
+            if opened[name]:
+                leave(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name))
         else:
             close({"p"} if name not in CLOSES else CLOSES[name])
             flush()
             if name not in VOID:
                 marks = " ".join(filter(None, (x for found in ATTRIBUTE.findall(attributes) for x in found))) if "=" in attributes else ""
                 beside = name in ASIDE or (name not in ("html", "body", "main", "article") and bool(marks and MARKED.search(marks)))
-                block = Block(name, beside)
-                stack[-1].children.append(block)
-                if len(stack) < MAX_DEPTH:
-                    stack.append(block)
+                block = stack[-1][1]
+                kind = "beside" if beside else name
+                if len(stack) < MAX_DEPTH or ((beside or name in DECISIVE) and all(kind != k for _, k in deep)):
+                    block = Block(name, beside)
+                    stack[-1][1].children.append(block)
+                    if len(stack) >= MAX_DEPTH:
+                        deep.append((len(stack), kind))
+                stack.append((name, block))
+                opened[name] += 1
     run.append(page[at:])
     flush()
     return root

@@ -6,7 +6,7 @@ import html
 import re
 from datetime import datetime, timedelta
 
-from riskframe.llm.extraction import extract_main_text
+from riskframe.llm.extraction import extract_main_text, main_text, parse
 from riskframe.llm.jobs import URL_RULES, page_main_text, page_url_verdicts
 from riskframe.llm.revisits import canonical_url, resolve_revisits
 from riskframe.llm.url_rules import judge_urls
@@ -83,6 +83,15 @@ def test_template_is_removed(spark):
     assert extract_main_text(df.limit(0)).count() == 0
 
 
+def test_text_after_deep_part():
+    """Elements far down close in order, and marked ones are left out there too."""
+    deep = "<div>" * 200 + "deep<div class=ad-slot>Buy<div>now</div></div>still" + "</div>" * 200
+    page = f"<div><article><p>before</p>{deep}<p>after</p></article></div><p>outside"
+    assert main_text(parse(page), set()) == "before\ndeep\nstill\nafter"
+    inner = "<div>" * 200 + "<article>story</article>" + "</div>" * 200 + "<p>outside"
+    assert main_text(parse(inner), set()) == "story"
+
+
 START = datetime(2024, 5, 1)
 RECORDS = "record_id string, url string, captured_at timestamp, kind string, headers array<struct<name: string, value: string>>, payload string"
 
