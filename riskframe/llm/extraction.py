@@ -25,7 +25,8 @@ from riskframe.llm.url_rules import split_url
 from riskframe.session import bounded_broadcast, checkpointed
 
 # A text is part of the template if it stands at one place of the reference in
-# this share of the host's pages, and in at least so many.
+# this share of the host's pages, and in at least so many.  Pages with the same
+# content count once, however many URLs they have.
 CONSTANT_SHARE = 0.8
 CONSTANT_PAGES = 10
 
@@ -241,6 +242,11 @@ def main_text(page: Block, template: set[int]) -> str:
     return "\n".join(texts)
 
 
+def content_key(page: Block) -> int:
+    """The same for pages that differ only in markup or beside their content."""
+    return text_key(main_text(page, set()))
+
+
 def reference_pages(pages: DataFrame) -> DataFrame:
     """``host`` and ``tree``, the block tree of one page of each host, chosen by a hash of its content."""
 
@@ -265,18 +271,18 @@ def template_texts(aligned: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts: Counter = Counter()
+            rows = set()
             for host, page, tree in zip(batch["host"], batch["html"], batch["tree"]):
                 if page:
-                    found: list[tuple[Block, int]] = []
-                    align(parse(page), reference(tree), found)
-                    counts[host, PAGES, 0] += 1
-                    counts.update((host, number, text_key(block.text)) for block, number in found)
-            rows = [(*key, n) for key, n in counts.items()]
-            yield pd.DataFrame(rows, columns=["host", "node", "key", "n"])
-
-    counted = (aligned.mapInPandas(run, "host string, node bigint, key bigint, n bigint")
-               .groupBy("host", "node", "key").agg(F.sum("n").alias("n")))
+                    blocks, found = parse(page), []
+                    align(blocks, reference(tree), found)
+                    content = content_key(blocks)
+                    rows.add((host, PAGES, 0, content))
+                    rows.update((host, number, text_key(block.text), content) for block, number in found)
+            yield pd.DataFrame(list(rows), columns=["host", "node", "key", "content"])
+
+    counted = (aligned.mapInPandas(run, "host string, node bigint, key bigint, content bigint").distinct()
+               .groupBy("host", "node", "key").agg(F.count(F.lit(1)).alias("n")))
     # Only the most frequent text of a node can reach CONSTANT_SHARE.
     nodes = counted.groupBy("host", "node").agg(F.max(F.struct("n", "key")).alias("top"))
     pages = F.max(F.when(F.col("node") == PAGES, F.col("top.n")))

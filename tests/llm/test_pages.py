@@ -83,6 +83,18 @@ def test_template_is_removed(spark):
     assert extract_main_text(df.limit(0)).count() == 0
 
 
+def test_copies_are_no_template(spark):
+    """Made-up host where one article stands under most URLs: it stays, the real template goes."""
+    page = "<body><div><p>Example Daily</div><article><h1>{0}</h1><p>Words of {0}</article><div><p>Imprint</div><!-- {1} -->"
+    loose = page.replace("article", "div")
+    rows = [(i, f"http://{host}.example/{i}", html.format("one" if i < 80 else f"other {i}", i))
+            for host, html in (("a", page), ("b", loose)) for i in range(100)]
+    df = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    for r in extract_main_text(df).collect():
+        name = "one" if r["page_id"] < 80 else f"other {r['page_id']}"
+        assert r["text"] == f"{name}\nWords of {name}"
+
+
 def test_text_after_deep_part():
     """Elements far down close in order, and marked ones are left out there too."""
     deep = "<div>" * 200 + "deep<div class=ad-slot>Buy<div>now</div></div>still" + "</div>" * 200
