@@ -1,9 +1,9 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template.  One page of each host is the reference;
-the block trees of all its pages are aligned with it by simple tree matching.
-Aligned blocks whose text is the same on nearly all pages belong to the
-template, the varying ones are content.  Elements whose purpose is marked in
+Pages of one host share a few layouts.  One page of each frequent layout is its
+reference; the block trees of the layout's pages are aligned with it by simple
+tree matching.  Aligned blocks whose text is the same on nearly all of them
+belong to the template, the varying ones are content.  Elements whose purpose is marked in
 the page (menus, footers, adverts, comments, ...) are no content either.
 """
 
@@ -13,7 +13,7 @@ import html
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -25,12 +25,16 @@ from riskframe.llm.url_rules import split_url
 from riskframe.session import bounded_broadcast, checkpointed
 
 # A text is part of the template if it stands at one place of the reference in
-# this share of the host's pages, and in at least so many.  Pages with the same
+# this share of the layout's pages, and in at least so many.  Pages with the same
 # content count once, however many URLs they have.
 CONSTANT_SHARE = 0.8
-CONSTANT_PAGES = 10
+CONSTANT_PAGES = 3
 
-# Stands for a node where the pages of a host are counted.
+# A layout has a reference of its own if it has CONSTANT_PAGES pages and this share of
+# the host's.  The pages of rarer layouts follow the reference most like them.
+LAYOUT_SHARE = 0.05
+
+# Stands for a node where the pages of a layout are counted.
 PAGES = -1
 
 # Below this depth only elements that decide what is content become blocks; the
@@ -52,6 +56,7 @@ ASIDE = frozenset("head nav footer aside form button select option menu dialog s
 CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table article body".split())
+FRAMES = frozenset("address article aside body center details div fieldset footer form header hgroup html main menu nav search section".split())
 
 # Names of classes, ids and roles that mark elements beside the article.
 MARKED = re.compile(
@@ -144,6 +149,27 @@ def skeleton(block: Block) -> list:
     return [block.label, [skeleton(c) for c in block.children]]
 
 
+def layout(block: Block | Node) -> frozenset[int]:
+    """Paths of the elements that frame a page, whatever paragraphs and lists they hold."""
+    paths = set()
+
+    def visit(block: Block | Node, path: int) -> None:
+        for child in block.children:
+            if child.label in FRAMES:
+                below = text_key(f"{path}/{child.label}")
+                paths.add(below)
+                visit(child, below)
+            else:
+                visit(child, path)
+
+    visit(block, 0)
+    return frozenset(paths)
+
+
+def layout_key(paths: frozenset[int]) -> int:
+    return text_key(",".join(map(str, sorted(paths))))
+
+
 class Node:
     """A node of a reference tree, numbered in page order."""
 
@@ -159,6 +185,27 @@ def reference(tree: str) -> Node:
     return Node(json.loads(tree), iter(range(1 << 60)))
 
 
+@lru_cache(maxsize=1024)
+def reference_layout(tree: str) -> frozenset[int]:
+    return layout(reference(tree))
+
+
+def nearest(page: Block, references: Iterable) -> tuple[int, str, bool]:
+    """Layout and tree of the reference for a page, and whether the page has just that layout."""
+    paths = layout(page)
+    own = layout_key(paths)
+    for r in references:
+        if r["layout"] == own:
+            return own, r["tree"], True
+
+    def likeness(r) -> tuple[float, int]:
+        theirs = reference_layout(r["tree"])
+        return len(paths & theirs) / (len(paths | theirs) or 1), r["layout"]
+
+    best = max(references, key=likeness)
+    return best["layout"], best["tree"], False
+
+
 def align(block: Block, node: Node, found: list[tuple[Block, int]]) -> int:
     """Simple tree matching: the largest order-preserving match of equal labels.
 
@@ -248,48 +295,69 @@ def content_key(page: Block) -> int:
 
 
 def reference_pages(pages: DataFrame) -> DataFrame:
-    """``host`` and ``tree``, the block tree of one page of each host, chosen by a hash of its content."""
+    """``host`` and ``references``, an array of (layout, tree) with one page's block tree for each frequent layout.
+
+    Hosts with fewer than CONSTANT_PAGES different pages have no template to learn and are left out.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        least: dict[str, tuple[int, str]] = {}
+        least: dict[tuple[str, int], int] = {}
         for batch in batches:
+            rows = {}
             for host, page in zip(batch["host"], batch["html"]):
-                if page and (found := (text_key(page), page)) < least.get(host, (1 << 64, "")):
-                    least[host] = found
-        for host, (order, page) in least.items():
-            yield pd.DataFrame({"host": [host], "order": [order], "tree": [json.dumps(skeleton(parse(page)))]})
-
-    return (pages.select("host", "html").mapInPandas(run, "host string, order bigint, tree string")
-            .groupBy("host").agg(F.min_by("tree", "order").alias("tree")))
+                if page:
+                    blocks = parse(page)
+                    key, content = layout_key(layout(blocks)), content_key(blocks)
+                    # Only the page with the smallest key can become the reference.
+                    if content < least.get((host, key), 1 << 64):
+                        least[host, key] = content
+                        rows[host, key, content] = json.dumps(skeleton(blocks))
+                    rows.setdefault((host, key, content), None)
+            yield pd.DataFrame([(*key, tree) for key, tree in rows.items()], columns=["host", "layout", "content", "tree"])
+
+    found = pages.select("host", "html").mapInPandas(run, "host string, layout bigint, content bigint, tree string")
+    layouts = checkpointed(
+        found.groupBy("host", "layout", "content").agg(F.max("tree").alias("tree"))
+        .groupBy("host", "layout").agg(F.count(F.lit(1)).alias("n"), F.min_by("tree", "content").alias("tree")))
+    hosts = layouts.groupBy("host").agg(F.sum("n").alias("pages"), F.max(F.struct("n", "layout")).alias("top"))
+    frequent = (F.col("n") >= CONSTANT_PAGES) & (F.col("n") >= LAYOUT_SHARE * F.col("pages"))
+    return (layouts.join(hosts.filter(F.col("pages") >= CONSTANT_PAGES), "host")
+            .filter(frequent | (F.col("layout") == F.col("top.layout")))
+            .groupBy("host").agg(F.sort_array(F.collect_list(F.struct("layout", "tree"))).alias("references")))
 
 
 def template_texts(aligned: DataFrame) -> DataFrame:
-    """``host`` and ``constants``, an array of (node, key, n) of texts that belong to the template.
+    """``host`` and ``constants``, an array of (layout, node, key) of texts that belong to the template.
 
-    ``aligned`` holds ``host``, ``html`` and ``tree``.
+    ``aligned`` holds ``host``, ``html`` and ``references``.  The pages that have a
+    layout and those that only follow it are judged apart, and what is constant
+    in either is part of its template.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = set()
-            for host, page, tree in zip(batch["host"], batch["html"], batch["tree"]):
+            for host, page, references in zip(batch["host"], batch["html"], batch["references"]):
                 if page:
                     blocks, found = parse(page), []
+                    key, tree, own = nearest(blocks, references)
                     align(blocks, reference(tree), found)
                     content = content_key(blocks)
-                    rows.add((host, PAGES, 0, content))
-                    rows.update((host, number, text_key(block.text), content) for block, number in found)
-            yield pd.DataFrame(list(rows), columns=["host", "node", "key", "content"])
-
-    counted = (aligned.mapInPandas(run, "host string, node bigint, key bigint, content bigint").distinct()
-               .groupBy("host", "node", "key").agg(F.count(F.lit(1)).alias("n")))
+                    rows.add((host, key, own, PAGES, 0, content))
+                    rows.update((host, key, own, number, text_key(block.text), content) for block, number in found)
+            yield pd.DataFrame(list(rows), columns=["host", "layout", "own", "node", "key", "content"])
+
+    group = ["host", "layout", "own"]
+    counted = (aligned.mapInPandas(run, "host string, layout bigint, own boolean, node bigint, key bigint, content bigint").distinct()
+               .groupBy(*group, "node", "key").agg(F.count(F.lit(1)).alias("n"))
+               .filter(F.col("n") >= CONSTANT_PAGES))
     # Only the most frequent text of a node can reach CONSTANT_SHARE.
-    nodes = counted.groupBy("host", "node").agg(F.max(F.struct("n", "key")).alias("top"))
+    nodes = counted.groupBy(*group, "node").agg(F.max(F.struct("n", "key")).alias("top"))
     pages = F.max(F.when(F.col("node") == PAGES, F.col("top.n")))
-    texts = F.collect_list(F.when((F.col("node") != PAGES) & (F.col("top.n") >= CONSTANT_PAGES),
-                                  F.struct("node", F.col("top.key").alias("key"), F.col("top.n").alias("n"))))
-    return (nodes.groupBy("host").agg(pages.alias("pages"), texts.alias("texts"))
-            .select("host", F.filter("texts", lambda t: t["n"] >= CONSTANT_SHARE * F.col("pages")).alias("constants")))
+    texts = F.collect_list(F.when(F.col("node") != PAGES, F.struct("layout", "node", F.col("top.key").alias("key"), F.col("top.n").alias("n"))))
+    return (nodes.groupBy(*group).agg(pages.alias("pages"), texts.alias("texts"))
+            .select("host", F.filter("texts", lambda t: t["n"] >= CONSTANT_SHARE * F.col("pages")).alias("texts"))
+            .groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("constants")))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -298,27 +366,28 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Reads ``page_id``, ``url`` and ``html``; other columns are ignored.  Character
     references are decoded, white space inside a block becomes one blank and
     blocks are joined by a line break.  NULL and empty pages give an empty text.
-    Pages without a host share one template; repeated rows stay; an empty table
+    Pages without a host are treated as one host's; repeated rows stay; an empty table
     gives no rows.
     """
     hosted = pages.select("page_id", "url", split_url(F.col("url"))[0].alias("host"), "html")
-    trees = checkpointed(reference_pages(hosted))
+    references = checkpointed(reference_pages(hosted))
     # Both tables have one row per host.
-    first = hosted.join(bounded_broadcast(trees), "host").select("host", "html", "tree")
-    wrappers = checkpointed(trees.join(template_texts(first), "host", "left"))
+    first = hosted.join(bounded_broadcast(references), "host").select("host", "html", "references")
+    wrappers = checkpointed(references.join(template_texts(first).filter(F.size("constants") > 0), "host"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = []
-            for page, tree, constants in zip(batch["html"], batch["tree"], batch["constants"]):
+            for page, references, constants in zip(batch["html"], batch["references"], batch["constants"]):
                 blocks, found = parse(page), []
-                if constants is not None and len(constants):
-                    known = {(c["node"], c["key"]) for c in constants}
+                if constants is not None:
+                    key, tree, _ = nearest(blocks, references)
+                    known = {(c["node"], c["key"]) for c in constants if c["layout"] == key}
                     align(blocks, reference(tree), found)
                     found = [b for b, number in found if (number, text_key(b.text)) in known]
                 texts.append(main_text(blocks, set(map(id, found))))
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return (hosted.join(bounded_broadcast(wrappers), "host", "left").select("page_id", "url", "html", "tree", "constants")
+    return (hosted.join(bounded_broadcast(wrappers), "host", "left").select("page_id", "url", "html", "references", "constants")
             .mapInPandas(run, f"page_id {kind}, url string, text string"))

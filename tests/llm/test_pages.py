@@ -95,6 +95,17 @@ def test_copies_are_no_template(spark):
         assert r["text"] == f"{name}\nWords of {name}"
 
 
+def test_every_layout_has_its_template(spark):
+    """Made-up hosts: two layouts of half the pages each beside error pages, and one host of four pages."""
+    layouts = ["<body><div><p>Example Daily</div><div><section><p>Story {0}</section></div>",
+               "<body><section><p>Story {0}</section><section><div><p>Example Weekly</div></section>"]
+    rows = [(i, f"http://news.example/{i}", layouts[i % 2].format(i)) for i in range(40)]
+    rows += [(i, f"http://news.example/{i}", f"<p>Story {i}") for i in range(40, 44)]
+    rows += [(i, f"http://small.example/{i}", layouts[0].format(i)) for i in range(44, 48)]
+    df = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    assert {r["page_id"]: r["text"] for r in extract_main_text(df).collect()} == {i: f"Story {i}" for i in range(48)}
+
+
 def test_text_after_deep_part():
     """Elements far down close in order, and marked ones are left out there too."""
     deep = "<div>" * 200 + "deep<div class=ad-slot>Buy<div>now</div></div>still" + "</div>" * 200
