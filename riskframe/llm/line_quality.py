@@ -3,9 +3,8 @@
 Lines are compared after lower-casing, with digits and white space levelled.  A
 line that stands in more than a set number of a host's documents is
 boilerplate; documents that keep too little besides boilerplate are rejected.
-Copies of one document count about once, so a text is not taken for boilerplate
-because it was crawled often: documents are told apart by a signature of what
-stands beside the line.
+Documents with equal texts count once, so a text is not taken for boilerplate
+because it was crawled often.
 """
 
 from __future__ import annotations
@@ -27,16 +26,13 @@ WINDOW = 3
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\r\x0b\x0c"
 
-# A line is boilerplate beyond this many documents of a host, or this share of
-# them if that is more.
+# A line is boilerplate beyond this many different documents of a host.
 LINE_DOCUMENTS = 20
-LINE_SHARE = 0.01
 
 # A document is depleted if fewer words than this share are left.
 KEPT_SHARE = 0.3
 
 DIGITS = re.compile(rb"[0-9]+")
-STOPS = re.compile(rb"[.,;:!?]+")
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -67,22 +63,8 @@ def line_key(line: bytes) -> int:
     return xxhash.xxh64_intdigest(DIGITS.sub(b"0", b" ".join(line.lower().split())))
 
 
-def signatures(lines: list[bytes]) -> np.ndarray:
-    """For each line, the smallest hash of a phrase in the document's other lines.
-
-    Slightly edited copies mostly keep that phrase.  0 for an only line.
-    """
-    least = np.array([min(map(xxhash.xxh64_intdigest, STOPS.split(line))) for line in lines], np.uint64)
-    if len(least) < 2:
-        return np.zeros(len(least), np.int64)
-    first, second = np.argsort(least, kind="stable")[:2]
-    beside = np.full(len(least), least[first])
-    beside[first] = least[second]
-    return beside.view(np.int64)
-
-
 def describe(text: str | None) -> tuple:
-    """Counts of one text, and the key and words of each of its lines with a word."""
+    """Counts and hash of one text, and the key, words and place of each of its lines with a word."""
     text = text or ""
     raw = text.encode("utf-8", "surrogatepass")
     words = raw.split()
@@ -95,26 +77,26 @@ def describe(text: str | None) -> tuple:
             sizes.append(n)
             places.append(place)
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)), repeated,
-            repeated_words(words), np.array([*map(line_key, lines)], np.uint64).view(np.int64),
-            signatures(lines), sizes, places)
+            repeated_words(words), xxhash.xxh64_intdigest(raw) - (1 << 63),
+            np.array([*map(line_key, lines)], np.uint64).view(np.int64), sizes, places)
 
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source``, the counts of each text and its lines' keys, words and places."""
+    """``doc_id``, ``source``, the counts and hash of each text and its lines' keys, words and places."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [describe(text) for text in batch["text"]]
-            found = pd.DataFrame(rows, columns=[*COUNTS, "keys", "beside", "sizes", "places"])
+            found = pd.DataFrame(rows, columns=[*COUNTS, "content", "keys", "sizes", "places"])
             yield pd.concat([batch[["doc_id", "source"]].reset_index(drop=True), found], axis=1)
 
     kinds = {f.name: f.dataType.simpleString() for f in docs.select("doc_id", "source").schema}
     return docs.select("doc_id", "source", "text").mapInPandas(
-        run, f"doc_id {kinds['doc_id']}, source {kinds['source']}, " + ", ".join(f"{c} bigint" for c in COUNTS)
-        + ", keys array<bigint>, beside array<bigint>, sizes array<int>, places array<int>")
+        run, f"doc_id {kinds['doc_id']}, source {kinds['source']}, " + ", ".join(f"{c} bigint" for c in [*COUNTS, "content"])
+        + ", keys array<bigint>, sizes array<int>, places array<int>")
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
@@ -125,17 +107,15 @@ def quality_report(docs: DataFrame) -> DataFrame:
     than MAX_REPEATED_PERCENT per cent of them in repeated windows),
     ``boilerplate`` (places of lines to remove, from 0), ``n_left`` (words in the
     other lines) and ``kept``.  A NULL text counts as empty and fails; a NULL
-    source is a host of its own.  Repeated rows are judged one by one and
+    source is a host of its own.  Rows with equal texts are judged one by one and
     count as one document for line frequencies.  An empty table gives no rows.
     """
     host = F.coalesce(F.concat(F.lit("host:"), F.col("source")), F.lit("no host"))
     row = F.monotonically_increasing_id()
     facts = checkpointed(text_statistics(docs).withColumn("host", host).withColumn("row", row))
-    lines = facts.select("host", F.inline(F.arrays_zip("keys", "beside")))
-    documents = facts.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
-    spread = (lines.distinct().groupBy("host", F.col("keys").alias("key")).agg(F.count(F.lit(1)).alias("n")))
-    common = (spread.filter(F.col("n") > LINE_DOCUMENTS).join(documents, "host")
-              .filter(F.col("n") > LINE_SHARE * F.col("documents")).select("host", "key"))
+    lines = facts.select("host", "content", F.explode("keys").alias("key")).distinct()
+    common = (lines.groupBy("host", "key").agg(F.count(F.lit(1)).alias("n"))
+              .filter(F.col("n") > LINE_DOCUMENTS).select("host", "key"))
     placed = facts.select("row", "host", F.explode(F.arrays_zip("keys", "sizes", "places")).alias("line")).select(
         "row", "host", F.col("line.keys").alias("key"), F.col("line.sizes").alias("size"), F.col("line.places").alias("place"))
     removed = placed.join(bounded_broadcast(checkpointed(common)), ["host", "key"]).groupBy("row").agg(

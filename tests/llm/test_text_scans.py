@@ -101,6 +101,16 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert cleaned[0] == own[0] and len(cleaned) == 140
 
 
+def test_documents_that_share_many_lines(spark):
+    """Made-up licence of eight lines with one own line each, among many copies of another text."""
+    licence = "\n".join(prose(900 + i, 10).replace("\n", " ") for i in range(8))
+    own = [f"{licence}\n" + prose(2000 + i, 10).replace("\n", " ") for i in range(100)]
+    df = documents(spark, own + [prose(1, 80)] * 12_000).drop("source").selectExpr("*", "'one' AS source")
+    rows = {r["doc_id"]: r for r in quality_report(df).collect()}
+    assert all(rows[i]["boilerplate"] == [*range(8)] and not rows[i]["kept"] for i in range(100))
+    assert all(rows[100 + i]["kept"] for i in range(12_000))
+
+
 def test_held_out_languages(spark, medium_dir):
     known = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{medium_dir}/documents.parquet").collect()}
     held = [r for r in document_languages(spark, medium_dir).collect() if r["held_out"] and known[r["doc_id"]]]
