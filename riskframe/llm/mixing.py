@@ -10,13 +10,18 @@ number of documents with a join.
 
 from __future__ import annotations
 
+import heapq
+import math
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.common import numbered_within
-from riskframe.session import checkpointed
+from riskframe.session import bounded_broadcast, checkpointed
 
-# Blocks in one period: target weights are rounded to multiples of 1/PERIOD.
+# Least number of blocks in one period: target weights are rounded to multiples of
+# 1/PERIOD or finer.
 PERIOD = 512
 BLOCK_DOCUMENTS = 16
 # Shares are raised to this power, so that large sources give way to small ones.
@@ -29,22 +34,25 @@ def block_quotas(counts: DataFrame, weights: dict[str, float] | None = None,
     """Blocks per period of each stream, from ``stream``, ``source`` and ``n``.
 
     The target weight of a source is the one in ``weights`` (0 if it has none
-    there) or, without ``weights``, n ** temper.  Sources due less than one block
-    per period are pooled into one stream, so there are never more streams
-    than blocks.  Quotas are rounded by largest remainder; they sum to
-    ``period`` unless every stream's minimum of one block needs more.
+    there) or, without ``weights``, n ** temper.  The period grows until the source
+    with the smallest weight is due one block, though not beyond one block per
+    document.  Sources of weight 0 are pooled into one stream.  Quotas are rounded
+    by largest remainder; they sum to the period unless every stream's minimum of
+    one block needs more.
     """
     if weights is None:
         weight = F.pow(F.col("n"), F.lit(temper))
     else:
         listed = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
         weight = F.coalesce(F.element_at(listed, F.col("source")).cast("double"), F.lit(0.0))
-    total = counts.agg(F.sum(weight)).first()[0] or 1.0
+    total, smallest, documents = counts.agg(F.sum(weight), F.min(F.when(weight > 0, weight)), F.sum("n")).first()
+    total = total or 1.0
+    if smallest:
+        period = max(period, min(math.ceil(total / smallest), documents))
     share = weight * F.lit(period / total)
-    streams = (counts.select(F.when(share >= 1, F.col("stream")).otherwise(F.lit(POOLED)).alias("stream"),
+    streams = (counts.select(F.when(weight > 0, F.col("stream")).otherwise(F.lit(POOLED)).alias("stream"),
                              share.alias("share"))
                .groupBy("stream").agg(F.sum("share").alias("share")))
-    # One row holds all streams: there are at most ``period`` + 1 of them.
     least = F.greatest(F.lit(1), F.floor("share")).cast("int")
     packed = streams.agg(F.array_sort(F.collect_list(
         F.struct((F.floor("share") - F.col("share")).alias("short"), "stream", least.alias("whole")))).alias("all"))
@@ -61,30 +69,28 @@ def schedule(quotas: DataFrame) -> DataFrame:
     ``stream``, ``turn`` (which of the stream's blocks) and ``step`` (when),
     one row per block of the period.
     """
-    packed = quotas.agg(F.sort_array(F.collect_list(F.struct("stream", "quota"))).alias("streams"))
-    packed = packed.withColumn("period", F.expr("aggregate(streams, 0L, (a, x) -> a + x.quota)"))
-    # used: blocks given to each stream so far.  A stream may take its next
-    # block if used * period <= step * quota; the block is due at
-    # ceil((used + 1) * period / quota).
-    plan = F.expr("""
-        aggregate(
-          sequence(0L, period - 1),
-          named_struct('used', transform(streams, s -> 0L), 'taken', cast(array() AS array<int>)),
-          (state, step) -> transform(
-            array(array_min(filter(
-              transform(streams, (s, i) -> named_struct(
-                'due', CASE WHEN floor(state.used[i] * period / s.quota) <= step
-                            THEN cast(ceil((state.used[i] + 1) * period / s.quota) AS bigint) END,
-                'i', i)),
-              x -> x.due IS NOT NULL)).i),
-            pick -> named_struct(
-              'used', transform(state.used, (u, i) -> u + IF(i = pick, 1L, 0L)),
-              'taken', array_append(state.taken, pick)))[0],
-          state -> state.taken)""")
-    steps = (packed.filter("size(streams) > 0").select("streams", F.posexplode(plan).alias("step", "i"))
-             .select(F.expr("streams[i].stream").alias("stream"), "step"))
-    turns = steps.groupBy("stream").agg(F.sort_array(F.collect_list("step")).alias("steps"))
-    return turns.select("stream", F.size("steps").alias("quota"), F.posexplode("steps").alias("turn", "step"))
+    streams = sorted((r["stream"], r["quota"]) for r in quotas.select("stream", "quota").collect())
+    period = sum(quota for _, quota in streams)
+    # Next block of each stream by release time, and the released ones by deadline.
+    coming = [(0, i) for i in range(len(streams))]
+    ready: list[tuple[int, int]] = []
+    used = [0] * len(streams)
+    taken, turns = [], []
+    for step in range(period):
+        while coming and coming[0][0] <= step:
+            i = heapq.heappop(coming)[1]
+            heapq.heappush(ready, (-(-(used[i] + 1) * period // streams[i][1]), i))
+        i = heapq.heappop(ready)[1]
+        taken.append(i)
+        turns.append(used[i])
+        used[i] += 1
+        if used[i] < streams[i][1]:
+            heapq.heappush(coming, (used[i] * period // streams[i][1], i))
+    return quotas.sparkSession.createDataFrame(pa.table({
+        "stream": pa.array([streams[i][0] for i in taken], pa.string()),
+        "quota": pa.array([streams[i][1] for i in taken], pa.int32()),
+        "turn": pa.array(turns, pa.int32()),
+        "step": pa.array(range(period), pa.int64())}))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None,
@@ -106,18 +112,17 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None,
     plan = checkpointed(schedule(block_quotas(counts, weights)))
     period = plan.count()
     quotas = plan.select("stream", "quota").distinct()
-    # The plan has one row per block of a period, so both tables are small.
-    streams = (keyed.join(F.broadcast(quotas), "stream", "left")
+    streams = (keyed.join(bounded_broadcast(quotas), "stream", "left")
                .withColumn("stream", F.when(F.col("quota").isNull(), F.lit(POOLED)).otherwise(F.col("stream")))
                .drop("quota"))
     ranked = checkpointed(numbered_within(streams, "stream", "doc_id", "rank"))
 
     def scheduled(rows: DataFrame) -> DataFrame:
         number = F.floor(F.col("rank") / block)
-        return (rows.join(F.broadcast(quotas), "stream")
+        return (rows.join(bounded_broadcast(quotas), "stream")
                 .withColumn("turn", (number % F.col("quota")).cast("int"))
                 .withColumn("cycle", F.floor(number / F.col("quota")))
-                .join(F.broadcast(plan.select("stream", "turn", "step")), ["stream", "turn"])
+                .join(bounded_broadcast(plan.select("stream", "turn", "step")), ["stream", "turn"])
                 .withColumn("slot", F.col("cycle") * F.lit(period) + F.col("step")))
 
     # The first block that a stream cannot fill ends the balanced part.

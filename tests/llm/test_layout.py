@@ -104,3 +104,10 @@ def test_odd_sources(spark):
     assert mix_sources(docs).count() == len(odd_texts())
     many = spark.range(2_000).selectExpr("id AS doc_id", "concat('s', id) AS source")
     assert mix_sources(many).select("position").distinct().count() == 2_000
+
+
+def test_many_small_sources(spark):
+    """More sources than PERIOD: each keeps its weight beside a large one."""
+    docs = spark.range(16_000).selectExpr("id AS doc_id", "IF(id < 6400, 'large', concat('s', id % 600)) AS source")
+    shares = {f"source:s{i}": 1 / 620 for i in range(600)} | {"source:large": 20 / 620}
+    assert check_mixture(mix_sources(docs).collect(), shares) >= 620 * BLOCK_DOCUMENTS
