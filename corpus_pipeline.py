@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.llm.common import numbered_within
 from riskframe.llm.decontamination import contamination
 from riskframe.llm.language import UNKNOWN, identify_languages, learn_filters
 from riskframe.llm.mixing import mix_sources
@@ -55,10 +56,15 @@ def order_by_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents with ``shard`` and ``slot``.  Rows that repeat an id share a place."""
-    places = (shard_documents(docs).groupBy("doc_id").agg(F.min(F.struct("shard", "slot")).alias("_place"))
-              .select(F.col("doc_id").alias("_id"), "_place"))
-    return docs.join(places, F.col("doc_id").eqNullSafe(F.col("_id"))).select(*docs.columns, "_place.shard", "_place.slot")
+    """The documents with ``shard`` and ``slot``.  Rows that repeat an id share a place.
+
+    Slots follow the mixed order, so reading any shard slot by slot mixes the sources at their weights.
+    """
+    shards = shard_documents(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min("shard").alias("shard"))
+    order = mix_sources(docs).groupBy("doc_id").agg(F.min("position").alias("_position"))
+    placed = checkpointed(shards.join(order, F.col("doc_id").eqNullSafe(F.col("_id"))).select("_id", "shard", "_position"))
+    places = numbered_within(placed, "shard", "_id", "slot", order="_position")
+    return docs.join(places, F.col("doc_id").eqNullSafe(F.col("_id"))).select(*docs.columns, places["shard"], places["slot"])
 
 
 STAGES = [

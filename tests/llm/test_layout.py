@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 
+from corpus_pipeline import assign_shards
 from riskframe.llm.jobs import document_shards, source_mixture
 from riskframe.llm.mixing import BLOCK_DOCUMENTS, PERIOD, mix_sources, schedule
 from riskframe.llm.sharding import shard_documents
@@ -111,3 +112,14 @@ def test_many_small_sources(spark):
     docs = spark.range(16_000).selectExpr("id AS doc_id", "IF(id < 6400, 'large', concat('s', id % 600)) AS source")
     shares = {f"source:s{i}": 1 / 620 for i in range(600)} | {"source:large": 20 / 620}
     assert check_mixture(mix_sources(docs).collect(), shares) >= 620 * BLOCK_DOCUMENTS
+
+
+def test_slots_follow_the_mixture(spark):
+    docs = spark.range(4_000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "IF(id < 3600, 'large', 'small') AS source")
+    position = {r["doc_id"]: r["position"] for r in mix_sources(docs).collect()}
+    rows = assign_shards(spark, docs, "").collect()
+    check_shards(rows)
+    shards = defaultdict(list)
+    for r in sorted(rows, key=lambda r: r["slot"]):
+        shards[r["shard"]].append(position[r["doc_id"]])
+    assert all(found == sorted(found) for found in shards.values())
