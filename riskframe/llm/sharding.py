@@ -19,8 +19,8 @@ from riskframe.session import checkpointed
 SHARDS = 16
 ROUNDS = 12
 
-# A group's members are dealt into this many cells by id.  Cells move on their
-# own only if the group is too large for a quarter of a shard.
+# A group's members are dealt into this many cells by id.  A group moves as a whole
+# and is cut between cells only if no shard can hold it.
 CELLS = 64
 
 
@@ -52,45 +52,55 @@ def _pick(values: list[int], position: Column) -> Column:
 def propagate(units: DataFrame, capacity: list[int], rounds: int = ROUNDS) -> tuple[DataFrame, list[int]]:
     """Settle linked units on shards.
 
-    ``units`` has ``group``, ``piece``, ``weight`` and ``shard``, the shard that
-    most of the group's members started on.  In each round every unsettled unit
-    asks for the shard where most of its settled neighbours are or, without
-    any, for ``shard``; refused units ask elsewhere in proportion to the free
-    room.  Requests are granted largest first while they fit.  They are summed
-    in cells of (shard, size class, hash bucket), so the running totals span a
-    table of bounded size.  Returns the settled units and the room left; units
-    that fit nowhere whole are left out.
+    ``units`` has ``group``, ``piece``, ``parts`` (1 if the group is whole), ``weight``,
+    ``wish``, the shard that most of the group's members started on, and ``shard``
+    if the unit is settled.  In each round every unsettled unit asks for the
+    shard where most of its settled neighbours are or, without any, for
+    ``wish``; refused units ask elsewhere, mostly in proportion to the free room.
+    Settled pieces ask to join the larger part of their group.  Requests are
+    granted largest first while they fit.  They are summed in cells of (shard,
+    size class, hash bucket), so the running totals span a table of bounded
+    size.  Returns all units and the room left; ``shard`` stays NULL for units that
+    fit nowhere whole.
     """
-    shards = len(capacity)
-    room = list(capacity)
-    state = checkpointed(units.select("group", "piece", "weight", F.col("shard").alias("wish"),
-                                      F.lit(None).cast("int").alias("shard")))
+    columns = ["group", "piece", "parts", "weight", "wish", "shard"]
+
+    def room_left(state: DataFrame) -> list[int]:
+        load = {r["shard"]: r["w"] for r in state.groupBy("shard").agg(F.sum("weight").alias("w")).collect()}
+        return [c - load.get(s, 0) for s, c in enumerate(capacity)]
+
+    state = checkpointed(units.select(*columns))
+    room = room_left(state)
     for turn in range(rounds):
-        waiting = state.filter(F.col("shard").isNull())
-        if waiting.isEmpty() or not any(room):
-            break
-        settled = (state.filter(F.col("shard").isNotNull())
-                   .groupBy("group", "shard").agg(F.sum("weight").alias("w"))
-                   .groupBy("group").agg(F.max_by("shard", F.struct("w", -F.col("shard"))).alias("near")))
+        near = (state.filter(F.col("shard").isNotNull() & (F.col("parts") > 1))
+                .groupBy("group", "shard").agg(F.sum("weight").alias("w"))
+                .groupBy("group").agg(F.max_by("shard", F.struct("w", -F.col("shard"))).alias("near")))
         free = F.array(*[F.lit(r) for r in room])
-        draw = F.pmod(F.xxhash64(F.lit(turn), F.col("group"), F.col("piece")), F.lit(sum(room)))
-        fits = lambda c: F.when(F.element_at(free, c + 1) >= F.col("weight"), c)
+        fits = lambda c: F.when(F.get(free, c) >= F.col("weight"), c)
+        draw = F.xxhash64(F.lit(turn), F.col("group"), F.col("piece"))
+        fitting = F.filter(F.array(*[F.lit(s) for s in range(len(room))]), lambda s: F.get(free, s) >= F.col("weight"))
+        elsewhere = F.coalesce(fits(_pick(room, F.pmod(draw, F.lit(max(1, sum(room)))))),
+                               F.get(fitting, F.pmod(draw, F.greatest(F.lit(1), F.size(fitting))).cast("int")))
         first = fits(F.col("wish")) if turn == 0 else F.lit(None).cast("int")
-        asked = (waiting.join(settled, "group", "left")
-                 .withColumn("ask", F.coalesce(fits(F.col("near")), first, _pick(room, draw)))
-                 .withColumn("class", F.floor(F.log2("weight")).cast("int"))
-                 .withColumn("bucket", F.pmod(F.xxhash64("group", "piece"), F.lit(256)).cast("int")))
+        ask = F.when(F.col("shard").isNull(), F.coalesce(fits(F.col("near")), first, elsewhere)).when(
+            F.col("near") != F.col("shard"), fits(F.col("near")))
+        waiting = F.col("shard").isNull() | (F.col("parts") > 1)
+        asked = checkpointed(
+            state.filter(waiting).join(near, "group", "left").withColumn("ask", ask)
+            .withColumn("class", F.floor(F.log2("weight")).cast("int"))
+            .withColumn("bucket", F.pmod(F.xxhash64("group", "piece"), F.lit(256)).cast("int")))
+        if asked.filter("ask IS NOT NULL").isEmpty():
+            break
         order = Window.partitionBy("ask").orderBy(F.desc("class"), "bucket")
-        granted = (asked.groupBy("ask", "class", "bucket").agg(F.sum("weight").alias("w"))
+        granted = (asked.filter("ask IS NOT NULL").groupBy("ask", "class", "bucket").agg(F.sum("weight").alias("w"))
                    .withColumn("total", F.sum("w").over(order))
-                   .filter(F.col("total") <= F.element_at(free, F.col("ask") + 1))
+                   .filter(F.col("total") <= F.get(free, F.col("ask")))
                    .select("ask", "class", "bucket", F.lit(True).alias("ok")))
         moved = (asked.join(F.broadcast(granted), ["ask", "class", "bucket"], "left")
-                 .select("group", "piece", "weight", "wish", F.when(F.col("ok"), F.col("ask")).alias("shard")))
-        state = checkpointed(state.filter(F.col("shard").isNotNull()).unionByName(moved))
-        load = {r["shard"]: r["w"] for r in state.groupBy("shard").agg(F.sum("weight").alias("w")).collect()}
-        room = [capacity[s] - load.get(s, 0) for s in range(shards)]
-    return state.filter(F.col("shard").isNotNull()), room
+                 .withColumn("shard", F.when(F.col("ok"), F.col("ask")).otherwise(F.col("shard"))).select(*columns))
+        state = checkpointed(state.filter(~waiting).unionByName(moved))
+        room = room_left(state)
+    return state, room
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -98,8 +108,8 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     Reads ``doc_id`` and ``text``; other columns are ignored.  Shard counts
     differ by one at most; slots count from 0 without gaps.  Equal texts share
-    a shard unless their group is larger than a quarter of one, when it is dealt
-    in pieces that are placed next to each other where there is room.  Repeated
+    a shard unless no shard has room for all of them, when they are dealt in as few
+    pieces as fit.  Repeated
     rows are placed one by one; an empty table gives an empty result.
     """
     facts = checkpointed(document_facts(docs))
@@ -107,16 +117,22 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     capacity = [total // shards + (s < total % shards) for s in range(shards)]
     start = F.pmod(F.xxhash64(F.lit("start"), F.col("cell"), F.col("group")), F.lit(shards)).cast("int")
     cells = facts.groupBy("group", "cell").agg(F.count(F.lit(1)).alias("n")).withColumn("start", start)
-    groups = cells.groupBy("group").agg(F.sum("n").alias("members")).filter("members > 1")
-    quarter = max(1, total // (4 * shards))
-    linked = checkpointed(
-        cells.join(groups, "group")
-        .withColumn("piece", F.col("cell") % F.least(F.lit(CELLS), F.ceil(F.col("members") / quarter)).cast("int")))
-    votes = linked.groupBy("group", "piece", "start").agg(F.sum("n").alias("n"))
-    units = votes.groupBy("group", "piece").agg(
-        F.sum("n").alias("weight"), F.max_by("start", F.struct("n", -F.col("start"))).alias("shard"))
-    settled, room = propagate(units, capacity)
-    layout = linked.join(settled.select("group", "piece", "shard"), ["group", "piece"]).select("group", "cell", "shard")
+    groups = (cells.groupBy("group", "start").agg(F.sum("n").alias("n")).groupBy("group").agg(
+        F.sum("n").alias("members"), F.max_by("start", F.struct("n", -F.col("start"))).alias("wish")).filter("members > 1"))
+    parts = F.least(F.lit(CELLS), F.ceil(F.col("members") / max(1, *capacity))).cast("int")
+    linked = cells.join(groups, "group").select(
+        "group", "cell", "n", "wish", parts.alias("parts"), F.lit(None).cast("int").alias("shard"))
+    while True:
+        linked = checkpointed(linked.withColumn("piece", F.col("cell") % F.col("parts")))
+        units = linked.groupBy("group", "piece", "parts").agg(
+            F.sum("n").alias("weight"), F.first("wish").alias("wish"), F.first("shard").alias("shard"))
+        units, room = propagate(units, capacity)
+        linked = checkpointed(linked.drop("shard").join(units.select("group", "piece", "shard"), ["group", "piece"]))
+        if linked.filter(F.col("shard").isNull() & (F.col("parts") < CELLS)).isEmpty():
+            break
+        # Halve the pieces that fit nowhere.
+        linked = linked.withColumn("parts", F.when(F.col("shard").isNull(), 2 * F.col("parts")).otherwise(F.col("parts")))
+    layout = linked.select("group", "cell", "shard")
     placed = facts.join(layout, ["group", "cell"], "left").select(
         "doc_id", "size", "text_crc32", "group", "shard")
     filling = numbered_within(placed.filter("shard IS NULL").withColumn("all", F.lit(0)), "all", "doc_id", "position")

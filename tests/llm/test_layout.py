@@ -47,6 +47,14 @@ def test_large_groups(spark):
     assert sum(len(where[f"group {i}"]) for i in range(12)) <= 30
 
 
+def test_groups_that_fit_stay_whole(spark):
+    """Twelve texts fill over half a shard each; every one finds a shard that holds all its copies."""
+    texts = [f"group {i % 12}" for i in range(480)] + [f"lone {i}" for i in range(720)]
+    rows = shard_documents(documents(spark, texts)).collect()
+    check_shards(rows)
+    assert len({(texts[r["doc_id"]], r["shard"]) for r in rows if r["doc_id"] < 480}) == 12
+
+
 def test_few_and_repeated_rows(spark):
     docs = documents(spark, ["a", "a", None])
     assert shard_documents(docs.limit(0)).count() == 0
