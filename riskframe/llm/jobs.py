@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of tables: ``job(spark, tables_dir) -> DataFrame``.
 
-They apply the operators of this package to the whole ``documents`` or
-``pages`` table and reduce texts, spans and item lists to counts and digests.
+They apply the operators of this package to the whole ``documents``, ``pages``
+or ``embeddings`` table and reduce texts, spans and item lists to counts and digests.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from riskframe.llm.extraction import extract_main_text
 from riskframe.llm.language import identify_languages, learn_filters
 from riskframe.llm.line_quality import COUNTS, quality_report
 from riskframe.llm.mixing import mix_sources
+from riskframe.llm.neighbours import nearest_neighbours
 from riskframe.llm.personal_data import KINDS, personal_data
 from riskframe.llm.sharding import shard_documents
 from riskframe.llm.simhash import near_duplicates
@@ -33,6 +34,9 @@ PATTERN_KINDS = KINDS[:4]
 
 HELD_OUT_FOLDS = 5
 
+# One vector in so many is searched.
+SEARCHED_VECTORS = 20
+
 
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by its URL, with the rule or template that decides."""
@@ -99,3 +103,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = near_duplicates(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(vectors.filter(F.col("vec_id") % SEARCHED_VECTORS == 0), vectors)
