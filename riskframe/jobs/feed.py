@@ -45,6 +45,20 @@ def reconcile_accounts_with_feed(spark: SparkSession, tables_dir: str) -> DataFr
     return st.reconcile(accounts, current)
 
 
+SCORING_COLUMNS = ["score_id", "ID", "model_name", "model_version", "scored_at", "label"]
+
+
+def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every production scoring with the statement history known at that
+    moment, so that a model can be retrained without looking ahead.  The
+    feature table is written and returned."""
+    scorings = read_table(spark, tables_dir, "score_log").dropDuplicates(["score_id"]).select(*SCORING_COLUMNS)
+    out = output_path(spark, "point_in_time_features", table_path(tables_dir, "score_log"),
+                      table_path(tables_dir, "statement_events"))
+    st.history_at_scoring(scorings, _events(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def missing_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account-months of the six-month window the feed never delivered."""
     ids = read_table(spark, tables_dir, "card_accounts").select(KEY)
@@ -81,6 +95,22 @@ winners AS (
 _MONTHS = [("2005-09-01", "PAY_0", 1), ("2005-08-01", "PAY_2", 2), ("2005-07-01", "PAY_3", 3),
            ("2005-06-01", "PAY_4", 4), ("2005-05-01", "PAY_5", 5), ("2005-04-01", "PAY_6", 6)]
 
+HISTORY_AT_SCORING_SQL = """
+WITH s AS (SELECT DISTINCT score_id, ID, model_name, model_version, scored_at, label FROM score_log),
+known AS (
+  SELECT s.score_id, e.statement_month, arg_max(struct_pack(pay_status, bill_amt, pay_amt),
+                                                struct_pack(event_ts, event_id)) AS w
+  FROM s JOIN statement_events e ON e.ID = s.ID AND e.ingest_ts <= s.scored_at
+  GROUP BY s.score_id, e.statement_month),
+wide AS (SELECT score_id, """ + ", ".join(
+    f"max(CASE WHEN statement_month = DATE '{m}' THEN w END) AS m{k}" for m, _p, k in _MONTHS) + """
+         FROM known GROUP BY score_id)
+SELECT s.*, """ + ", ".join(
+    [f"m{k}.pay_status AS {p}" for _m, p, k in _MONTHS] + [f"m{k}.bill_amt AS BILL_AMT{k}" for _m, _p, k in _MONTHS]
+    + [f"m{k}.pay_amt AS PAY_AMT{k}" for _m, _p, k in _MONTHS]) + """
+FROM s LEFT JOIN wide USING (score_id)
+"""
+
 ACCOUNT_FEED_DIFFERENCES_SQL = "WITH" + _WINNERS + """,
 acc AS (SELECT DISTINCT * FROM card_accounts),
 long AS (""" + "\nUNION ALL\n".join(

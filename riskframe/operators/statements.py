@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.operators.asof import latest_known
 from riskframe.schema import MONTH_COLUMNS, STATEMENT_MONTHS, WINDOW_END, WINDOW_START
 
 _VALUES = ["pay_status", "bill_amt", "pay_amt"]
@@ -84,6 +85,19 @@ def wide_columns_from_months(prefix: str = "_m") -> list[Column]:
     return pays + bills + paid
 
 
+def history_at_scoring(scorings: DataFrame, events: DataFrame) -> DataFrame:
+    """``scorings`` with the six months of statements known when each was made.
+
+    An event is known from ``ingest_ts`` on.  Of the known events of a month
+    the one with the greatest ``(event_ts, event_id)`` counts, so events that
+    land after a scoring never change its row.
+    """
+    months = {f"_m{i}": F.when(F.col("statement_month") == F.lit(month), _latest_struct())
+              for i, (month, *_cols) in enumerate(MONTH_COLUMNS)}
+    known = latest_known(scorings, events.where(in_window()), "ID", "scored_at", "ingest_ts", months)
+    return known.select(*scorings.columns, *wide_columns_from_months())
+
+
 def merge_into_accounts(accounts: DataFrame, quarantined_ids: DataFrame, events: DataFrame,
                         columns: list[str]) -> DataFrame:
     """Upsert current statements into one-row-per-ID accounts.
