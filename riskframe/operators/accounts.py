@@ -8,10 +8,11 @@ versions are set aside.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import unpivot_columns
+from riskframe.operators.ordered import beside_neighbours
 from riskframe.schema import MONTH_COLUMNS
 
 
@@ -86,6 +87,42 @@ def conflicting_versions(df: DataFrame, key: str = "ID") -> DataFrame:
         F.col("n_values").cast("bigint").alias("n_values"))
 
 
+def version_history(lines: DataFrame, columns: list[str], key: str = "ID") -> DataFrame:
+    """Which values each account had, from which export line to which.
+
+    ``lines`` holds ``file_name``, ``line_no``, ``key`` and ``columns``.  An
+    account's lines are taken by file name, then line number; neighbouring lines that
+    agree in all ``columns`` (NULL equals NULL) form one version, and values
+    that return after a change form a new one.
+
+    All lines are compared with their neighbours in one order over the whole
+    table, so an account with very many lines is spread like any others.
+    """
+    values = F.struct(*columns)
+
+    def borders(window):
+        same = lambda other: F.coalesce(other(F.struct(values)).over(window).eqNullSafe(F.struct(values)), F.lit(False))
+        return {"_starts": ~same(F.lag), "_ends": ~same(F.lead), "_last": F.lead(F.lit(1)).over(window).isNull()}
+
+    compared = beside_neighbours(lines, [F.col(key), F.col("file_name"), F.col("line_no")], borders, 1, 1, [key])
+    # Versions that an account starts in earlier slices: one row per account and slice.
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = compared.groupBy(key, "_slice").agg(F.count_if("_starts").alias("_n")).select(
+        key, "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    so_far = Window.partitionBy("_slice", key).orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    edges = (compared.withColumn("_version", F.sum(F.col("_starts").cast("int")).over(so_far))
+             .where("_starts OR _ends").join(before, [key, "_slice"])
+             .withColumn("version", (F.col("_version") + F.col("_before")).cast("int")))
+    # A version has one first and one last line, which may be the same.
+    of = lambda flag, column: F.max(F.when(F.col(flag), F.col(column)))
+    return edges.groupBy(key, "version").agg(
+        of("_starts", "file_name").alias("first_file"), of("_starts", "line_no").alias("first_line"),
+        of("_ends", "file_name").alias("last_file"), of("_ends", "line_no").alias("last_line"),
+        (F.max("_at") - F.min("_at") + 1).alias("n_lines"), F.max("_last").alias("is_current"),
+        F.max(values).alias("_values")).select(
+        key, "version", "first_file", "first_line", "last_file", "last_line", "n_lines", "is_current", "_values.*")
+
+
 def history_to_long(df: DataFrame, key: str = "ID") -> DataFrame:
     """One row per account row and statement month from the wide monthly
     columns: ``(key, statement_month, pay_status, bill_amt, pay_amt)``.
