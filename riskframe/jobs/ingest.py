@@ -9,7 +9,7 @@ from riskframe.jobs.accounts import ACCOUNT_SCHEMA
 from riskframe.operators.accounts import version_history
 from riskframe.schema import ACCOUNT_COLUMNS
 from riskframe.session import output_path, read_table, table_path
-from riskframe.sources import export_lines
+from riskframe.sources import delimited, export_lines
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,3 +57,14 @@ def build_account_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = version_history(parsed_exports(spark, tables_dir, f"{base}/lines"), ACCOUNT_COLUMNS[1:])
     history.write.mode("overwrite").parquet(f"{base}/versions")
     return spark.read.parquet(f"{base}/versions")
+
+
+DELIMITED_TABLES = ["card_accounts", "statement_events", "score_log"]
+
+
+def load_inferred_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the account, feed and score tables as delimited files, load them
+    from the files with inferred column types, and report every column's type and values."""
+    tables = {name: read_table(spark, tables_dir, name) for name in DELIMITED_TABLES}
+    folder = output_path(spark, "load_inferred_csv", *[table_path(tables_dir, name) for name in DELIMITED_TABLES])
+    return delimited.load_inferred(tables, folder)[1]
