@@ -228,6 +228,21 @@ def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def saved_forest(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The forest of :func:`predict`, fitted and saved once per account table, and loaded from there."""
+    path = output_path(spark, "forest", _accounts_path(tables_dir))
+    if models.load(spark, path) is None:
+        with _Frames(spark, tables_dir) as f:
+            models.save(spark, _forest(spark, f), path)
+    return models.load(spark, path)
+
+
+def score_lines(model: PipelineModel, lines: DataFrame) -> DataFrame:
+    """Default probability and predicted class of every typed export line with all features present."""
+    rows = feat.clean_accounts(lines).where(feat.complete()).withColumn("raw", feat.feature_array())
+    return models.score(model, rows, keep=("file_name", "line_no", KEY))
+
+
 def score_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every distinct cleaned complete account row, labelled or not,
     with the forest trained on the training split, and write the scores."""

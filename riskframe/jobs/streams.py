@@ -8,8 +8,11 @@ already processed add nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from riskframe.jobs.accounts import ACCOUNT_SCHEMA
+from riskframe.jobs.modelling import saved_forest, score_lines
+from riskframe.schema import KEY
 from riskframe.session import output_path, table_path
 from riskframe.streaming import feeds
 
@@ -44,6 +47,18 @@ def stream_ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.ingest_exports(spark, _files(tables_dir, "account_lines"), out, ACCOUNT_SCHEMA)
 
 
+SCORED_LINES = (StructType().add("file_name", StringType()).add("line_no", LongType()).add(KEY, LongType())
+                .add("score", DoubleType()).add("prediction", DoubleType()))
+
+
+def stream_score_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default scores of export lines as their files land, by the saved forest."""
+    out = output_path(spark, "stream_score_accounts", table_path(tables_dir, "account_lines"), table_path(tables_dir, "card_accounts"))
+    forest = saved_forest(spark, tables_dir)
+    return feeds.score_exports(spark, _files(tables_dir, "account_lines"), out, ACCOUNT_SCHEMA,
+                               lambda lines: score_lines(forest, lines), SCORED_LINES)
+
+
 HISTORY_SQL = """
 WITH winners AS (
   SELECT ID, statement_month, arg_max(struct_pack(pay_status, bill_amt, pay_amt),

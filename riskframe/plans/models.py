@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -21,7 +22,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MODEL_SEED = 1
@@ -105,6 +106,23 @@ def fit_many(work: dict[str, tuple[Pipeline, DataFrame]], parallelism: int = 8)
         return {name: f.result() for name, f in futures.items()}
 
 
+def save(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save a fitted model.  The mark written last tells a whole model from one whose saving was stopped."""
+    model.write().overwrite().save(f"{path}/model")
+    spark.range(1).write.mode("overwrite").parquet(f"{path}/saved")
+
+
+def load(spark: SparkSession, path: str) -> PipelineModel | None:
+    """The model saved under ``path``, or None if there is no whole one."""
+    try:
+        spark.read.parquet(f"{path}/saved")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return PipelineModel.load(f"{path}/model")
+
+
 def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("ID", "label")) -> DataFrame:
     """Add ``score`` (probability of class 1) and ``prediction``
     (1.0 when score > 0.5) to ``rows``; keep the listed columns."""

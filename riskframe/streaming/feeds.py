@@ -9,6 +9,8 @@ then returns the table it maintains.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
@@ -16,10 +18,12 @@ from pyspark.sql.types import LongType, StringType, StructType
 from riskframe.operators import statements as st
 from riskframe.plans.metrics import usable
 from riskframe.sources import export_lines
-from riskframe.streaming.sinks import batch_writer, read_appended, read_latest, run_until_caught_up
+from riskframe.streaming.sinks import BATCH, batch_writer, read_appended, read_latest, run_until_caught_up, without_stored, write_batch
 
 FILES_PER_TRIGGER = 64
 
+LINE_SCHEMA = StructType().add("file_name", StringType()).add("line_no", LongType()).add("line", StringType())
+
 
 def watch(spark: SparkSession, files: str, schema: StructType) -> DataFrame:
     """A stream of the rows of Parquet files landing under ``files``."""
@@ -121,15 +125,38 @@ def ingest_exports(spark: SparkSession, files: str, out: str, account_schema: St
     table keeps one row per ``(file_name, line_no)``, so a re-delivered file
     adds nothing.
     """
-    line_schema = (StructType().add("file_name", StringType()).add("line_no", LongType())
-                   .add("line", StringType()))
-    lines = watch(spark, files, line_schema)
+    lines = watch(spark, files, LINE_SCHEMA)
 
     parsed = export_lines.parse_lines(lines, account_schema)
     run_until_caught_up(
         parsed.writeStream.foreachBatch(batch_writer(lambda b: {f"{out}/lines": b})),
         f"{out}/_checkpoint")
-    schema = export_lines.parse_lines(spark.createDataFrame([], line_schema), account_schema).schema
+    schema = export_lines.parse_lines(spark.createDataFrame([], LINE_SCHEMA), account_schema).schema
     table = read_appended(spark, f"{out}/lines", schema).dropDuplicates(["file_name", "line_no"])
     good, _ = export_lines.split_parsed(table, account_schema)
     return good
+
+
+def score_exports(spark: SparkSession, files: str, out: str, account_schema: StructType,
+                  score: Callable[[DataFrame], DataFrame], score_schema: StructType) -> DataFrame:
+    """Score accounts as their export files land.
+
+    Every batch first appends its parsed lines, good ones and quarantined
+    ones with a reason, and then the ``score`` of the good lines.  Lines
+    already stored are skipped, so a file delivered again adds nothing.  A batch
+    stopped at any point is repeated and replaces what it wrote, so nothing
+    is lost or doubled.  Returns the score table.
+    """
+    parsed = export_lines.parse_lines(watch(spark, files, LINE_SCHEMA), account_schema)
+    schema = parsed.schema
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        stored = read_appended(session, f"{out}/lines", schema, before=batch_id)
+        write_batch(without_stored(batch, stored, "file_name", ["file_name", "line_no"]), f"{out}/lines", batch_id)
+        written = session.read.schema(schema).parquet(f"{out}/lines/{BATCH}={batch_id}")
+        good, _ = export_lines.split_parsed(written, account_schema)
+        write_batch(score(good), f"{out}/scores", batch_id)
+
+    run_until_caught_up(parsed.writeStream.foreachBatch(run), f"{out}/_checkpoint")
+    return read_appended(spark, f"{out}/scores", score_schema)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from riskframe.session import bounded_broadcast
+
 BATCH = "batch_id"
 
 
@@ -39,15 +41,28 @@ def _written(read: Callable[[], DataFrame]) -> DataFrame | None:
         return None
 
 
-def read_appended(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All batches of an append-only table, without the batch column."""
+def read_appended(spark: SparkSession, folder: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """All batches of an append-only table, or those ``before`` one, without the batch column."""
     full = StructType(list(schema.fields)).add(BATCH, LongType())
     df = _written(lambda: spark.read.schema(full).option("basePath", folder).parquet(folder))
     if df is None:
         return spark.createDataFrame([], schema)
+    if before is not None:
+        df = df.where(F.col(BATCH) < before)
     return df.select(*[f.name for f in schema.fields])
 
 
+def without_stored(batch: DataFrame, stored: DataFrame, part: str, key: Sequence[str]) -> DataFrame:
+    """Rows of a micro-batch whose ``key`` the stored table doesn't hold yet, once each.
+
+    Copies are found in the table itself, so no state has to remember every
+    key.  Only stored rows that share a ``part`` (one column of the key,
+    such as a file name) with the batch are compared.
+    """
+    parts = bounded_broadcast(batch.select(part).distinct())
+    return batch.dropDuplicates(key).join(stored.join(parts, part, "left_semi").select(*key), list(key), "left_anti")
+
+
 def read_latest(spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
     """Current rows of an upserted table stored as a change log: per key, the
     change from the latest batch.  Partial aggregation keeps a hot key cheap."""
