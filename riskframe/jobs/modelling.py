@@ -11,6 +11,7 @@ depends on.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.accounts import versions
 from riskframe.plans import features as feat
-from riskframe.plans import metrics, models, selection
+from riskframe.plans import components, metrics, models, probabilities, selection
 from riskframe.schema import FEATURES, KEY, LABEL, N_FOLDS
 from riskframe.session import output_path, read_table, table_path
 
@@ -109,6 +110,13 @@ def prepare_training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/train").unionByName(spark.read.parquet(f"{base}/test"))
 
 
+def principal_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Principal components of the scaled training rows, to see how few
+    dimensions carry the correlated monthly history."""
+    scaled, stats = _scaled_frames(spark, tables_dir)
+    return components.principal_components(scaled.where(F.col("split") == "train"), [not std for _, std in stats])
+
+
 # ------------------------------------------------------------------- training
 
 def model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,6 +358,23 @@ def train_evaluate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def compare_probability_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the probabilities of five models follow the real default risk
+    of the test rows.  Every row's probability and smoothed risk per model,
+    and the comparison, are written."""
+    out = output_path(spark, "compare_probability_estimates", _accounts_path(tables_dir))
+    estimators = {
+        models.LOGISTIC: _logistic_setting(0.01), models.TREE: models.decision_tree(max_depth=3), models.FOREST: models.random_forest(),
+        models.BAYES: models.naive_bayes(), models.NETWORK: models.neural_network(len(FEATURES))}
+    with _Frames(spark, tables_dir) as f:
+        fitted = models.fit_many({name: (est, f.train) for name, est in estimators.items()})
+        scored = [models.score(model, f.test, keep=(KEY, "label", "raw")).withColumn("model", F.lit(name)) for name, model in fitted.items()]
+        rows = reduce(DataFrame.unionByName, scored).select("model", KEY, "score", "label", "raw")
+        probabilities.smoothed_risk(rows, [KEY, "label", "raw"]).drop("raw").write.mode("overwrite").parquet(f"{out}/rows")
+    probabilities.fit_to_risk(spark.read.parquet(f"{out}/rows"), list(estimators)).write.mode("overwrite").parquet(f"{out}/comparison")
+    return spark.read.parquet(f"{out}/comparison")
+
+
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All eight models (three plain, two tuned, three class-weighted) by
     train and test AUC and accuracy, written as one comparison table."""

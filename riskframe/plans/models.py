@@ -18,6 +18,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
+    MultilayerPerceptronClassifier,
+    NaiveBayes,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import StandardScaler
@@ -30,6 +32,8 @@ MODEL_SEED = 1
 LOGISTIC = "logistic_regression"
 TREE = "decision_tree"
 FOREST = "random_forest"
+BAYES = "naive_bayes"
+NETWORK = "neural_network"
 
 
 def logistic(max_iter: int = 10, reg_param: float = 0.3, elastic_net: float = 0.8,
@@ -64,6 +68,19 @@ def random_forest(num_trees: int = 8, max_depth: int = 5, min_instances: int = 1
     return Pipeline(stages=[rf])
 
 
+def naive_bayes() -> Pipeline:
+    """Bayes' rule with one normal distribution per feature and class."""
+    return Pipeline(stages=[NaiveBayes(featuresCol="vec", labelCol="label", modelType="gaussian")])
+
+
+def neural_network(inputs: int, hidden: int = 8, max_iter: int = 50, seed: int = MODEL_SEED) -> Pipeline:
+    """Standard scaler and a network with one hidden layer."""
+    scaler = StandardScaler(inputCol="vec", outputCol="features", withMean=True, withStd=True)
+    network = MultilayerPerceptronClassifier(featuresCol="features", labelCol="label", layers=[inputs, hidden, 2],
+                                             maxIter=max_iter, seed=seed)
+    return Pipeline(stages=[scaler, network])
+
+
 def with_vector(rows: DataFrame) -> DataFrame:
     """Add the ``vec`` feature vector that the pipelines read from ``raw``."""
     return rows.withColumn("vec", array_to_vector("raw"))
