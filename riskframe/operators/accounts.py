@@ -87,6 +87,19 @@ def conflicting_versions(df: DataFrame, key: str = "ID") -> DataFrame:
         F.col("n_values").cast("bigint").alias("n_values"))
 
 
+def replaced_by_lines(accounts: DataFrame, lines: DataFrame, columns: list[str], key: str = "ID") -> DataFrame:
+    """One row per account: its latest export line, or its row in ``accounts``
+    if it has none.
+
+    The latest line has the greatest file name, then the greatest line number;
+    it replaces the row as a whole, NULLs included.  ``accounts`` holds one row per key.
+    """
+    latest = lines.groupBy(key).agg(F.max_by(F.struct(*columns), F.struct("file_name", "line_no")).alias("_line"))
+    stored = accounts.select(key, F.struct(*columns).alias("_row"))
+    return (stored.join(latest, key, "full_outer")
+            .select(key, F.coalesce("_line", "_row").alias("_now")).select(key, "_now.*"))
+
+
 def version_history(lines: DataFrame, columns: list[str], key: str = "ID") -> DataFrame:
     """Which values each account had, from which export line to which.
 
