@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from riskframe.sources.export_lines import DECIMAL_TEXT
+from riskframe.sources.export_lines import DECIMAL_TEXT, INTEGER_TEXT
 
 # A quoted value may span lines, so a file is read by one task; long tables are written as several files.
 ROWS_PER_FILE = 1_000_000
@@ -65,17 +65,19 @@ def infer_types(text: DataFrame) -> list[str]:
 
     def narrowest(v: Column) -> Column:
         bit = lambda name: F.lit(1 << TYPES.index(name))
+        # A cast that fails is far slower than a pattern, so patterns come first.
+        whole = F.when(v.try_cast("int").isNotNull(), bit("INT")).when(v.try_cast("bigint").isNotNull(), bit("BIGINT"))
         return (F.when(v.isNull(), 0)
-                .when(v.try_cast("int").isNotNull(), bit("INT"))
-                .when(v.try_cast("bigint").isNotNull(), bit("BIGINT"))
+                .when(v.rlike(INTEGER_TEXT), whole.otherwise(bit("DOUBLE")))
                 .when(v.rlike(DECIMAL_TEXT) | v.isin(NOT_FINITE), bit("DOUBLE"))
                 .when(v.rlike(DATE_TEXT) & v.try_cast("date").isNotNull(), bit("DATE"))
                 .when(v.rlike(TIMESTAMP_TEXT) & v.try_cast("timestamp").isNotNull(), bit("TIMESTAMP"))
                 .otherwise(bit("STRING")))
 
-    # One row per row and column keeps the aggregate small, however many columns there are.
-    values = text.select(F.posexplode(F.array(*[narrowest(_present(c)) for c in text.columns])).alias("column", "bits"))
-    bits = {r["column"]: r["bits"] for r in values.groupBy("column").agg(F.bit_or("bits").alias("bits")).collect()}
+    # One row per value keeps the generated code short, however many columns there are.
+    values = text.select(F.posexplode(F.array(*[_present(c) for c in text.columns])).alias("column", "value"))
+    found = values.groupBy("column").agg(F.bit_or(narrowest(F.col("value"))).alias("bits"))
+    bits = {r["column"]: r["bits"] for r in found.collect()}
     return [_holds_all(bits.get(i, 0)) for i in range(len(text.columns))]
 
 
