@@ -48,7 +48,8 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def _latest_struct() -> Column:
+def latest_struct() -> Column:
+    """An event's values behind what decides between two events of a month."""
     return F.struct("event_ts", "event_id", *_VALUES)
 
 
@@ -59,7 +60,7 @@ def current_statements(events: DataFrame) -> DataFrame:
     """
     win = (events.where(in_window())
            .groupBy("ID", "statement_month")
-           .agg(F.max(_latest_struct()).alias("_w")))
+           .agg(F.max(latest_struct()).alias("_w")))
     return win.select("ID", "statement_month", *[F.col(f"_w.{v}").alias(v) for v in _VALUES])
 
 
@@ -71,7 +72,7 @@ def wide_history(events: DataFrame) -> DataFrame:
     month, combined map-side.
     """
     ev = events.where(in_window())
-    aggs = [F.max(F.when(F.col("statement_month") == F.lit(month), _latest_struct())).alias(f"_m{i}")
+    aggs = [F.max(F.when(F.col("statement_month") == F.lit(month), latest_struct())).alias(f"_m{i}")
             for i, (month, *_cols) in enumerate(MONTH_COLUMNS)]
     return ev.groupBy("ID").agg(*aggs).select("ID", *wide_columns_from_months())
 
@@ -92,7 +93,7 @@ def history_at_scoring(scorings: DataFrame, events: DataFrame) -> DataFrame:
     the one with the greatest ``(event_ts, event_id)`` counts, so events that
     land after a scoring never change its row.
     """
-    months = {f"_m{i}": F.when(F.col("statement_month") == F.lit(month), _latest_struct())
+    months = {f"_m{i}": F.when(F.col("statement_month") == F.lit(month), latest_struct())
               for i, (month, *_cols) in enumerate(MONTH_COLUMNS)}
     known = latest_known(scorings, events.where(in_window()), "ID", "scored_at", "ingest_ts", months)
     return known.select(*scorings.columns, *wide_columns_from_months())
@@ -109,7 +110,7 @@ def merge_into_accounts(accounts: DataFrame, quarantined_ids: DataFrame, events:
     are one row per ID, so the full outer join is evenly keyed.
     """
     ev = events.where(in_window())
-    aggs = [F.max(F.when(F.col("statement_month") == F.lit(month), _latest_struct())).alias(f"_m{i}")
+    aggs = [F.max(F.when(F.col("statement_month") == F.lit(month), latest_struct())).alias(f"_m{i}")
             for i, (month, *_cols) in enumerate(MONTH_COLUMNS)]
     feed = (ev.groupBy("ID").agg(*aggs)
             .join(quarantined_ids, "ID", "left_anti"))

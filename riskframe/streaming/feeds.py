@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from riskframe.operators import statements as st
 from riskframe.plans.metrics import usable
 from riskframe.sources import export_lines
+from riskframe.streaming.compacted import CompactedTable
 from riskframe.streaming.sinks import BATCH, batch_writer, read_appended, read_latest, run_until_caught_up, without_stored, write_batch
 
 FILES_PER_TRIGGER = 64
@@ -91,6 +92,25 @@ def statement_history(spark: SparkSession, files: str, out: str) -> DataFrame:
     return read_latest(spark, f"{out}/changes", wide_schema, ["ID"])
 
 
+def current_statements(spark: SparkSession, files: str, out: str) -> DataFrame:
+    """Stream the feed into a compacted table of the current statement of every
+    account and month, then compact it.
+
+    Returns ``(ID, statement_month, event_id, event_ts, pay_status, bill_amt,
+    pay_amt)`` of the event with the greatest ``(event_ts, event_id)``.  The
+    stream keeps no state, and reading takes as long after many runs as after one.
+    """
+    schema = spark.read.parquet(files).schema
+    row = st.latest_struct()
+    stored = StructType([schema["ID"], schema["statement_month"]]).add(
+        "row", StructType([schema[c] for c in ("event_ts", "event_id", "pay_status", "bill_amt", "pay_amt")]))
+    table = CompactedTable(spark, out, stored, ["ID", "statement_month"])
+    events = watch(spark, files, schema).where(st.in_window()).select("ID", "statement_month", row.alias("row"))
+    run_until_caught_up(events.writeStream.foreachBatch(table.add), f"{out}/_checkpoint")
+    table.compact()
+    return table.read().select("ID", "statement_month", *[F.col(f"row.{c}") for c in ("event_id", "event_ts", "pay_status", "bill_amt", "pay_amt")])
+
+
 def score_confusion(spark: SparkSession, files: str, out: str,
                     dedupe_horizon: str | None = None) -> DataFrame:
     """Running confusion counts per model version as scores stream in.

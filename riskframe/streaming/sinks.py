@@ -41,14 +41,17 @@ def _written(read: Callable[[], DataFrame]) -> DataFrame | None:
         return None
 
 
-def read_appended(spark: SparkSession, folder: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """All batches of an append-only table, or those ``before`` one, without the batch column."""
+def read_appended(spark: SparkSession, folder: str, schema: StructType, before: int | None = None,
+                  after: int | None = None) -> DataFrame:
+    """All batches of an append-only table, or those ``before`` or ``after`` one, without the batch column."""
     full = StructType(list(schema.fields)).add(BATCH, LongType())
     df = _written(lambda: spark.read.schema(full).option("basePath", folder).parquet(folder))
     if df is None:
         return spark.createDataFrame([], schema)
     if before is not None:
         df = df.where(F.col(BATCH) < before)
+    if after is not None:
+        df = df.where(F.col(BATCH) > after)
     return df.select(*[f.name for f in schema.fields])
 
 
