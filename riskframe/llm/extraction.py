@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -53,26 +54,37 @@ BLOCKS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre search section summary table tbody "
     "td tfoot th thead tr ul button select option".split())
 ASIDE = frozenset("head nav footer aside form button select option menu dialog search".split())
+# Of these, the ones that never hold an article.
+NEVER = frozenset("head nav footer button select option menu dialog search".split())
 CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table article body".split())
 FRAMES = frozenset("address article aside body center details div fieldset footer form header hgroup html main menu nav search section".split())
 
-# Names of classes, ids and roles that mark elements beside the article.
+# Names of classes, ids and roles that mark elements beside the article.  Page builders put every
+# text in a widget of theirs, and many names start with "share" that have nothing to do with sharing.
 MARKED = re.compile(
-    r"(?:^|\s)(?![\w-]*\b(?:has|no|with)[-_])(?:[\w-]+[-_])?(?:ads?|advert|adverts|advertisement|advertising|banner|breadcrumbs?|"
+    r"(?:^|\s)(?![\w-]*\b(?:has|no|with)[-_])(?:(?:[\w-]+[-_])?(?:ads?|advert|adverts|advertisement|advertising|banner|breadcrumbs?|"
     r"comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|"
-    r"notices?|notification|pagination|popup|promo|promotion|related|search|share|sharing|sidebar|signup|social|sponsor|sponsored|"
-    r"subscribe|widget)\d*(?:[-_][\w-]*)?(?=\s|$)", re.I)
+    r"notices?|notification|pagination|popup|promo|promotion|related|search|sharing|sidebar|signup|social|sponsor|sponsored|"
+    r"subscribe)|widget)\d*(?:[-_][\w-]*)?(?=\s|$)|(?:^|\s)(?:[\w-]+[-_])?share(?:[-_](?:bar|box|buttons?|icons?|links?|list|this|tools?))?(?=\s|$)", re.I)
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus)(?=[\s_-]|$)", re.I)
 
 
 class Block:
-    """A block element, or a run of text (label ``#``) between block boundaries."""
+    """A block element, or a run of text (label ``#``) between block boundaries.
 
-    __slots__ = ("label", "beside", "text", "children")
+    ``beside`` tells whether it stands beside the content: NO, PRESUMED from a
+    name that content can bear too, or SURE.
+    """
+
+    __slots__ = ("label", "beside", "text", "children", "shape")
+
+    def __init__(self, label: str, beside: int = 0, text: str = ""):
+        self.label, self.beside, self.text, self.children, self.shape = label, beside, text, [], None
 
-    def __init__(self, label: str, beside: bool = False, text: str = ""):
-        self.label, self.beside, self.text, self.children = label, beside, text, []
+
+NO, PRESUMED, SURE = range(3)
 
 
 def parse(page: str | None) -> Block:
@@ -130,7 +142,9 @@ def parse(page: str | None) -> Block:
             flush()
             if name not in VOID:
                 marks = " ".join(filter(None, (x for found in ATTRIBUTE.findall(attributes) for x in found))) if "=" in attributes else ""
-                beside = name in ASIDE or (name not in ("html", "body", "main", "article") and bool(marks and MARKED.search(marks)))
+                beside = SURE if name in NEVER else PRESUMED if name in ASIDE else NO
+                if not beside and marks and name not in ("html", "body", "main", "article") and MARKED.search(marks):
+                    beside = SURE if COMMENTS.search(marks) else PRESUMED
                 block = stack[-1][1]
                 kind = "beside" if beside else name
                 if len(stack) < MAX_DEPTH or ((beside or name in DECISIVE) and all(kind != k for _, k in deep)):
@@ -142,9 +156,46 @@ def parse(page: str | None) -> Block:
                 opened[name] += 1
     run.append(page[at:])
     flush()
+    keep_most_of_the_text(root)
     return root
 
 
+def keep_most_of_the_text(page: Block) -> None:
+    """Take an element for content, whatever its name, if it holds most of the page's text.
+
+    Whole pages can stand in a form or in a container named after the
+    sidebar next to the text.  Lists count a quarter, as sidebars are full of
+    them, and an ``article`` or ``main`` with text elsewhere is the better choice.
+    """
+    weights: dict[int, tuple[float, float]] = {}
+
+    def weigh(block: Block) -> tuple[float, float]:
+        """Text below a block, and how much of it stands in ``article`` or ``main``."""
+        text = regions = 0.0
+        if block.beside != SURE:
+            text = float(len(block.text))
+            for child in block.children:
+                below, marked = weigh(child)
+                text, regions = text + below, regions + marked
+            if block.label == "li":
+                text /= 4
+            if block.label in ("article", "main"):
+                regions = text
+        weights[id(block)] = text, regions
+        return text, regions
+
+    def reconsider(block: Block) -> None:
+        for child in block.children:
+            text, regions = weights[id(child)]
+            if 2 * text > whole:
+                if child.beside == PRESUMED and regions >= marked:
+                    child.beside = NO
+                reconsider(child)
+
+    whole, marked = weigh(page)
+    reconsider(page)
+
+
 def skeleton(block: Block) -> list:
     return [block.label, [skeleton(c) for c in block.children]]
 
@@ -173,10 +224,10 @@ def layout_key(paths: frozenset[int]) -> int:
 class Node:
     """A node of a reference tree, numbered in page order."""
 
-    __slots__ = ("label", "number", "children")
+    __slots__ = ("label", "number", "children", "shape")
 
     def __init__(self, tree: list, numbers: Iterator[int]):
-        self.label, self.number = tree[0], next(numbers)
+        self.label, self.number, self.shape = tree[0], next(numbers), None
         self.children = [Node(c, numbers) for c in tree[1]]
 
 
@@ -206,56 +257,124 @@ def nearest(page: Block, references: Iterable) -> tuple[int, str, bool]:
     return best["layout"], best["tree"], False
 
 
-def align(block: Block, node: Node, found: list[tuple[Block, int]]) -> int:
+def shape(tree: Block | Node) -> int:
+    """Equal for subtrees with equal labels throughout."""
+    if tree.shape is None:
+        tree.shape = hash((tree.label, *map(shape, tree.children)))
+    return tree.shape
+
+
+def nodes(tree: Block | Node) -> int:
+    return 1 + sum(map(nodes, tree.children))
+
+
+class Matches:
+    """Matches of children by the shapes of their parents, kept while pages of a few layouts follow each other."""
+
+    MOST, LONGEST = 20_000, 200  # entries, and children in one
+
+    def __init__(self) -> None:
+        self.known: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
+
+    def of(self, ours: Block | Node, theirs: Node) -> tuple[int, list[tuple[int, int]]]:
+        key = shape(ours), shape(theirs)
+        found = self.known.get(key)
+        if found is None:
+            found = matching(ours.children, theirs.children, self)
+            if len(found[1]) <= self.LONGEST:
+                if len(self.known) >= self.MOST:
+                    self.known.clear()
+                self.known[key] = found
+        return found
+
+
+def matching(ours: list, theirs: list, known: Matches) -> tuple[int, list[tuple[int, int]]]:
+    """The order-preserving match of two lists of subtrees with the most nodes: its size and the matched places.
+
+    Equal subtrees at both ends are matched directly; the rest is dynamic
+    programming over whole rows.  Scores depend on shapes only, of which a long
+    list has few.  Only every so many rows are kept, and the rows between them
+    are computed again on the way back, so memory grows far slower than the product of the lengths.
+    """
+    same = lambda i, j: shape(ours[i]) == shape(theirs[j])
+    first, last = 0, min(len(ours), len(theirs))
+    while first < last and same(first, first):
+        first += 1
+    end_a, end_b = len(ours), len(theirs)
+    while end_a > first and end_b > first and same(end_a - 1, end_b - 1):
+        end_a, end_b = end_a - 1, end_b - 1
+    pairs = [(i, i) for i in range(first)] + [(end_a + i, end_b + i) for i in range(len(ours) - end_a)]
+    size = sum(match_size(ours[i], theirs[j], known) for i, j in pairs)
+    if first in (end_a, end_b):
+        return size, pairs
+
+    # Scores of every shape of ours with each of theirs, 0 where labels differ.
+    rows, width = ours[first:end_a], end_b - first
+    kinds, places = {}, np.empty(width, np.int64)
+    for j, tree in enumerate(theirs[first:end_b]):
+        places[j] = kinds.setdefault(shape(tree), (len(kinds), tree))[0]
+    scores = {}
+    for tree in rows:
+        if shape(tree) not in scores:
+            scores[shape(tree)] = np.array([match_size(tree, other, known) if tree.label == other.label else 0
+                                            for _, other in kinds.values()])[places]
+
+    def following(best: np.ndarray, tree: Block) -> np.ndarray:
+        gain = scores[shape(tree)]
+        best = np.maximum(best[1:], np.where(gain > 0, best[:-1] + gain, 0))
+        return np.concatenate([[0], np.maximum.accumulate(best)])
+
+    step = int(len(rows) ** 0.5) + 1
+    best, kept = np.zeros(width + 1, np.int64), []
+    for i, tree in enumerate(rows):
+        if i % step == 0:
+            kept.append(best)
+        best = following(best, tree)
+    size, j = size + int(best[-1]), width
+    for start in range((len(kept) - 1) * step, -1, -step):
+        table = [kept[start // step]]
+        for tree in rows[start:start + step]:
+            table.append(following(table[-1], tree))
+        i = len(table) - 1
+        while i and j:
+            if table[i][j] == table[i - 1][j]:
+                i -= 1
+            elif table[i][j] == table[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                pairs.append((first + start + i, first + j))
+    return size, pairs
+
+
+def match_size(ours: Block | Node, theirs: Node, known: Matches) -> int:
+    """Nodes in the largest match of two trees with equal labels at the top."""
+    return nodes(ours) if shape(ours) == shape(theirs) else 1 + known.of(ours, theirs)[0]
+
+
+def align(block: Block, node: Node, found: list[tuple[Block, int]], known: Matches | None = None) -> int:
     """Simple tree matching: the largest order-preserving match of equal labels.
 
     Adds the matched texts to ``found`` and returns the size of the match.
-    Children that agree at both ends are matched directly; dynamic programming
-    is left for the rest.
     """
     if block.label == "#":
         found.append((block, node.number))
         return 1
-    ours, theirs, size = block.children, node.children, 1
-    first, last = 0, min(len(ours), len(theirs))
-    while first < last and ours[first].label == theirs[first].label:
-        size += align(ours[first], theirs[first], found)
-        first += 1
-    end_a, end_b = len(ours), len(theirs)
-    while end_a > first and end_b > first and ours[end_a - 1].label == theirs[end_b - 1].label:
-        end_a, end_b = end_a - 1, end_b - 1
-        size += align(ours[end_a], theirs[end_b], found)
-    ours, theirs = ours[first:end_a], theirs[first:end_b]
-    if not ours or not theirs:
-        return size
-    matches = {}
-    best = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
-    for i, a in enumerate(ours):
-        for j, b in enumerate(theirs):
-            here = max(best[i][j + 1], best[i + 1][j])
-            if a.label == b.label:
-                inner: list[tuple[Block, int]] = []
-                matches[i, j] = (align(a, b, inner), inner)
-                here = max(here, best[i][j] + matches[i, j][0])
-            best[i + 1][j + 1] = here
-    i, j = len(ours), len(theirs)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            found += matches[i, j][1]
-    return size + best[-1][-1]
+    known = known or Matches()
+    size, pairs = known.of(block, node)
+    for i, j in pairs:
+        align(block.children[i], node.children[j], found, known)
+    return size + 1
 
 
 def text_key(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) >> 1
 
 
-def _length(block: Block) -> int:
-    return len(block.text) + sum(map(_length, block.children)) if not block.beside else 0
+def _length(block: Block, template: set[int]) -> int:
+    if block.beside or id(block) in template:
+        return 0
+    return len(block.text) + sum(_length(child, template) for child in block.children)
 
 
 def _regions(block: Block, label: str) -> Iterator[Block]:
@@ -271,21 +390,26 @@ def _regions(block: Block, label: str) -> Iterator[Block]:
 def main_text(page: Block, template: set[int]) -> str:
     """Texts of the content blocks in page order, joined by line breaks.
 
-    The content is the longest ``article``, else ``main``, else the page, without
-    marked elements and without the blocks in ``template`` (by ``id``).
+    The content is what stands in ``article`` elements, else in ``main``, else on the page,
+    without marked elements and without the blocks in ``template`` (by ``id``).
+    Regions with less than a third of the text, such as teasers, are not
+    taken for the whole content.
     """
-    region = next((max(found, key=_length) for label in ("article", "main") if (found := list(_regions(page, label)))), page)
+    whole = _length(page, template)
+    regions = next((found for label in ("article", "main") if (found := list(_regions(page, label)))
+                    and 3 * sum(_length(region, template) for region in found) >= whole), [page])
     texts: list[str] = []
 
     def collect(block: Block) -> None:
-        if block.beside or (block.label == "header" and region is page) or id(block) in template:
+        if block.beside or (block.label == "header" and regions[0] is page) or id(block) in template:
             return
         if block.text:
             texts.append(block.text)
         for child in block.children:
             collect(child)
 
-    collect(region)
+    for region in regions:
+        collect(region)
     return "\n".join(texts)
 
 
@@ -335,13 +459,14 @@ def template_texts(aligned: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        matches = Matches()
         for batch in batches:
             rows = set()
             for host, page, references in zip(batch["host"], batch["html"], batch["references"]):
                 if page:
                     blocks, found = parse(page), []
                     key, tree, own = nearest(blocks, references)
-                    align(blocks, reference(tree), found)
+                    align(blocks, reference(tree), found, matches)
                     content = content_key(blocks)
                     rows.add((host, key, own, PAGES, 0, content))
                     rows.update((host, key, own, number, text_key(block.text), content) for block, number in found)
@@ -376,6 +501,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     wrappers = checkpointed(references.join(template_texts(first).filter(F.size("constants") > 0), "host"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        matches = Matches()
         for batch in batches:
             texts = []
             for page, references, constants in zip(batch["html"], batch["references"], batch["constants"]):
@@ -383,7 +509,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 if constants is not None:
                     key, tree, _ = nearest(blocks, references)
                     known = {(c["node"], c["key"]) for c in constants if c["layout"] == key}
-                    align(blocks, reference(tree), found)
+                    align(blocks, reference(tree), found, matches)
                     found = [b for b, number in found if (number, text_key(b.text)) in known]
                 texts.append(main_text(blocks, set(map(id, found))))
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
