@@ -13,13 +13,17 @@ Line rules:
 * fields are split on commas, trimmed of spaces, then of one pair of
   surrounding double quotes;
 * empty, ``NA``, ``null``, ``?`` and ``n/a`` (any case) mean NULL.
+
+Most lines hold nothing but short integers and empty fields.  One pattern tells
+them apart, and Spark's own delimited-text parser reads them several times as fast
+as the field-by-field rules, which are left for the other lines.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 # Field texts that stand for a missing value, compared in lower case.
 NULL_TOKENS = ["", "na", "null", "?", "n/a"]
@@ -51,6 +55,22 @@ def is_null_token(field: Column) -> Column:
     return F.lower(field).isin(NULL_TOKENS)
 
 
+def split_plain(lines: DataFrame, schema: StructType, required: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(plain, others)``: lines with an integer that surely fits, or nothing,
+    in each field of ``schema``, as columns ``file_name``, ``line_no``,
+    ``line`` and the schema's; and all other lines as they were.
+
+    The field ``required`` must not be empty.
+    """
+    digits = {LongType: 18, IntegerType: 9}
+    number = lambda f: f"[+-]?[0-9]{{1,{digits[type(f.dataType)]}}}+"
+    fields = [number(f) if f.name == required or len(schema) == 1 else f"(?:{number(f)})?+" for f in schema.fields]
+    is_plain = F.coalesce(normalised_line().rlike(f"^{','.join(fields)}\\z"), F.lit(False))
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    plain = lines.where(is_plain).select("file_name", "line_no", "line", F.from_csv(normalised_line(), columns).alias("_row"))
+    return plain.select("file_name", "line_no", "line", "_row.*"), lines.where(~is_plain)
+
+
 def classify_lines(lines: DataFrame, header: list[str], width: int | None = None) -> DataFrame:
     """Add ``_text`` (normalised line), ``_kind`` ('header', 'blank' or 'data'),
     ``_n`` (number of fields) and ``_f0``.. (the first ``width`` fields, NULL
@@ -104,12 +124,12 @@ def read_lines_lenient(lines: DataFrame, schema: StructType) -> DataFrame:
     fields are ignored, so no data line is ever dropped.
     """
     names = [f.name for f in schema.fields]
-    c = classify_lines(lines, names)
-    data = c.where((F.col("line_no") != 1) & (F.col("_kind") == "data"))
-    return data.select(
+    plain, others = split_plain(lines.where("line_no != 1"), schema)
+    data = classify_lines(others, names).where(F.col("_kind") == "data")
+    return plain.drop("line").unionByName(data.select(
         "file_name", "line_no",
         *[lenient_value(i, f.dataType).alias(f.name) for i, f in enumerate(schema.fields)],
-    )
+    ))
 
 
 def parse_lines(lines: DataFrame, schema: StructType, key: str = "ID") -> DataFrame:
@@ -121,7 +141,8 @@ def parse_lines(lines: DataFrame, schema: StructType, key: str = "ID") -> DataFr
     """
     names = [f.name for f in schema.fields]
     width = len(names)
-    c = classify_lines(lines, names).where(F.col("_kind") == "data")
+    plain, others = split_plain(lines, schema, key)
+    c = classify_lines(others, names).where(F.col("_kind") == "data")
     parsed = []
     checks = []
     key_value = None
@@ -138,7 +159,8 @@ def parse_lines(lines: DataFrame, schema: StructType, key: str = "ID") -> DataFr
               .when(F.size(bad_columns) > 0,
                     F.concat(F.lit("invalid value in "), F.array_join(bad_columns, ", ")))
               .when(key_value.isNull(), F.lit(f"missing {key}")))
-    return c.select("file_name", "line_no", "line", reason.alias("reason"), *parsed)
+    return (plain.select("file_name", "line_no", "line", F.lit(None).cast("string").alias("reason"), *names)
+            .unionByName(c.select("file_name", "line_no", "line", reason.alias("reason"), *parsed)))
 
 
 def split_parsed(parsed: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
@@ -171,9 +193,10 @@ def infer_line_schema(lines: DataFrame, header: list[str]) -> DataFrame:
     STRING.  The whole job is one aggregate with map-side partial maxima.
     """
     width = len(header)
-    c = classify_lines(lines, header)
-    data = c.where((F.col("line_no") != 1) & (F.col("_kind") == "data")
-                   & (F.col("_n") == width))
+    integers = StructType([StructField(f"_r{i}", IntegerType()) for i in range(width)])
+    plain, others = split_plain(lines.where("line_no != 1"), integers)
+    c = classify_lines(others, header)
+    data = c.where((F.col("_kind") == "data") & (F.col("_n") == width))
     ranks = []
     for i in range(width):
         f = _field(i)
@@ -183,7 +206,9 @@ def infer_line_schema(lines: DataFrame, header: list[str]) -> DataFrame:
                 .when(f.rlike(DECIMAL_TEXT), F.lit(2))
                 .otherwise(F.lit(3)))
         ranks.append(F.max(rank).alias(f"_r{i}"))
-    row = data.agg(*ranks)
+    # Every value of a plain line has the first rank.
+    first = plain.agg(*[F.max(F.when(F.col(f"_r{i}").isNotNull(), 0)).alias(f"_r{i}") for i in range(width)])
+    row = first.unionByName(data.agg(*ranks)).agg(*[F.max(f"_r{i}").alias(f"_r{i}") for i in range(width)])
     names = F.array(*[F.lit(t) for t in _TYPE_RANK])
     return row.select(F.inline(F.array(*[
         F.struct(F.lit(i + 1).alias("position"),
