@@ -54,7 +54,11 @@ def context(words: str) -> str:
 
 def item_grams(items: DataFrame) -> DataFrame:
     """Fingerprints of benchmark items: ``gram``, ``item_id``, the ``item_words``
-    around the gram and ``item_lead``, how many of them stand before it."""
+    around the gram and ``item_lead``, how many of them stand before it.
+
+    Places of an item that look alike that far around are one row, so an item
+    that repeats itself meets a repetitive document only a few times per word.
+    """
     words = items.select("item_id", word_hashes(F.col("text")).alias("w")).filter("size(w) > 0")
     marks = F.expr(f"""CASE WHEN size(w) >= {SPAN}
         THEN transform({winnowed('w')}, i -> named_struct('at', i, 'n', {GRAM}))
@@ -62,7 +66,7 @@ def item_grams(items: DataFrame) -> DataFrame:
     return (words.select("item_id", "w", F.inline(marks))
             .select(F.expr("xxhash64(n, slice(w, at, n))").alias("gram"), "item_id",
                     F.expr(context("w")).alias("item_words"),
-                    F.expr(f"least(at - 1, {REACH})").alias("item_lead")))
+                    F.expr(f"least(at - 1, {REACH})").alias("item_lead")).distinct())
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ Hand-written rules judge the URLs they fit.  For the others, every host gets a
 tree of path templates: segments that vary become wildcards, sibling branches
 whose labels don't differ statistically are merged, and a template is rejected if the
 smoothed share of blocked examples under it is high.  Examples are the URLs
-that the rules judge.
+that the rules judge.  A section without examples stands by itself and is never rejected.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +19,10 @@ from riskframe.session import checkpointed
 
 ALLOW, BLOCK = "allow", "block"
 
-# A segment stays literal if it holds this share of its parent's URLs and
-# this many; the others are one wildcard branch.
-LITERAL_SHARE = 0.05
-LITERAL_COUNT = 5
+# A branch without examples is a section of its own from this many URLs on; smaller ones are
+# values of a segment that varies.
+SECTION_URLS = 5
 WILD = "*"
-DEPTH = 6
 
 # Branches are merged with the rest of their parent when the difference of their
 # blocked shares is below this many standard errors.
@@ -54,11 +54,14 @@ def rule_verdicts(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
 
 
 def segments(path: Column) -> Column:
-    """A path's segments with numbers and identifiers levelled; what lies deeper than DEPTH is one segment."""
+    """A path's segments with numbers and identifiers levelled."""
     parts = F.filter(F.split(path, "/"), lambda s: s != "")
-    level = F.transform(parts, lambda s: F.when(s.rlike("[0-9]"), F.regexp_replace(s, "[0-9A-Fa-f]{8,}|[0-9]+", "0")).otherwise(s))
-    return F.when(F.size(level) <= DEPTH, level).otherwise(
-        F.concat(F.slice(level, 1, DEPTH - 1), F.array(F.lit("**"))))
+    return F.transform(parts, lambda s: F.when(s.rlike("[0-9]"), F.regexp_replace(s, "[0-9A-Fa-f]{8,}|[0-9]+", "0")).otherwise(s))
+
+
+def smoothed(good: Column, bad: Column, prior: Column) -> Column:
+    """Share of bad examples, with the parent's share standing for PRIOR more."""
+    return (bad + PRIOR * prior) / (good + bad + PRIOR)
 
 
 def template_tree(examples: DataFrame) -> DataFrame:
@@ -66,45 +69,46 @@ def template_tree(examples: DataFrame) -> DataFrame:
 
     ``examples`` has ``host``, ``shape`` (an array of segments), ``n`` URLs and how
     many of them are labelled ``good`` and ``bad``.  Returns ``host``, ``shape``,
-    ``template`` and ``purity``, the smoothed share of bad examples.  The tree is
-    grown one level at a time over grouped counts, never over single URLs.
+    ``template`` and ``purity``, the smoothed share of bad examples, NULL for a
+    template without any.  The tree is grown one level at a time over grouped
+    counts, never over single URLs, and only below nodes that hold
+    examples and more than one shape; the purity of the others follows at once.
     """
     total = examples.agg(F.sum("bad").alias("bad"), F.sum(F.col("good") + F.col("bad")).alias("n")).first()
     overall = (total["bad"] or 0) / total["n"] if total["n"] else 0.0
-
-    def purity(by: list[str], prior: Column, rows: DataFrame) -> DataFrame:
-        counted = rows.groupBy(*by).agg(*[F.sum(c).alias(f"_{c}") for c in ("n", "good", "bad")], F.first(prior).alias("_prior"))
-        share = (F.col("_bad") + PRIOR * F.col("_prior")) / (F.col("_good") + F.col("_bad") + PRIOR)
-        return counted.withColumn("_share", share)
-
-    root = purity(["host"], F.lit(overall), examples).select("host", F.col("_share").alias("purity"))
-    tree = examples.join(root, "host").withColumn("template", F.lit(""))
-    for level in range(DEPTH):
-        if tree.filter(F.size("shape") > level).isEmpty():
-            break
-        rows = tree.withColumn("_next", F.coalesce(F.get("shape", F.lit(level)), F.lit("")))
-        branches = rows.groupBy("host", "template", "_next").agg(F.sum("n").alias("n"), F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-        parents = branches.groupBy("host", "template").agg(
-            F.sum("n").alias("all_n"), F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
-        # Few branches of a parent can hold LITERAL_SHARE of it, so this table is small.
-        large = (branches.filter((F.col("n") >= LITERAL_COUNT) & (F.col("_next") != ""))
-                 .join(parents, ["host", "template"]).filter(F.col("n") >= LITERAL_SHARE * F.col("all_n")))
-        # Blocked shares of the branch and of its siblings, compared by a z-test.
-        known, all_known = F.col("good") + F.col("bad"), F.col("all_good") + F.col("all_bad")
-        apart = F.abs(F.try_divide("bad", known) - F.try_divide(F.col("all_bad") - F.col("bad"), all_known - known))
-        pooled = F.try_divide("all_bad", all_known)
-        error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), known) + F.try_divide(F.lit(1), all_known - known)))
-        literal = large.filter(apart > MERGE_Z * error).select("host", "template", "_next", F.col("_next").alias("_name"))
-        named = (rows.join(literal, ["host", "template", "_next"], "left")
-                 .withColumn("_name", F.when(F.col("_next") == "", "").otherwise(F.coalesce("_name", F.lit(WILD)))))
-        below = purity(["host", "template", "_name"], F.col("purity"), named).select("host", "template", "_name", "_share")
-        ended = F.col("_name") == ""
-        tree = checkpointed(
-            named.join(below, ["host", "template", "_name"])
-            .select("host", "shape", "n", "good", "bad",
-                    F.when(ended, F.col("purity")).otherwise(F.col("_share")).alias("purity"),
-                    F.when(ended, F.col("template")).otherwise(F.concat("template", F.lit("/"), "_name")).alias("template")))
-    return tree.select("host", "shape", "template", "purity")
+    node, counts = ["host", "template"], ["n", "good", "bad"]
+    shown = lambda s: F.when(s.contains("0"), F.lit(WILD)).otherwise(s)
+    rows, finished, level = examples.withColumns({"template": F.lit(""), "prior": F.lit(overall)}), [], 0
+    while True:
+        sums = rows.groupBy(*node).agg(F.count(F.lit(1)).alias("shapes"), *[F.sum(c).alias(f"all_{c}") for c in counts])
+        labels = F.col("all_good") + F.col("all_bad")
+        purity = F.when(labels > 0, smoothed(F.col("all_good"), F.col("all_bad"), F.col("prior")))
+        rows = checkpointed(rows.join(sums, node).withColumn("purity", purity))
+        grows = (labels > 0) & (F.col("shapes") > 1) & (F.size("shape") > level)
+        # Below a node of one shape every level holds the same examples.
+        rest = F.slice("shape", level + 1, F.greatest(F.size("shape") - level, F.lit(0)))
+        down = F.aggregate(rest, F.col("purity"), lambda p, _: smoothed(F.col("good").cast("double"), F.col("bad"), p))
+        path = F.array_join(F.transform(rest, lambda s: F.concat(F.lit("/"), shown(s))), "")
+        finished.append(rows.filter(~grows).select(
+            "host", "shape", F.concat("template", path).alias("template"),
+            F.when(F.col("shapes") == 1, down).otherwise(F.col("purity")).alias("purity")))
+        rows = rows.filter(grows).withColumn("next", F.get("shape", F.lit(level)))
+        if rows.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+        # Blocked shares of each branch and of its siblings, compared by a z-test.
+        branches = rows.groupBy(*node, "next").agg(*[F.sum(c).alias(c) for c in counts])
+        parents = branches.groupBy(*node).agg(F.count(F.lit(1)).alias("branches"), *[F.sum(c).alias(f"all_{c}") for c in counts])
+        known = F.col("good") + F.col("bad")
+        others = F.col("all_good") + F.col("all_bad") - known
+        apart = F.abs(F.try_divide("bad", known) - F.try_divide(F.col("all_bad") - F.col("bad"), others))
+        pooled = F.try_divide("all_bad", known + others)
+        error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), known) + F.try_divide(F.lit(1), others)))
+        by_itself = F.when(known == 0, F.col("n") >= SECTION_URLS).when(others == 0, F.lit(True)).otherwise(apart > MERGE_Z * error)
+        name = F.when(F.col("branches") == 1, shown(F.col("next"))).when(by_itself, F.col("next")).otherwise(F.lit(WILD))
+        names = branches.join(parents, node).select(*node, "next", name.alias("name"))
+        rows = rows.join(names, [*node, "next"]).select(
+            "host", "shape", *counts, F.concat("template", F.lit("/"), "name").alias("template"), F.col("purity").alias("prior"))
+        level += 1
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
@@ -112,7 +116,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
 
     Reads ``page_id`` and ``url``; other columns are ignored.  ``rules`` are pairs of
     verdict and rule.  A URL that no rule fits is blocked if its template's purity
-    exceeds REJECT; without any examples everything is allowed.  NULL URLs have an
+    exceeds REJECT; a template without examples of its own is allowed.  NULL URLs have an
     empty host and path and are judged like any other; repeated rows stay.
     """
     host, path = split_url(F.col("url"))

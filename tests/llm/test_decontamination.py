@@ -70,3 +70,11 @@ def test_empty_tables(spark):
     docs, items = documents(spark, ["some text"]), spark.createDataFrame([], "item_id bigint, text string")
     assert result(contamination(docs, items)) == {0: (2, 0, [])}
     assert contamination(docs.limit(0), items).count() == 0
+
+
+def test_long_repetitive_texts(spark):
+    """Texts of one phrase over and over share every place with each other, yet are compared in time."""
+    docs = spark.createDataFrame([(1, "a " * 100_000), (2, "b c b " * 20_000), (3, "c " * 9)], "doc_id bigint, text string")
+    items = spark.createDataFrame([("x", "a " * 10_000), ("y", "b c b " * 2_000)], "item_id string, text string")
+    found = {r["doc_id"]: tuple(r)[1:] for r in contamination(docs, items).collect()}
+    assert found == {1: (100_000, 100_000, ["x"]), 2: (60_000, 60_000, ["y"]), 3: (9, 0, [])}
