@@ -3,7 +3,8 @@
 An Aho-Corasick automaton finds anchors in one pass over a text: at-signs, plus
 signs, digits, URL schemes and identifier cues.  Each kind of anchor has a
 deterministic local parser that expands it to the boundaries of an e-mail
-address, network address, card, phone or account number and validates it.
+address, network address, card, phone or account number, password, key or identity
+number and validates it.
 Text without anchors costs nothing more.
 """
 
@@ -17,7 +18,7 @@ import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame
 
-KINDS = ("email", "ip", "card", "phone", "iban", "login")
+KINDS = ("email", "ip", "card", "phone", "iban", "login", "secret", "identity")
 
 # The parsers' character classes, each applied at a known position.
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -31,13 +32,30 @@ DIGITS = re.compile(r"[0-9]+")
 IBAN = re.compile(r"[\s:.#-]{0,4}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
 # Name and password in an address: scheme://name:password@host
 LOGIN = re.compile(r"([^\s/?#@:]+:[^\s/?#@]+)@")
-CUES = ("IBAN", "Iban", "iban")
+
+# Words before a value that nobody else should know: keys and tokens, passwords, and identity numbers.
+KEY_CUES = ("token", "secret", "api key", "api_key", "api-key", "apikey", "access key", "access_key", "private_key", "bearer")
+PASSWORD_CUES = ("password", "passwd", "passphrase", "pwd")
+IDENTITY_CUES = ("ssn", "social security")
+# What stands between a cue and its value: the end of a quoted name, then an equals sign, a colon or "is".
+ASSIGNED = r"""["'`]?(?:\s{0,3}(?:=>|:=|=|:)\s{0,3}|\s{1,3}is\s{1,3})["'`]?"""
+KEY = re.compile(rf"(?:{ASSIGNED}|\s)([A-Za-z0-9_+/.~-]{{16,}}=*)")
+PASSWORD = re.compile(rf"{ASSIGNED}([^\s\"'`,;<>]{{6,}})")
+# Area, group and serial number; none is all zeros, and areas 666 and from 900 on are never given out.
+IDENTITY = re.compile(rf"(?:\s[Nn](?:umber|o\.?|r\.?))?(?:{ASSIGNED}|\s)((?!000|666|9)[0-9]{{3}}-(?!00)[0-9]{{2}}-(?!0000)[0-9]{{4}})(?![0-9-])")
+
+
+def spellings(*cues: str) -> set[str]:
+    """Each cue in lower case, in capitals, as it starts a sentence, and as a name such as ``apiKey``."""
+    joined = lambda cue: cue[0] + cue.title().replace(" ", "")[1:]
+    return {form for cue in cues for form in (cue, cue.upper(), cue.capitalize(), cue.title(), joined(cue))}
 
 
 @cache
 def anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for kind, words in (("@", "@"), ("+", "+"), ("0", "0123456789"), ("iban", CUES), ("login", ("://",))):
+    for kind, words in (("@", "@"), ("+", "+"), ("0", "0123456789"), ("iban", spellings("iban")), ("login", ("://",)),
+                        ("key", spellings(*KEY_CUES)), ("password", spellings(*PASSWORD_CUES)), ("identity", spellings(*IDENTITY_CUES))):
         for word in words:
             found.add_word(word, kind)
     found.make_automaton()
@@ -59,6 +77,11 @@ def iban_length(text: str) -> int:
     return 0
 
 
+def mixed(value: str) -> bool:
+    """Whether letters stand together with digits, as in keys and unlike in words."""
+    return any(c.isalpha() for c in value) and any(c.isdigit() for c in value)
+
+
 def find(text: str | None) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, end exclusive, by kind and start.
 
@@ -95,6 +118,12 @@ def find(text: str | None) -> list[tuple[str, int, int]]:
             if last >= over["iban"] and (m := IBAN.match(text, last + 1)):
                 length = iban_length(m[1])
                 use("iban", m.start(1), m.start(1) + length, length > 0)
+        elif kind in ("key", "password"):
+            if last >= over["secret"] and (m := (KEY if kind == "key" else PASSWORD).match(text, last + 1)) and mixed(m[1]):
+                use("secret", m.start(1), m.end(1), True)
+        elif kind == "identity":
+            if last >= over["identity"] and (m := IDENTITY.match(text, last + 1)):
+                use("identity", m.start(1), m.end(1), True)
         elif last >= over["login"] and (m := LOGIN.match(text, last + 1)):
             use("login", m.start(1), m.end(1), True)
     return [(kind, *span) for kind in KINDS for span in spans[kind]]

@@ -27,7 +27,7 @@ FIXED_HEADERS = [
 ]
 
 # Query parameters that don't change the page.
-TRACKING = "^(utm_[^=]*|gclid|fbclid|msclkid|phpsessid|jsessionid|sid)(=|$)"
+TRACKING = "^(utm_[^=]*|gclid|fbclid|msclkid|phpsessid|jsessionid)(=|$)"
 
 
 def canonical_url(url: Column) -> Column:

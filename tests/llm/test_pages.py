@@ -6,6 +6,8 @@ import html
 import re
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from riskframe.llm.extraction import extract_main_text, main_text, parse
 from riskframe.llm.jobs import URL_RULES, page_main_text, page_url_verdicts
 from riskframe.llm.revisits import canonical_url, resolve_revisits
@@ -154,5 +156,7 @@ def test_popular_response(spark):
 
 def test_canonical_urls(spark):
     same = ["http://www.a.example/x/", "HTTPS://A.example:443/x?utm_medium=1#y", "a.example/x"]
-    df = spark.createDataFrame([(u,) for u in same], "url string")
-    assert {r[0] for r in df.select(canonical_url(df.url)).collect()} == {"a.example/x"}
+    canonical = lambda urls: {r[0] for r in spark.createDataFrame([(u,) for u in urls], "url string").select(canonical_url(F.col("url"))).collect()}
+    assert canonical(same) == {"a.example/x"}
+    # Many sites number their articles by "sid".
+    assert len(canonical(["a.example/story?sid=1", "a.example/story?sid=2", "a.example/story"])) == 3

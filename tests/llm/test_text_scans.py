@@ -133,3 +133,21 @@ def test_odd_languages(spark):
     assert [odd[i] for i in range(4)] == ["und"] * 4 and odd[4] in names
     none = learn_filters(df.limit(0))
     assert {r["lang_pred"] for r in identify_languages(df, none).collect()} == {"und"}
+
+
+def test_secrets_and_identity_numbers_after_their_cues():
+    """Made-up secrets, and prose that only talks about them."""
+    key = "f3ef4d6b2755a36d7d9c25bd72c4d5f67e061fda"
+    hits = {f'token = "{key}" ': ("secret", key), f"API_KEY={key}\n": ("secret", key), f"'apiKey': '{key}'": ("secret", key),
+            f"Authorization: Bearer {key}.x-1": ("secret", f"{key}.x-1"), "Password: hunter2!x, next": ("secret", "hunter2!x"),
+            "the passphrase is 7horses-run": ("secret", "7horses-run"), "SSN: 219-09-9999.": ("identity", "219-09-9999"),
+            "Social Security number 219-09-9999": ("identity", "219-09-9999")}
+    for text, (kind, value) in hits.items():
+        assert [(k, text[a:b]) for k, a, b in find(text) if k in ("secret", "identity")] == [(kind, value)], text
+    for text in ("the secret is patience and friendship", "password: required", "Your password is important", "a token of gratitude", "token = short1",
+                 "ssn 000-12-3456", "ssn 219-09-99991", "219-09-9999", "passwords", "secret", "token = aaaaaaaaaaaaaaaaaaaaaaaaaaaa"):
+        assert find(text) == [], text
+
+
+def test_spans_count_code_points():
+    assert find("ÄÖ😀 token: abcdefgh12345678")[-1] == ("secret", 11, 27)
