@@ -25,6 +25,11 @@ from riskframe.session import bounded_broadcast, checkpointed, output_path, read
 MIN_LANGUAGE_SCORE = 0.2
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``: the id as text, or for documents without one a hash of their text."""
+    return docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.xxhash64("text").cast("string"))))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents written in one of the languages that ``lang`` names; the rest go."""
     found = identify_languages(docs, learn_filters(docs))
@@ -36,16 +41,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Of repeated rows one stays.  Documents without an id are told apart by text.
     """
-    key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.xxhash64("text").cast("string")))
     copies = checkpointed(near_duplicates(docs).filter("doc_id != component_id").select(F.col("doc_id").cast("string").alias("_key")))
-    return (docs.withColumn("_key", key).join(bounded_broadcast(copies), "_key", "left_anti")
+    return (told_apart(docs).join(bounded_broadcast(copies), "_key", "left_anti")
             .dropDuplicates(["_key"]).select(*docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that share no passage with the ``benchmark`` table."""
-    hit = checkpointed(contamination(docs, read_table(spark, tables_dir, "benchmark")).filter("n_hit > 0").select("doc_id"))
-    return docs.join(bounded_broadcast(hit), "doc_id", "left_anti").select(*docs.columns)
+    keyed = told_apart(docs)
+    found = contamination(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    hit = checkpointed(found.filter("n_hit > 0").select(F.col("doc_id").alias("_key")))
+    return keyed.join(bounded_broadcast(hit), "_key", "left_anti").select(*docs.columns)
 
 
 def order_by_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -77,10 +83,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table; each run writes to a folder of its own."""
+    """Apply all stages to the ``documents`` table.
+
+    Each run writes to a folder of its own.  A stage's documents are written over
+    with an empty table once the next stage has read them.
+    """
     folder = f"{output_path(spark, 'corpus', tables_dir)}/{uuid.uuid4().hex}"
     docs = read_table(spark, tables_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            spark.createDataFrame([], docs.schema).write.mode("overwrite").parquet(f"{folder}/{number - 1}")
     return docs
