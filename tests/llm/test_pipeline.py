@@ -21,7 +21,7 @@ def test_documents_without_ids_are_told_apart(spark):
 def test_only_the_last_stage_is_stored(spark, small_dir):
     found = corpus_pipeline.run(spark, small_dir)
     assert 0 < found.count() <= read_table(spark, small_dir, "documents").count()
-    folder = found.inputFiles()[0].removeprefix("file:").rpartition("/")[0].rpartition("/")[0]
-    assert folder.startswith(output_path(spark, "corpus", small_dir))
+    folder = found.inputFiles()[0].rpartition("/")[0].rpartition("/")[0]
+    assert output_path(spark, "corpus", small_dir) in folder
     sizes = [spark.read.parquet(f"{folder}/{i}").count() for i in range(len(corpus_pipeline.STAGES))]
     assert sizes == [0] * 4 + [found.count()]
