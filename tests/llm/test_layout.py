@@ -5,9 +5,11 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from corpus_pipeline import assign_shards
 from riskframe.llm.jobs import document_shards, source_mixture
-from riskframe.llm.mixing import BLOCK_DOCUMENTS, PERIOD, mix_sources, schedule
+from riskframe.llm.mixing import BLOCK_DOCUMENTS, LONGEST, PERIOD, among_all, block_quotas, mix_sources, schedule
 from riskframe.llm.sharding import shard_documents
 from tests.llm.rows import documents, odd_texts
 
@@ -63,10 +65,9 @@ def test_few_and_repeated_rows(spark):
     check_shards(shard_documents(docs, 1).collect(), 1)
 
 
-def test_schedule_stays_within_one_block(spark):
+def test_schedule_stays_within_one_block():
     for quotas in ([1, 2, 5, 8, 16], [1] * 7, [37, 1, 1, 1], [9], [13, 11, 7, 5, 3]):
-        rows = spark.createDataFrame([(f"s{i}", q) for i, q in enumerate(quotas)], "stream string, quota int")
-        steps = sorted((r["step"], r["stream"]) for r in schedule(rows).collect())
+        steps = sorted((step, stream) for stream, _, step in schedule({f"s{i}": q for i, q in enumerate(quotas)}))
         period = sum(quotas)
         assert [s for s, _ in steps] == list(range(period))
         given = Counter()
@@ -122,6 +123,49 @@ def test_many_small_sources(spark):
     assert check_mixture(mix_sources(docs).collect(), shares) >= 620 * BLOCK_DOCUMENTS
 
 
+def test_a_million_sources_and_tiny_weights_need_a_short_schedule():
+    """Quotas and steps stay few, and every level's share is kept."""
+    for groups in ({"weight:-1": (1e6, 1_000_000)},
+                   {"large": (1.0, 1), "rare": (1e-7, 1)},
+                   {"large": (1.0, 1), "rare": (1e-7, 1), "rarer": (1e-14, 1), "pooled": (0.0, 1)}):
+        levels = block_quotas(groups)
+        assert sum(sum(quotas.values()) for quotas, _ in levels) <= 2 * LONGEST
+        assert sorted(g for quotas, _ in levels for g in quotas) == sorted(groups)
+        share = 1.0
+        for quotas, gap in levels:
+            for g, quota in quotas.items():
+                given = share * quota / sum(quotas.values()) * (1 - 1 / gap if gap else 1)
+                if groups[g][0]:
+                    assert abs(given / (groups[g][0] / sum(w for w, _ in groups.values())) - 1) < 0.01
+            share /= gap or 1
+
+
+def test_rare_blocks_leave_no_gaps(spark):
+    """Slots of three nested levels together are 0, 1, 2, ..."""
+    gaps = [7, 4, 0]
+    found = spark.range(2_000).select(*[among_all(F.col("id"), gaps, i).alias(str(i)) for i in range(3)]).collect()
+    slots = sorted(slot for row in found for slot in row)
+    assert slots[:2_000] == list(range(2_000))
+    for level, share in enumerate((6 / 7, 3 / 28, 1 / 28)):
+        assert all(abs(n - row[level] * share) < 2 for n, row in enumerate(found))
+
+
+def test_rare_source_among_many(spark):
+    """One source is due one block in ten million; unlike weights share groups."""
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "IF(id < 24000, 'large', concat('s', id % 1000)) AS source")
+    weights = {"large": 1.0, "s0": 1e-7} | {f"s{i}": 0.001 * (1 + i / 999) for i in range(1, 1000)}
+    rows = mix_sources(docs, weights).collect()
+    assert len(rows) == len({r["position"] for r in rows}) == 40_000
+    assert min(r["slot"] for r in rows if r["source"] == "s0") > 1_000_000
+    total = sum(weights.values())
+    given = Counter()
+    for n, r in enumerate(sorted((r for r in rows if r["balanced"]), key=lambda r: r["position"]), 1):
+        given[r["source"]] += 1
+        if n % (50 * BLOCK_DOCUMENTS) == 0:
+            assert all(abs(given[s] - n * w / total) < 2 * BLOCK_DOCUMENTS for s, w in weights.items())
+    assert sum(given.values()) > 1_000 * BLOCK_DOCUMENTS
+
+
 def test_slots_follow_the_mixture(spark):
     docs = spark.range(4_000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "IF(id < 3600, 'large', 'small') AS source")
     position = {r["doc_id"]: r["position"] for r in mix_sources(docs).collect()}
