@@ -19,7 +19,8 @@ from riskframe.operators import statements as st
 from riskframe.plans.metrics import usable
 from riskframe.sources import export_lines
 from riskframe.streaming.compacted import CompactedTable
-from riskframe.streaming.sinks import BATCH, batch_writer, read_appended, read_latest, run_until_caught_up, without_stored, write_batch
+from riskframe.streaming.sinks import (BATCH, batch_writer, read_appended, read_whole, run_until_caught_up, without_stored,
+                                       without_stored_ids, write_batch, write_whole)
 
 FILES_PER_TRIGGER = 64
 
@@ -31,37 +32,24 @@ def watch(spark: SparkSession, files: str, schema: StructType) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER).parquet(files)
 
 
-def _dedupe(stream: DataFrame, key: str, time_col: str, horizon: str | None) -> DataFrame:
-    """Drop re-delivered copies by ``key``.
-
-    Without ``horizon`` every key seen is remembered, which is exact.  With a
-    horizon such as ``'30 days'`` state is kept only that long past the
-    stream's ``time_col`` watermark, bounding state for endless feeds; copies
-    arriving later than that are then dropped as late data.
-    """
-    if horizon is None:
-        return stream.dropDuplicates([key])
-    return stream.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark([key])
-
-
-def clean_statement_events(spark: SparkSession, files: str, out: str,
-                           dedupe_horizon: str | None = None) -> DataFrame:
+def clean_statement_events(spark: SparkSession, files: str, out: str) -> DataFrame:
     """Stream the feed into a clean event table.
 
     One row per event: re-delivered events dropped, source normalised,
     ``lag_seconds`` added; events outside the six-month window go to a
-    quarantine table instead.  Returns the clean table.
+    quarantine table instead.  Copies are found in the written table, so
+    the stream keeps no state.  Returns the clean table.
     """
-    events = watch(spark, files, spark.read.parquet(files).schema)
-    distinct = _dedupe(events, "event_id", "ingest_ts", dedupe_horizon)
-    # Clean and quarantined events of a batch are written in one pass, as two
-    # status partitions of the same folder.
-    classified = st.classify_events(distinct)
-    run_until_caught_up(
-        classified.writeStream.foreachBatch(batch_writer(
-            lambda b: {f"{out}/events": b}, partition_by="status")),
-        f"{out}/_checkpoint")
-    schema = st.classify_events(spark.createDataFrame([], spark.read.parquet(files).schema)).schema
+    classified = st.classify_events(watch(spark, files, spark.read.parquet(files).schema))
+    schema = classified.schema
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        stored = read_appended(batch.sparkSession, f"{out}/events", schema, before=batch_id)
+        # Clean and quarantined events are written in one pass, as two
+        # status partitions of the same folder.
+        write_batch(without_stored_ids(batch, stored, "event_id"), f"{out}/events", batch_id, partition_by="status")
+
+    run_until_caught_up(classified.writeStream.foreachBatch(run), f"{out}/_checkpoint")
     table = read_appended(spark, f"{out}/events", schema)
     return table.where(F.col("status") == "clean").select(*st.CLEAN_EVENT_COLUMNS)
 
@@ -70,26 +58,21 @@ def statement_history(spark: SparkSession, files: str, out: str) -> DataFrame:
     """Stream the feed into an upserted wide history: each account's current
     six months.
 
-    The current statement of a month is the event with the greatest
-    ``(event_ts, event_id)``; a maximum ignores re-delivered copies and
-    arrival order, so late and repeated events converge to the same table.
-    State holds one row per account.  Out-of-window events are appended to a
+    The current statements are kept in a compacted table (see
+    ``current_statements``), so late and repeated events converge to the same
+    history.  Out-of-window events are appended to a
     quarantine table, once each, by a second query over the same files.
     """
+    current = current_statements(spark, files, f"{out}/statements")
     schema = spark.read.parquet(files).schema
-    events = watch(spark, files, schema)
-    history = st.wide_history(events)
-    run_until_caught_up(
-        history.writeStream.outputMode("update").foreachBatch(
-            batch_writer(lambda b: {f"{out}/changes": b})),
-        f"{out}/_checkpoint")
-    quarantine = watch(spark, files, schema).where(
-        ~st.in_window() | F.col("statement_month").isNull()).dropDuplicates(["event_id"])
-    run_until_caught_up(
-        quarantine.writeStream.format("parquet").option("path", f"{out}/quarantine"),
-        f"{out}/_checkpoint_quarantine")
-    wide_schema = st.wide_history(spark.createDataFrame([], schema)).schema
-    return read_latest(spark, f"{out}/changes", wide_schema, ["ID"])
+    outside = watch(spark, files, schema).where(~st.in_window() | F.col("statement_month").isNull())
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        stored = read_appended(batch.sparkSession, f"{out}/quarantine", schema, before=batch_id)
+        write_batch(without_stored_ids(batch, stored, "event_id"), f"{out}/quarantine", batch_id)
+
+    run_until_caught_up(outside.writeStream.foreachBatch(run), f"{out}/_checkpoint_quarantine")
+    return st.wide_history(current)
 
 
 def current_statements(spark: SparkSession, files: str, out: str) -> DataFrame:
@@ -111,28 +94,30 @@ def current_statements(spark: SparkSession, files: str, out: str) -> DataFrame:
     return table.read().select("ID", "statement_month", *[F.col(f"row.{c}") for c in ("event_id", "event_ts", "pay_status", "bill_amt", "pay_amt")])
 
 
-def score_confusion(spark: SparkSession, files: str, out: str,
-                    dedupe_horizon: str | None = None) -> DataFrame:
+def score_confusion(spark: SparkSession, files: str, out: str) -> DataFrame:
     """Running confusion counts per model version as scores stream in.
 
-    Re-delivered scorings are dropped by ``score_id``; only usable rows (label,
-    prediction and a real score) are counted and remembered.  Counts are kept
-    in streaming state and each batch's changed counts are appended to a
-    change log; the table is the latest count per cell.
+    Only usable rows (label, prediction and a real score) are counted.  Every
+    batch appends the scorings that are not stored yet and adds them
+    to the counts of the batch before, so re-delivered scorings and repeated
+    batches count once and the stream keeps no state.
     """
-    schema = spark.read.parquet(files).schema
-    scores = watch(spark, files, schema)
-    ready = usable(scores).where(F.col("prediction").isNotNull())
-    distinct = _dedupe(ready, "score_id", "scored_at", dedupe_horizon)
-    counts = (distinct.groupBy("model_name", "model_version", "label", "prediction")
-              .agg(F.count(F.lit(1)).cast("bigint").alias("n")))
-    run_until_caught_up(
-        counts.writeStream.outputMode("update").foreachBatch(
-            batch_writer(lambda b: {f"{out}/changes": b})),
-        f"{out}/_checkpoint")
     keys = ["model_name", "model_version", "label", "prediction"]
-    table_schema = StructType([schema[k] for k in keys]).add("n", LongType())
-    return read_latest(spark, f"{out}/changes", table_schema, keys)
+    schema = spark.read.parquet(files).schema
+    ready = usable(watch(spark, files, schema)).where(F.col("prediction").isNotNull()).select("score_id", *keys)
+    counted = StructType([schema[k] for k in keys]).add("n", LongType())
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        stored = read_appended(session, f"{out}/scores", ready.schema, before=batch_id)
+        write_batch(without_stored_ids(batch, stored, "score_id"), f"{out}/scores", batch_id)
+        new = session.read.schema(ready.schema).parquet(f"{out}/scores/{BATCH}={batch_id}").withColumn("n", F.lit(1).cast("bigint"))
+        before = read_whole(session, f"{out}/counts", counted, batch_id - 1)
+        totals = before.unionByName(new.drop("score_id")).groupBy(*keys).agg(F.sum("n").alias("n"))
+        write_whole(totals, f"{out}/counts", batch_id)
+
+    run_until_caught_up(ready.writeStream.foreachBatch(run), f"{out}/_checkpoint")
+    return read_whole(spark, f"{out}/counts", counted)
 
 
 def ingest_exports(spark: SparkSession, files: str, out: str, account_schema: StructType) -> DataFrame:

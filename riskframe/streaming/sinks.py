@@ -23,11 +23,11 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: str | N
     writer.parquet(f"{folder}/{BATCH}={batch_id}")
 
 
-def batch_writer(outputs: Callable[[DataFrame], dict[str, DataFrame]], partition_by: str | None = None):
+def batch_writer(outputs: Callable[[DataFrame], dict[str, DataFrame]]):
     """A ``foreachBatch`` function writing each named output of a batch."""
     def run(batch: DataFrame, batch_id: int) -> None:
         for folder, frame in outputs(batch).items():
-            write_batch(frame, folder, batch_id, partition_by)
+            write_batch(frame, folder, batch_id)
     return run
 
 
@@ -66,17 +66,36 @@ def without_stored(batch: DataFrame, stored: DataFrame, part: str, key: Sequence
     return batch.dropDuplicates(key).join(stored.join(parts, part, "left_semi").select(*key), list(key), "left_anti")
 
 
-def read_latest(spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """Current rows of an upserted table stored as a change log: per key, the
-    change from the latest batch.  Partial aggregation keeps a hot key cheap."""
-    full = StructType(list(schema.fields)).add(BATCH, LongType())
-    changes = _written(lambda: spark.read.schema(full).parquet(folder))
-    if changes is None:
+def without_stored_ids(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Rows of a micro-batch whose numeric ``key`` the stored table doesn't hold yet, once each.
+
+    Only the stored keys between the batch's smallest and greatest are read.  Ids
+    mostly grow with time, so Parquet statistics skip the older files.
+    """
+    ends = batch.agg(F.min(key).alias("low"), F.max(key).alias("high")).first()
+    known = stored.where(F.col(key).between(ends["low"], ends["high"]) | F.col(key).isNull()).select(F.col(key).alias("_known"))
+    return batch.dropDuplicates([key]).join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti")
+
+
+# Tables that every batch writes whole take turns between this many folders.
+WHOLE_FOLDERS = 2
+
+
+def write_whole(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a small table as it stands after a micro-batch; the one before it stays readable."""
+    write_batch(df.withColumn("batch", F.lit(batch_id).cast("bigint")), folder, batch_id % WHOLE_FOLDERS)
+
+
+def read_whole(spark: SparkSession, folder: str, schema: StructType, batch_id: int | None = None) -> DataFrame:
+    """The table as ``write_whole`` left it after ``batch_id``, or after the last batch."""
+    listed = StructType([*schema.fields]).add("batch", LongType())
+    if batch_id is None:
+        batch_id = read_appended(spark, folder, listed).agg(F.max("batch")).first()[0]
+    found = None if batch_id is None else _written(
+        lambda: spark.read.schema(listed).parquet(f"{folder}/{BATCH}={batch_id % WHOLE_FOLDERS}"))
+    if found is None:
         return spark.createDataFrame([], schema)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
+    return found.where(F.col("batch") == batch_id).drop("batch")
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:

@@ -17,7 +17,7 @@ from riskframe.operators import statements as st
 from riskframe.session import read_table
 from riskframe.sources import export_lines
 from riskframe.streaming import feeds
-from riskframe.streaming.sinks import read_appended
+from riskframe.streaming.sinks import read_appended, without_stored_ids
 from tests.conftest import data_dir
 
 
@@ -72,6 +72,33 @@ def test_score_confusion_stream_equals_batch(spark):
     assert _rows(again, got.columns) == _rows(got, got.columns)
 
 
+def test_confusion_survives_a_stop_between_its_two_tables(spark, monkeypatch):
+    """The stream stops after storing scorings but before counting them; every later file repeats old scorings."""
+    landing, out = tempfile.mkdtemp(prefix="scores-"), tempfile.mkdtemp(prefix="confusion-")
+    log = read_table(spark, data_dir("sf0.001"), "score_log").dropDuplicates(["score_id"])
+    part = F.pmod(F.hash("score_id"), F.lit(4))
+    for i in range(4):
+        log.where((part == i) | (part == 0)).write.parquet(f"{landing}/{i}")
+        if i % 2:
+            with monkeypatch.context() as stopped, pytest.raises(Exception):
+                stopped.setattr(feeds, "write_whole", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped for the test")))
+                feeds.score_confusion(spark, f"{landing}/*", out)
+        got = feeds.score_confusion(spark, f"{landing}/*", out)
+        want = (log.where(part <= i).where("label IS NOT NULL AND prediction IS NOT NULL AND score IS NOT NULL AND NOT isnan(score)")
+                .groupBy("model_name", "model_version", "label", "prediction").agg(F.count(F.lit(1)).alias("n")))
+        assert _rows(got, got.columns) == _rows(want, got.columns)
+
+
+def test_ids_stored_before_are_skipped(spark):
+    """Old, new, repeated and missing ids against the stored ones."""
+    rows = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id long")
+    found = lambda batch, stored: sorted(map(str, (r["id"] for r in without_stored_ids(batch, stored, "id").collect())))
+    assert found(rows(5, 5, 1, 9, None), rows(1, 7, 20)) == ["5", "9", "None"]
+    assert found(rows(None, None, 3), rows(None, 3)) == []
+    assert found(rows(None), rows(1)) == ["None"]
+    assert found(rows(2).limit(0), rows(1)) == []
+
+
 def test_export_stream_equals_batch(spark):
     tables = data_dir("odd")
     out = tempfile.mkdtemp(prefix="exports-")
