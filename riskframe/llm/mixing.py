@@ -16,9 +16,10 @@ for themselves and are scheduled in there in the same way.
 from __future__ import annotations
 
 import heapq
+import json
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.common import numbered_within
@@ -102,6 +103,22 @@ def schedule(quotas: dict[str, int]) -> list[tuple[str, int, int]]:
     return taken
 
 
+def schedules(spark: SparkSession, levels: list[tuple[dict[str, int], int]], sizes: dict[str, int]) -> DataFrame:
+    """``steps`` of each group's blocks in a period, with its ``members``, ``quota``, ``period`` and ``level``.
+
+    The table is made from a literal, so no Python worker has to hand it over.
+    """
+    rows = []
+    for level, (quotas, _) in enumerate(levels):
+        steps: dict[str, list[int]] = {group: [] for group in quotas}
+        for group, _, step in schedule(quotas):
+            steps[group].append(step)
+        rows += [{"group": group, "members": sizes[group], "quota": quota, "period": sum(quotas.values()), "level": level,
+                  "steps": steps[group]} for group, quota in quotas.items()]
+    kind = "array<struct<group string, members bigint, quota bigint, period bigint, level int, steps array<bigint>>>"
+    return checkpointed(spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), kind))))
+
+
 def among_all(slot: Column, gaps: list[int], level: int) -> Column:
     """Slot in the whole order of a slot among the blocks of one level.
 
@@ -148,12 +165,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None,
     levels = block_quotas({r["group"]: (r["weight"], r["members"]) for r in groups})
     gaps = [gap for _, gap in levels]
     sizes = {r["group"]: r["members"] for r in groups}
-    spark = docs.sparkSession
-    quotas = checkpointed(spark.createDataFrame(
-        [(g, sizes[g], q, sum(level.values()), i) for i, (level, _) in enumerate(levels) for g, q in level.items()],
-        "group string, members bigint, quota bigint, period bigint, level int"))
-    plan = checkpointed(spark.createDataFrame(
-        [row for level, _ in levels for row in schedule(level)], "group string, turn bigint, step bigint"))
+    made = schedules(docs.sparkSession, levels, sizes)
+    quotas = made.drop("steps")
+    plan = made.select("group", F.posexplode("steps").alias("turn", "step"))
     ranked = checkpointed(numbered_within(keyed.drop("target"), "stream", "doc_id", "rank"))
     lookup = bounded_broadcast(members.select("stream", "group", "member", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")))
 
