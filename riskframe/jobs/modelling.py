@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,8 +134,10 @@ class _Frames:
 
     def __init__(self, spark: SparkSession, tables_dir: str, keep=("fold",)):
         rows = model_rows(spark, tables_dir)
-        self.train = models.stable_layout(rows.where(F.col("split") == "train"), keep).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        # Fits read these rows hundreds of times, so they are kept once each and as they are, not packed.
+        self._kept = models.stable_layout(rows.where(F.col("split") == "train"), keep).drop("raw").persist(
+            StorageLevel.MEMORY_AND_DISK_DESER)
+        self.train = self._kept.withColumn("raw", vector_to_array("vec"))
         self.test = models.with_vector(rows.where(F.col("split") == "test").select(
             KEY, F.col("label").cast("double").alias("label"), "raw"))
 
@@ -145,7 +148,7 @@ class _Frames:
         return self
 
     def __exit__(self, *exc):
-        self.train.unpersist()
+        self._kept.unpersist()
 
 
 def _logistic_plain() -> models.Pipeline:
