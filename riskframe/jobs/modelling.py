@@ -299,8 +299,8 @@ def cv_fold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.col("auc").cast("double"))
 
 
-def _tune(f: _Frames, base: str, make, axes: dict, types: dict) -> tuple[DataFrame, PipelineModel]:
-    folds = selection.cross_validate(f.train, make, selection.grid(**axes), N_FOLDS)
+def _tune(f: _Frames, base: str, make, axes: dict, types: dict, depth: str | None = None) -> tuple[DataFrame, PipelineModel]:
+    folds = selection.cross_validate(f.train, make, selection.grid(**axes), N_FOLDS, depth=depth)
     params = list(axes)
     summary = selection.summarise(folds, params).select(
         *[F.col(p).cast(types[p]).alias(p) for p in params], "mean_auc", "std_auc", "is_best")
@@ -316,7 +316,7 @@ def _tune_logistic(f: _Frames, base: str) -> tuple[DataFrame, PipelineModel]:
 
 
 def _tune_forest(f: _Frames, base: str) -> tuple[DataFrame, PipelineModel]:
-    return _tune(f, base, _forest_setting, FOREST_GRID, {"max_depth": "int", "min_instances": "int"})
+    return _tune(f, base, _forest_setting, FOREST_GRID, {"max_depth": "int", "min_instances": "int"}, "max_depth")
 
 
 def tune_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:

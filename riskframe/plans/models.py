@@ -11,6 +11,7 @@ sample weight, never as a feature.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -24,7 +25,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MODEL_SEED = 1
@@ -113,12 +114,22 @@ def fit(estimator: Pipeline, rows: DataFrame) -> PipelineModel:
     return estimator.fit(rows)
 
 
-def fit_many(work: dict[str, tuple[Pipeline, DataFrame]], parallelism: int = 8) -> dict[str, PipelineModel]:
-    """Fit several independent models at once from a small thread pool, so
+def fits_at_once(spark: SparkSession, n_rows: int, most: int = 8) -> int:
+    """How many models to fit side by side on ``n_rows`` rows each.
+
+    Small fits leave most of the cluster idle, so several run at once.  Every fit holds its own copy of
+    its rows in memory; large ones fill the cluster two at a time, and more would only push each other to disk.
+    """
+    return max(2, min(most, 2 * spark.sparkContext.defaultParallelism * ROWS_PER_PARTITION // max(1, n_rows)))
+
+
+def fit_many(work: dict[str, tuple[Pipeline, DataFrame]]) -> dict[str, PipelineModel]:
+    """Fit several independent models from a small thread pool, so
     the cluster runs their jobs side by side."""
     from concurrent.futures import ThreadPoolExecutor
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(work)))) as pool:
+    rows = next(iter(work.values()))[1]
+    with ThreadPoolExecutor(max_workers=fits_at_once(rows.sparkSession, rows.count())) as pool:
         futures = {name: pool.submit(fit, est, rows) for name, (est, rows) in work.items()}
         return {name: f.result() for name, f in futures.items()}
 
@@ -153,12 +164,72 @@ def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("ID", "l
 def score_all(fitted: Sequence[PipelineModel], rows: DataFrame) -> DataFrame:
     """``label`` and ``score`` of every row under each model, in one pass over
     ``rows``; ``_setting`` is the model's place in ``fitted``."""
+    return _scored_by_all([lambda df, model=model: (model.transform(df), [vector_to_array("probability")[1]]) for model in fitted], rows)
+
+
+def score_depths(forests: Sequence[tuple[PipelineModel, list[list]]], rows: DataFrame) -> DataFrame:
+    """Like :func:`score_all` for forests with their :func:`depth_votes`: one ``_setting`` per forest and depth."""
+    def scored(df, model, depths):
+        forest = classifier(model)
+        leaves = forest.transform(df, {forest.leafCol: "_leaves"}).withColumn("_leaves", vector_to_array("_leaves"))
+        return leaves, [_share_of_ones(votes) for votes in depths]
+
+    return _scored_by_all([lambda df, forest=forest: scored(df, *forest) for forest in forests], rows)
+
+
+def _scored_by_all(scorers: Sequence, rows: DataFrame) -> DataFrame:
     out = (rows if "vec" in rows.columns else with_vector(rows)).select("label", "vec")
-    for i, model in enumerate(fitted):
-        names = [f"_score{j}" for j in range(i)]
-        out = model.transform(out).select("label", "vec", *names, vector_to_array("probability")[1].alias(f"_score{i}"))
-    scores = F.array(*[F.col(f"_score{i}") for i in range(len(fitted))])
-    return out.select("label", F.posexplode(scores).alias("_setting", "score"))
+    names = []
+    for scorer in scorers:
+        df, scores = scorer(out)
+        new = [f"_score{len(names) + i}" for i in range(len(scores))]
+        out = df.select("label", "vec", *names, *[s.alias(n) for s, n in zip(scores, new)])
+        names += new
+    return out.select("label", F.posexplode(F.array(*names)).alias("_setting", "score"))
+
+
+def depth_votes(model: PipelineModel, depths: Sequence[int]) -> list[list]:
+    """How each leaf of a forest votes if its trees had been grown to each of ``depths`` only.
+
+    Trees grow level by level, so a forest holds every shallower one of the same seed and rows: cut at a depth, it
+    is the forest that a fit to that depth gives.  Per depth and class there is one list per tree
+    with the class's share in each leaf, in the order of the leaf numbers.
+    """
+    trees = [_class_counts(tree._java_obj.rootNode()) for tree in classifier(model).trees]
+    out = []
+    for depth in depths:
+        leaves = [_cut(tree, depth)[0] for tree in trees]
+        out.append([[[counts[c] / sum(counts) for counts in tree] for tree in leaves] for c in range(len(leaves[0][0]))])
+    return out
+
+
+def _class_counts(node) -> tuple[list[float], tuple]:
+    """A node as its training rows per class and its two children, if any."""
+    children = (_class_counts(node.leftChild()), _class_counts(node.rightChild())) if node.subtreeDepth() else ()
+    return list(node.impurityStats().stats()), children
+
+
+def _cut(node: tuple[list[float], tuple], depth: int) -> tuple[list[list[float]], int | None]:
+    """The class counts that decide in each leaf under ``node`` once the tree ends ``depth`` levels below it, and
+    the class predicted if the node is a leaf then."""
+    counts, children = node
+    predicted = counts.index(max(counts))
+    if not children:
+        return [counts], predicted
+    (left, left_class), (right, right_class) = (_cut(child, depth - 1) for child in children)
+    # Fitting joins two leaves that predict the same class.
+    if depth <= 0 or (left_class is not None and left_class == right_class):
+        return [counts] * len(left + right), predicted
+    return left + right, None
+
+
+def _share_of_ones(votes: list[list[list[float]]]) -> Column:
+    """Probability of class 1 from the leaf numbers in ``_leaves`` and the votes of :func:`depth_votes`."""
+    total = lambda of_class: F.aggregate(
+        F.zip_with(F.from_json(F.lit(json.dumps(of_class)), "array<array<double>>"), "_leaves", lambda shares, leaf: F.get(shares, leaf.cast("int"))),
+        F.lit(0.0), lambda so_far, share: so_far + share)
+    sums = [total(of_class) for of_class in votes]
+    return sums[1] / sum(sums[1:], sums[0])
 
 
 def classifier(model: PipelineModel):

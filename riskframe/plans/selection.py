@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from itertools import product
 
 from pyspark import StorageLevel
@@ -19,10 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.plans import metrics
-from riskframe.plans.models import fit, score_all
-
-DEFAULT_PARALLELISM = 8
-
+from riskframe.plans.models import depth_votes, fit, fits_at_once, score_all, score_depths
 
 def grid(**axes: Sequence) -> list[dict]:
     """Every combination of the given parameter values, first axis slowest."""
@@ -31,8 +29,7 @@ def grid(**axes: Sequence) -> list[dict]:
 
 
 def cross_validate(rows: DataFrame, make: Callable[..., Pipeline], settings: list[dict],
-                   folds: int, fold_col: str = "fold",
-                   parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
+                   folds: int, fold_col: str = "fold", depth: str | None = None) -> DataFrame:
     """Validation AUC of every setting on every fold.
 
     ``rows`` is a laid-out training frame with a fold column; it should be
@@ -40,34 +37,37 @@ def cross_validate(rows: DataFrame, make: Callable[..., Pipeline], settings: lis
     the other folds and scored on the fold.  Returns one row per setting and
     fold: the setting's parameters, ``fold``, ``n_fit``, ``n_valid`` and ``auc``
     (by probability, ties one half).
+
+    ``depth`` names the parameter of a forest that limits its depth.  A forest holds the shallower ones
+    of otherwise equal settings, so these are fitted once, to the greatest depth.
     """
     sizes = {r[fold_col]: r["n"] for r in rows.groupBy(fold_col).count().withColumnRenamed("count", "n").collect()}
     total = sum(sizes.values())
-    tasks = [(i, k) for i in range(len(settings)) for k in range(folds)]
+    alike: dict[tuple, list[int]] = {}
+    for i, setting in enumerate(settings):
+        alike.setdefault(tuple(v for p, v in setting.items() if p != depth), []).append(i)
+    groups = list(alike.values())
 
     def run(task):
-        i, k = task
-        model = fit(make(**settings[i]), rows.where(F.col(fold_col) != k))
-        return task, model
+        g, k = task
+        training = rows.where(F.col(fold_col) != k)
+        if depth is None:
+            return task, fit(make(**settings[groups[g][0]]), training)
+        depths = [settings[i][depth] for i in groups[g]]
+        model = fit(make(**{**settings[groups[g][0]], depth: max(depths)}), training)
+        return task, (model, depth_votes(model, depths))
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        models = dict(pool.map(run, tasks))
+    with ThreadPoolExecutor(max_workers=fits_at_once(rows.sparkSession, total)) as pool:
+        models = dict(pool.map(run, [(g, k) for g in range(len(groups)) for k in range(folds)]))
 
     # Each fold is read once and scored by all of its models; one grouped job
     # evaluates all validation scores.
-    scored = None
-    for k in range(folds):
-        part = score_all([models[(i, k)] for i in range(len(settings))], rows.where(F.col(fold_col) == k))
-        part = part.withColumn("fold", F.lit(k))
-        scored = part if scored is None else scored.unionByName(part)
-    # Score once into a narrow persisted frame, so the ranking stages read it
-    # instead of re-running every model.
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        aucs = {(r["_setting"], r["fold"]): r["auc"]
-                for r in metrics.roc_auc(scored, ["_setting", "fold"]).collect()}
-    finally:
-        scored.unpersist()
+    score = score_all if depth is None else score_depths
+    scored = reduce(DataFrame.unionByName, [
+        score([models[(g, k)] for g in range(len(groups))], rows.where(F.col(fold_col) == k)).withColumn("fold", F.lit(k))
+        for k in range(folds)])
+    places = [i for group in groups for i in group]
+    aucs = {(places[r["_setting"]], r["fold"]): r["auc"] for r in metrics.roc_auc(scored, ["_setting", "fold"]).collect()}
     results = []
     for i, setting in enumerate(settings):
         for k in range(folds):

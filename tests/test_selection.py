@@ -47,6 +47,35 @@ def test_one_pass_scores_equal_single_scores(spark, small_dir):
         assert [score for _, score in ours] == pytest.approx([score for _, score in alone])
 
 
+def test_deep_forests_hold_the_shallower_ones(spark, small_dir):
+    rows = modelling.model_rows(spark, small_dir)
+    train = models.stable_layout(rows.where("split = 'train'"))
+    depths = [1, 2, 4, 5]
+    deep = [models.fit(models.random_forest(max_depth=5, min_instances=m), train) for m in (1, 5)]
+    together = models.score_depths([(model, models.depth_votes(model, depths)) for model in deep], train)
+    for i, (m, depth) in enumerate((m, depth) for m in (1, 5) for depth in depths):
+        alone = models.score(models.fit(models.random_forest(max_depth=depth, min_instances=m), train), train)
+        assert (sorted((r["label"], r["score"]) for r in together.where(F.col("_setting") == i).collect())
+                == sorted((r["label"], r["score"]) for r in alone.collect()))
+
+
+def test_tuning_fits_one_forest_for_all_depths(spark, small_dir, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(selection, "fit", lambda estimator, rows: fitted.append(estimator) or models.fit(estimator, rows))
+    rows = modelling.model_rows(spark, small_dir).where("split = 'train'")
+    train = models.stable_layout(rows, ["fold"])
+    settings = selection.grid(max_depth=[1, 3], min_instances=[1, 2])
+    nested = selection.cross_validate(train, modelling._forest_setting, settings, 2, depth="max_depth")
+    assert len(fitted) == 4
+    single = selection.cross_validate(train, modelling._forest_setting, settings, 2)
+    assert sorted(nested.collect()) == sorted(single.collect())
+
+
+def test_large_frames_are_fitted_two_at_a_time(spark):
+    assert models.fits_at_once(spark, 1000) == 8
+    assert models.fits_at_once(spark, 10**9) == 2
+
+
 def test_forest_tuning(spark, small_dir, short_grid):
     got = modelling.tune_random_forest(spark, small_dir).collect()
     assert sorted((r["max_depth"], r["min_instances"]) for r in got) == [(2, 1), (4, 1)]
