@@ -65,13 +65,16 @@ def infer_types(text: DataFrame) -> list[str]:
 
     def narrowest(v: Column) -> Column:
         bit = lambda name: F.lit(1 << TYPES.index(name))
-        # A cast that fails is far slower than a pattern, so patterns come first.
-        whole = F.when(v.try_cast("int").isNotNull(), bit("INT")).when(v.try_cast("bigint").isNotNull(), bit("BIGINT"))
+        # A cast that fails is far slower than a pattern, so patterns come first, and long keys are not tried as INT.
+        long = v.try_cast("bigint")
+        whole = F.when(long.between(-2**31, 2**31 - 1), bit("INT")).when(long.isNotNull(), bit("BIGINT"))
+        # Only times hold a colon, and all of them do: neither they nor other values are tried against the rest.
+        time = F.when(v.rlike(TIMESTAMP_TEXT) & v.try_cast("timestamp").isNotNull(), bit("TIMESTAMP"))
         return (F.when(v.isNull(), 0)
+                .when(v.contains(":"), time.otherwise(bit("STRING")))
                 .when(v.rlike(INTEGER_TEXT), whole.otherwise(bit("DOUBLE")))
-                .when(v.rlike(DECIMAL_TEXT) | v.isin(NOT_FINITE), bit("DOUBLE"))
                 .when(v.rlike(DATE_TEXT) & v.try_cast("date").isNotNull(), bit("DATE"))
-                .when(v.rlike(TIMESTAMP_TEXT) & v.try_cast("timestamp").isNotNull(), bit("TIMESTAMP"))
+                .when(v.rlike(DECIMAL_TEXT) | v.isin(NOT_FINITE), bit("DOUBLE"))
                 .otherwise(bit("STRING")))
 
     # One row per value keeps the generated code short, however many columns there are.

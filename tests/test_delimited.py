@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +32,20 @@ def test_the_type_that_holds_every_value(spark, values, kind):
     assert found.where("v IS NOT NULL").count() == sum(bool((v or "").strip(" ")) for v in values)
 
 
+def test_long_keys_are_told_from_int_without_failed_casts(spark):
+    found = load(spark, [(2**31 - 1, 2**31, -2**31, -2**31 - 1)], "a bigint, b bigint, c bigint, d bigint")
+    assert [kind for _, kind in found.dtypes] == ["int", "bigint", "int", "bigint"]
+
+    def seconds(first):
+        keys = spark.range(first, first + 4_000_000, numPartitions=4).select(F.col("id").cast("string").alias("key"))
+        start = time.perf_counter()
+        delimited.infer_types(keys)
+        return time.perf_counter() - start
+
+    seconds(0)
+    assert min(seconds(10**10) for _ in range(2)) < 2.5 * min(seconds(10**8) for _ in range(2))
+
+
 def test_text_with_separators_quotes_and_line_breaks(spark):
     texts = ['a,b', 'say "hi"', '"', '""', 'two\nlines', 'a\\"b', "\\", ' spaces around ', 'tab\there', "é,\n\"ß\"\n", "#no comment", "x\n\n\ny"]
     rows = [(i, text, i / 3, dt.datetime(2005, 1, 1, 2, 3, 4, 5 + i)) for i, text in enumerate(texts)]
