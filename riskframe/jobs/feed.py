@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskframe.jobs.accounts import read_versions, write_versions
 from riskframe.operators import accounts as acc
 from riskframe.operators import statements as st
-from riskframe.schema import ACCOUNT_COLUMNS, KEY
+from riskframe.schema import ACCOUNT_COLUMNS, KEY, STATEMENT_MONTHS
 from riskframe.session import bounded_broadcast, output_path, read_table, table_path
 
 
@@ -40,9 +40,10 @@ def merge_statements_into_accounts(spark: SparkSession, tables_dir: str) -> Data
 def reconcile_accounts_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every month value where an extracted account row disagrees with the
     feed's current statement."""
-    accounts = acc.versions(read_table(spark, tables_dir, "card_accounts"))
-    current = st.current_statements(_events(spark, tables_dir))
-    return st.reconcile(accounts, current)
+    accounts = read_table(spark, tables_dir, "card_accounts")
+    events = _events(spark, tables_dir)
+    n_months = max(accounts.count() * len(STATEMENT_MONTHS), events.count())
+    return st.reconcile(acc.versions(accounts), st.current_statements(events), n_months)
 
 
 SCORING_COLUMNS = ["score_id", "ID", "model_name", "model_version", "scored_at", "label"]

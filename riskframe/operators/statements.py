@@ -134,16 +134,23 @@ def merge_into_accounts(accounts: DataFrame, quarantined_ids: DataFrame, events:
     return merged.select(*[e.alias(c) for c, e in out.items()])
 
 
-def reconcile(account_versions: DataFrame, current: DataFrame) -> DataFrame:
+# Account months compared by one task, about: every difference is held in memory to tell repeats.
+MONTHS_PER_TASK = 500_000
+
+
+def reconcile(account_versions: DataFrame, current: DataFrame, n_rows: int) -> DataFrame:
     """Month values where an account row disagrees with the feed's current
     statement: ``(ID, statement_month, field, account_value, feed_value)``.
 
-    NULL equals NULL; NULL against a value is a difference.
+    NULL equals NULL; NULL against a value is a difference.  ``n_rows`` is about the number of months on the
+    larger side; the number of tasks follows it, so a task's memory does not grow with the tables.
     """
     from riskframe.operators.accounts import history_to_long
 
-    long = history_to_long(account_versions)
-    joined = long.alias("a").join(current.alias("f"), ["ID", "statement_month"], "inner")
+    keys = ["ID", "statement_month"]
+    tasks = max(1, -(-n_rows // MONTHS_PER_TASK))
+    long = history_to_long(account_versions).repartition(tasks, *keys)
+    joined = long.alias("a").join(current.repartition(tasks, *keys).alias("f"), keys, "inner")
     diffs = joined.select(
         "ID", "statement_month",
         F.inline(F.array(*[
